@@ -47,24 +47,49 @@ def parse_card_files(card_files: DataFrame, path: str) -> tuple[DataFrame, DataF
     return files, projected
 
 
-def silver_load(card_files: DataFrame, path: str, run_ts=None) -> SilverTables:
-    """Load all listed card files into silver artists, sets and cards.
+def silver_load(card_files: DataFrame, path: str, run_ts=None,
+                previous: SilverTables | None = None) -> SilverTables:
+    """Load listed card files into silver artists, sets and cards.
 
     Any bad record rejects its whole file; skipped and rejected files add
-    nothing.  Writes silver_artists, silver_sets, silver_cards, rejects and the
-    per-file outcomes under ``path``.
+    nothing.  With ``previous`` (the tables after earlier landing runs) the
+    files are merged on top of that state: files already processed (same
+    batch_no and file_name) are ignored, so replaying a run changes nothing,
+    artist ids and set rows already given stay, and audit stamps are never
+    refreshed.  Writes silver_artists, silver_sets, silver_cards, rejects and
+    the per-file outcomes under ``path``.
     """
+    if previous is not None:
+        card_files = card_files.join(
+            previous.files.select(*CF.FILE_KEY), CF.FILE_KEY, "left_anti"
+        )
     files, projected = parse_card_files(card_files, path)
-    outcomes = write_table(CF.file_outcomes(files, projected), f"{path}/files")
+    outcomes = CF.file_outcomes(files, projected)
+    if previous is not None:
+        outcomes = previous.files.unionByName(outcomes.select(*previous.files.columns))
+    outcomes = write_table(outcomes, f"{path}/files")
     records = CF.accepted_records(projected, outcomes)
-    state = write_table(S.merge_card_state(S.card_state_rows(records)), f"{path}/_card_state")
+    rows = S.card_state_rows(records)
+    if previous is not None:
+        rows = previous.state.unionByName(rows)
+    state = write_table(S.merge_card_state(rows), f"{path}/_card_state")
     artists = write_table(
-        S.artists_table(S.artist_candidates(records), run_ts=run_ts), f"{path}/silver_artists"
+        S.artists_table(
+            S.artist_candidates(records), None if previous is None else previous.artists, run_ts
+        ),
+        f"{path}/silver_artists",
+    )
+    sets = write_table(
+        S.sets_table(
+            S.set_candidates(outcomes), None if previous is None else previous.sets, run_ts
+        ),
+        f"{path}/silver_sets",
     )
-    sets = write_table(S.sets_table(S.set_candidates(outcomes), run_ts=run_ts),
-                       f"{path}/silver_sets")
     cards = S.cards_from_state(state)
-    silver_cards = write_table(S.silver_cards_table(cards, artists, run_ts), f"{path}/silver_cards")
+    stamps = None if previous is None else previous.silver_cards.select("card_id", "created_at")
+    silver_cards = write_table(
+        S.silver_cards_table(cards, artists, run_ts, stamps), f"{path}/silver_cards"
+    )
     rejects = write_table(
         outcomes.filter(F.col("outcome") == "rejected").select(
             "batch_no", "file_name", F.explode("reasons").alias("reason")

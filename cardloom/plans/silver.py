@@ -106,12 +106,6 @@ def set_candidates(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def merge_first_batch(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
-    """Union (key, first_batch) rows keeping the earliest batch per key."""
-    both = new if old is None else old.select(key, "first_batch").unionByName(new)
-    return both.groupBy(key).agg(F.min("first_batch").alias("first_batch"))
-
-
 def artists_table(
     candidates: DataFrame, current: DataFrame | None = None, run_ts=None
 ) -> DataFrame:
@@ -161,9 +155,17 @@ def sets_table(candidates: DataFrame, current: DataFrame | None = None, run_ts=N
     return current.select(*new.columns).unionByName(fresh)
 
 
-def silver_cards_table(cards: DataFrame, artists: DataFrame, run_ts=None) -> DataFrame:
-    """silver_cards with ``artist_id`` resolved by exact artist name."""
+def silver_cards_table(cards: DataFrame, artists: DataFrame, run_ts=None,
+                       stamps: DataFrame | None = None) -> DataFrame:
+    """silver_cards with ``artist_id`` resolved by exact artist name.
+
+    ``stamps`` (card_id, created_at) keeps the insert stamps of cards already
+    stored; only new cards get the current run's time.
+    """
     ts = F.current_timestamp() if run_ts is None else F.lit(run_ts)
+    if stamps is not None:
+        cards = cards.join(stamps.withColumnRenamed("created_at", "_old"), "card_id", "left")
+        ts = F.coalesce(F.col("_old"), ts.cast("timestamp_ntz"))
     return cards.join(artists.select("artist_name", "artist_id"), "artist_name", "left").select(
         "card_id", "name", "supertype", "hp", "rarity",
         F.lit(None).cast("string").alias("evolves_from"),
