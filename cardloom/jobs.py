@@ -545,3 +545,116 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ declared model
+
+
+def set_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import set_details as SD
+
+    silver = _silver(spark, data_dir, "set_enrich")
+    return SD.set_enrich(silver.sets, T.set_manifest(spark, data_dir)).select(
+        "set_id", "name", "series", "printed_total", "total", "release_date"
+    )
+
+
+def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import set_details as SD
+
+    silver = _silver(spark, data_dir, "release_year")
+    return SD.release_year(SD.set_enrich(silver.sets, T.set_manifest(spark, data_dir)))
+
+
+def card_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    return D.card_extras(_silver(spark, data_dir, "card_extras").state)
+
+
+def is_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    return D.is_evolution(D.card_extras(_silver(spark, data_dir, "is_evolution").state))
+
+
+def type_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    return D.type_dictionary(_silver(spark, data_dir, "type_dictionary").state)
+
+
+def card_types_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    return D.card_type_names(_silver(spark, data_dir, "card_types_bridge").state)
+
+
+def attacks_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    return D.attacks_flatten(_silver(spark, data_dir, "attacks_flatten").state)
+
+
+def attack_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    silver = _silver(spark, data_dir, "attack_costs")
+    attacks = write_table(D.attacks_flatten(silver.state), f"{silver.path}/../silver_attacks")
+    return D.attack_costs(silver.state, attacks)
+
+
+def card_weaknesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    return D.card_weaknesses(_silver(spark, data_dir, "card_weaknesses").state)
+
+
+def attack_damage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    silver = _silver(spark, data_dir, "attack_damage_stats")
+    attacks = write_table(D.attacks_flatten(silver.state), f"{silver.path}/../silver_attacks")
+    return D.damage_stats(attacks, silver.cards)
+
+
+def energy_cost_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardloom.plans import card_details as D
+
+    silver = _silver(spark, data_dir, "energy_cost_total")
+    attacks = write_table(D.attacks_flatten(silver.state), f"{silver.path}/../silver_attacks")
+    return D.energy_cost_total(attacks, silver.cards)
+
+
+def dim_artists_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist dimension after a load from empty and a second load over the
+    same silver artists (which adds nothing), with the cards of each artist."""
+    silver = _silver(spark, data_dir, "dim_artists_append")
+    first = write_table(G.dim_artists_append(silver.artists),
+                        f"{silver.path}/../gold/dim_artists_1")
+    second = write_table(G.dim_artists_append(silver.artists, first),
+                         f"{silver.path}/../gold/dim_artists_2")
+    per_artist = silver.cards.groupBy("artist_name").agg(F.count(F.lit(1)).alias("cards"))
+    return second.join(per_artist, "artist_name", "left").select(
+        "artist_key", "artist_name", F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards")
+    )
+
+
+def _declared(spark: SparkSession, data_dir: str, name: str):
+    run = new_run_dir(spark, name)
+    silver = L.silver_load(T.card_files(spark, data_dir), f"{run}/load")
+    prices = L.price_load(silver.cards, T.price_feed(spark, data_dir), f"{run}/prices")
+    cards = prices.cards.select(*S.SILVER_CARD_COLUMNS)
+    model = L.declared_load(silver, cards, T.set_manifest(spark, data_dir), f"{run}/model")
+    return silver, prices, model, run
+
+
+def declared_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all twelve declared tables and return the complete card facts with
+    their keys resolved to natural values."""
+    _, _, model, _ = _declared(spark, data_dir, "declared_model_build")
+    return model.gold.resolved.select(
+        "fact_key", "card_id", "set_id", "rarity_name", "artist_name", "hp_value",
+        "max_attack_damage", "avg_attack_damage", "energy_cost_total", "is_evolution",
+        "market_price",
+    )

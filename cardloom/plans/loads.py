@@ -148,3 +148,62 @@ def gold_load(cards: DataFrame, sets: DataFrame, path: str,
     facts = write_table(G.fact_cards(cards, ds, dr, run_ts=run_ts), f"{path}/fact_cards")
     resolved = G.resolve_facts(facts, ds, dr)
     return GoldTables(ds, dr, facts, resolved, facts.count())
+
+
+@dataclass
+class DeclaredModel:
+    sets: DataFrame             # silver_sets enriched from the manifest
+    silver_cards: DataFrame     # silver_cards with predecessor and image addresses
+    types: DataFrame            # silver_types
+    attacks: DataFrame          # silver_attacks (with card_id, attack_pos)
+    costs: DataFrame            # attack costs by type name
+    weaknesses: DataFrame       # card weaknesses by type name
+    bridge: DataFrame           # card types by type name
+    extras: DataFrame           # card_id, evolves_from, image addresses
+    measures: DataFrame         # per card: damage, energy and evolution measures
+    gold: GoldTables
+    dim_artists: DataFrame
+
+
+def declared_load(silver: SilverTables, priced_cards: DataFrame, manifest: DataFrame,
+                  path: str, run_ts=None) -> DeclaredModel:
+    """Fill every declared silver and gold table on top of a silver load.
+
+    Sets are enriched from the manifest before they enter the set dimension;
+    child tables come from the last record of each card; the fact table gets
+    the artist key and the attack, energy and evolution measures.
+    """
+    from cardloom.plans import card_details as D
+    from cardloom.plans import set_details as SD
+
+    sets = write_table(SD.set_enrich(silver.sets, manifest), f"{path}/silver/silver_sets")
+    extras = write_table(D.card_extras(silver.state), f"{path}/_card_extras")
+    silver_cards = write_table(
+        silver.silver_cards.drop("evolves_from", "image_url_small", "image_url_large")
+        .join(extras, "card_id", "left")
+        .select(*silver.silver_cards.columns),
+        f"{path}/silver/silver_cards",
+    )
+    types = write_table(D.type_dictionary(silver.state), f"{path}/silver/silver_types")
+    attacks = write_table(D.attacks_flatten(silver.state), f"{path}/silver/silver_attacks")
+    costs = write_table(D.attack_costs(silver.state, attacks), f"{path}/_attack_costs")
+    weaknesses = write_table(D.card_weaknesses(silver.state), f"{path}/_card_weaknesses")
+    bridge = write_table(D.card_type_names(silver.state), f"{path}/_card_types")
+    write_table(D.keyed_attack_costs(costs, attacks, types), f"{path}/silver/silver_attack_costs")
+    write_table(D.keyed_weaknesses(weaknesses, types), f"{path}/silver/silver_card_weaknesses")
+    write_table(D.keyed_card_types(bridge, types), f"{path}/silver/silver_card_types")
+    write_table(silver.artists, f"{path}/silver/silver_artists")
+    measures = write_table(D.card_measures(attacks, extras, silver.cards), f"{path}/_measures")
+    ds = write_table(G.dim_sets_append(sets, with_year=True), f"{path}/gold/dim_sets")
+    dr = write_table(G.dim_rarity_append(priced_cards), f"{path}/gold/dim_rarity")
+    da = write_table(G.dim_artists_append(silver.artists), f"{path}/gold/dim_artists")
+    facts = write_table(
+        G.fact_cards(priced_cards, ds, dr, measures=measures, dim_artists=da, run_ts=run_ts),
+        f"{path}/gold/fact_cards",
+    )
+    resolved = G.resolve_facts(facts, ds, dr).join(
+        da.select("artist_key", "artist_name"), "artist_key", "left"
+    )
+    gold = GoldTables(ds, dr, facts, resolved, facts.count())
+    return DeclaredModel(sets, silver_cards, types, attacks, costs, weaknesses, bridge,
+                         extras, measures, gold, da)
