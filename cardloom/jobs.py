@@ -658,3 +658,49 @@ def declared_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_attack_damage", "avg_attack_damage", "energy_cost_total", "is_evolution",
         "market_price",
     )
+
+
+# ------------------------------------------------------------------ ELT path
+
+
+def _staged(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
+    from cardloom.plans import elt as E
+
+    configure(spark)
+    cards = write_table(E.stage_card_files(T.card_files(spark, data_dir)),
+                        f"{run}/staging/card_files")
+    feed = write_table(E.stage_feed(T.price_feed(spark, data_dir)), f"{run}/staging/price_feed")
+    return cards, feed
+
+
+def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage listed card files and distinct feed lines unchanged; return the card staging."""
+    run = new_run_dir(spark, "staging_load")
+    cards, _ = _staged(spark, data_dir, run)
+    return cards
+
+
+def _elt(spark: SparkSession, data_dir: str, run: str) -> dict:
+    from cardloom.plans import elt as E
+
+    cards, feed = _staged(spark, data_dir, run)
+    views = E.run_elt(spark, cards, feed)
+    return {name: write_table(df, f"{run}/elt/{name}") for name, df in views.items()}
+
+
+def elt_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver tables built from staging with SQL alone; returns the priced cards."""
+    run = new_run_dir(spark, "elt_sql")
+    return _elt(spark, data_dir, run)["silver_cards"].select(*S.SILVER_CARD_COLUMNS)
+
+
+def etl_elt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that differs between the DataFrame load and the SQL load."""
+    from cardloom.plans import elt as E
+
+    run = new_run_dir(spark, "etl_elt_reconcile")
+    silver = L.silver_load(T.card_files(spark, data_dir), f"{run}/etl/silver")
+    prices = L.price_load(silver.cards, T.price_feed(spark, data_dir), f"{run}/etl/prices")
+    etl = {"silver_artists": silver.artists, "silver_sets": silver.sets,
+           "silver_cards": prices.cards}
+    return E.reconcile(etl, _elt(spark, data_dir, run))
