@@ -704,3 +704,115 @@ def etl_elt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     etl = {"silver_artists": silver.artists, "silver_sets": silver.sets,
            "silver_cards": prices.cards}
     return E.reconcile(etl, _elt(spark, data_dir, run))
+
+
+# ------------------------------------------------------------------ streams
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the card files one landing run at a time and, after each, let the
+    card stream pick up what is new from its checkpoint (a stop and restart per
+    run).  Returns the silver cards after the last run."""
+    from cardloom.streaming import loads as SL
+
+    configure(spark)
+    run = new_run_dir(spark, "incremental_load")
+    files = T.card_files(spark, data_dir)
+    # One row per landing run: the loop runs once per run, never per file or card.
+    runs = sorted(r[0] for r in files.select("batch_no").distinct().collect())
+    silver = None
+    for b in runs:
+        SL.land_card_runs(files.filter(F.col("batch_no") == b), f"{run}/landing")
+        silver = SL.run_card_stream(spark, f"{run}/landing", f"{run}/state",
+                                    f"{run}/checkpoint") or silver
+    if silver is None:
+        return spark.createDataFrame([], S.SILVER_CARD_SCHEMA)
+    return silver.cards
+
+
+def price_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver cards, land the feed files and apply them as a stream."""
+    from cardloom.streaming import loads as SL
+
+    run = new_run_dir(spark, "price_feed_stream")
+    silver = L.silver_load(T.card_files(spark, data_dir), f"{run}/silver")
+    SL.land_feed_files(T.price_feed(spark, data_dir), f"{run}/landing")
+    out = SL.run_price_stream(spark, f"{run}/landing", f"{run}/state", f"{run}/checkpoint",
+                              silver.cards)
+    if out is None:
+        return silver.cards.select("card_id", "market_price")
+    priced, _ = out
+    return priced.select("card_id", "market_price")
+
+
+# ------------------------------------------------------------------ declared tables
+
+
+def _plain_tables(spark: SparkSession, data_dir: str, name: str) -> tuple[dict, str]:
+    """The tables of the plain silver, price and gold loads, conformed to the
+    declared schemas."""
+    from cardloom import schemas as SC
+
+    silver, prices, gold, run = _star(spark, data_dir, name)
+    stored = prices.cards.drop("winning_file", "winning_line").join(
+        silver.silver_cards.select("card_id", "artist_id", "created_at", "evolves_from",
+                                   "image_url_small", "image_url_large"),
+        "card_id",
+    )
+    tables = {
+        "silver_artists": silver.artists,
+        "silver_sets": silver.sets,
+        "silver_cards": stored,
+        "dim_sets": gold.dim_sets,
+        "dim_rarity": gold.dim_rarity,
+        "fact_cards": gold.facts,
+    }
+    return {t: SC.conform(df, t) for t, df in tables.items()}, run
+
+
+def silver_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored silver and gold tables against every declared rule; the
+    run fails when any violation exists (the report is written first)."""
+    tables, run = _plain_tables(spark, data_dir, "silver_validation_report")
+    report = write_table(Q.table_violations(tables), f"{run}/validation_report")
+    Q.require_empty(report, "silver and gold tables")
+    return report
+
+
+def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the twelve declared tables, conform each to its declared schema and
+    report (table_name, layer, columns, rows) per table."""
+    from cardloom import schemas as SC
+
+    silver, _, model, run = _declared(spark, data_dir, "layer_tables")
+    base = f"{run}/model"
+    rows = []
+    for table in SC.TABLES:
+        layer = "silver" if table in SC.SILVER else "gold"
+        stored = spark.read.parquet(f"{base}/{layer}/{table}")
+        conformed = write_table(SC.conform(stored, table), f"{run}/conformed/{table}")
+        rows.append(conformed.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(table).alias("table_name"), F.lit(layer).alias("layer"),
+            F.lit(SC.TABLES[table]).alias("columns"), "rows",
+        ))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
+                   slices: int = 4) -> DataFrame:
+    """Copy the silver cards to a database table in batches and read them back
+    in ``slices`` parallel slices.  Without ``url`` an embedded Derby database
+    in the run directory is used (reachable only from this process)."""
+    from cardloom.sources import jdbc as J
+    from cardloom.workspace import local_path
+
+    run = new_run_dir(spark, "jdbc_roundtrip")
+    cards = _silver(spark, data_dir, "jdbc_roundtrip").cards
+    if url is None:
+        url = J.embedded_derby_url(spark, local_path(f"{run}/derby"))
+    J.write_table(cards, url, "silver_cards", slices)
+    back = J.read_table(spark, url, "silver_cards", cards.schema, slices)
+    return back.select(*S.SILVER_CARD_COLUMNS)

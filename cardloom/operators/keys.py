@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardloom.workspace import root_dir
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -30,11 +32,16 @@ def global_row_number(
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_by)
+    root_dir(spark)
+    # Partition ids and positions are physical: the tagged rows are materialised
+    # once (a reliable checkpoint) so that the counts and the numbering below
+    # read the same partitioning, whatever adaptive execution does on re-reads.
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running sum over at most `n` rows.

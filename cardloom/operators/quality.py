@@ -97,3 +97,53 @@ def require_empty(violations: DataFrame, what: str) -> None:
     if not violations.isEmpty():
         sample = [r.asDict() for r in violations.limit(5).collect()]
         raise ConstraintViolation(f"{what}: constraint violations, e.g. {sample}")
+
+
+def table_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every declared rule of :mod:`cardloom.schemas` checked over the given
+    stored tables: (table_name, check_name, key_value).
+
+    Checks: not-null keys and columns, maximum lengths, ``hp >= 0``, primary
+    keys and unique names, and references to a parent (a NULL reference
+    passes).  Tables absent from ``tables`` are not checked.
+    """
+    from cardloom import schemas as SC
+
+    parts: list[DataFrame] = []
+
+    def key_of(table: str) -> F.Column:
+        cols = SC.PRIMARY_KEYS[table]
+        if len(cols) == 1:
+            return F.col(cols[0]).cast("string")
+        return F.to_json(F.struct(*cols))
+
+    def shaped(df: DataFrame, table: str, check: str) -> DataFrame:
+        return df.select(
+            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+            key_of(table).alias("key_value"),
+        )
+
+    for table, df in tables.items():
+        pk = SC.PRIMARY_KEYS[table]
+        for c in pk + SC.NOT_NULL.get(table, []):
+            parts.append(shaped(df.filter(F.col(c).isNull()), table, f"not_null:{c}"))
+        for c, n in SC.MAX_LENGTH.get(table, {}).items():
+            parts.append(shaped(df.filter(F.char_length(c) > n), table, f"max_length:{c}"))
+        for cols in [pk] + [[u] for u in SC.UNIQUE.get(table, [])]:
+            dup = duplicate_keys(df, cols, table).select(
+                "table_name", F.lit("unique:" + ",".join(cols)).alias("check_name"), "key_value"
+            )
+            parts.append(dup)
+    if "silver_cards" in tables:
+        parts.append(shaped(tables["silver_cards"].filter(F.col("hp") < 0),
+                            "silver_cards", "check:hp_non_negative"))
+    for (child, fk), (parent, pkc) in SC.FOREIGN_KEYS.items():
+        if child in tables and parent in tables:
+            parts.append(
+                orphans(tables[child], fk, tables[parent], pkc, child).select(
+                    F.col("child").alias("table_name"),
+                    F.lit(f"foreign_key:{fk}").alias("check_name"),
+                    "key_value",
+                )
+            )
+    return _union(parts, None)

@@ -207,3 +207,24 @@ def declared_load(silver: SilverTables, priced_cards: DataFrame, manifest: DataF
     gold = GoldTables(ds, dr, facts, resolved, facts.count())
     return DeclaredModel(sets, silver_cards, types, attacks, costs, weaknesses, bridge,
                          extras, measures, gold, da)
+
+
+def read_silver(spark, path: str) -> SilverTables:
+    """The silver tables a :func:`silver_load` wrote under ``path``."""
+    def t(name: str) -> DataFrame:
+        return spark.read.parquet(f"{path}/{name}")
+
+    silver_cards = t("silver_cards")
+    files = t("files")
+    state = t("_card_state")
+    return SilverTables(
+        files=files,
+        records=None,
+        state=state,
+        artists=t("silver_artists"),
+        sets=t("silver_sets"),
+        cards=silver_cards.select(*S.SILVER_CARD_COLUMNS),
+        silver_cards=silver_cards,
+        rejects=t("rejects"),
+        path=path,
+    )

@@ -26,6 +26,10 @@ SILVER_CARD_COLUMNS = [
     "card_id", "name", "supertype", "hp", "rarity", "artist_name", "set_id",
     "flavor_text", "market_price",
 ]
+SILVER_CARD_SCHEMA = (
+    "card_id string, name string, supertype string, hp int, rarity string, "
+    "artist_name string, set_id string, flavor_text string, market_price decimal(10,2)"
+)
 
 
 @dataclass
