@@ -52,14 +52,28 @@ def _priced(spark: SparkSession, data_dir: str, name: str) -> tuple[L.SilverTabl
 
 
 def _star(spark: SparkSession, data_dir: str, name: str):
+    return star_from(T.card_files(spark, data_dir), T.price_feed(spark, data_dir), name)
+
+
+def star_from(card_files: DataFrame, price_feed: DataFrame, name: str):
+    """Silver load, price load and gold load over the given card-file rows and
+    feed lines; returns (silver, prices, gold, run directory)."""
+    spark = card_files.sparkSession
+    configure(spark)
     run = new_run_dir(spark, name)
-    silver = L.silver_load(T.card_files(spark, data_dir), f"{run}/silver")
-    prices = L.price_load(silver.cards, T.price_feed(spark, data_dir), f"{run}/prices")
+    silver = L.silver_load(card_files, f"{run}/silver")
+    prices = L.price_load(silver.cards, price_feed, f"{run}/prices")
     cards = prices.cards.select(*S.SILVER_CARD_COLUMNS)
     gold = L.gold_load(cards, silver.sets, f"{run}/gold")
     return silver, prices, gold, run
 
 
+def star_summary_of(card_files: DataFrame, price_feed: DataFrame) -> DataFrame:
+    """The star summary by set and rarity over the given inputs."""
+    _, _, gold, _ = star_from(card_files, price_feed, "star_summary")
+    return G.star_summary(gold.resolved)
+
+
 # ------------------------------------------------------------------ card files
 
 
