@@ -144,7 +144,12 @@ def generated_feed(cards: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# Quote and escape with '"', allow quoted line breaks, and keep surrounding
+# white space of every field exactly.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_feed_csv(feed: DataFrame, path: str) -> None:
