@@ -90,7 +90,9 @@ def json_text(v: Column) -> Column:
 
 
 def is_json_object(v: Column) -> Column:
-    return F.to_json(v).startswith("{")
+    """True for a JSON object.  Casting to an empty struct succeeds only for
+    objects and reads no field, so large documents are not serialised."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 # ---------------------------------------------------------------- card fields

@@ -47,7 +47,7 @@ def parse_documents(listed: DataFrame) -> DataFrame:
     as_array = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     data = F.try_variant_get(F.col("doc"), "$.data", "variant")
     data_array = F.try_variant_get(F.col("doc"), "$.data", "array<variant>")
-    is_object = F.to_json(F.col("doc")).startswith("{")
+    is_object = C.is_json_object(F.col("doc"))
     kind = (
         F.when(F.col("doc").isNull(), F.lit(None).cast("string"))
         .when(as_array.isNotNull(), F.lit("array"))

@@ -56,9 +56,9 @@ SELECT batch_no, file_name, set_id, doc IS NOT NULL AS parsed,
        CASE
          WHEN doc IS NULL THEN NULL
          WHEN try_variant_get(doc, '$', 'array<variant>') IS NOT NULL THEN 'array'
-         WHEN startswith(to_json(doc), '{{')
+         WHEN try_variant_get(doc, '$', 'struct<>') IS NOT NULL
               AND try_variant_get(doc, '$.data', 'array<variant>') IS NOT NULL THEN 'envelope'
-         WHEN startswith(to_json(doc), '{{')
+         WHEN try_variant_get(doc, '$', 'struct<>') IS NOT NULL
               AND try_variant_get(doc, '$.data', 'variant') IS NULL THEN 'no_data'
          ELSE 'skipped'
        END AS kind,
@@ -81,7 +81,7 @@ WHERE cards IS NOT NULL
 """),
     ("fields", r"""
 SELECT batch_no, file_name, set_id, pos,
-       startswith(to_json(element), '{{') AS is_object,
+       try_variant_get(element, '$', 'struct<>') IS NOT NULL AS is_object,
        try_variant_get(element, '$.id', 'variant') AS v_id,
        try_variant_get(element, '$.name', 'variant') AS v_name,
        try_variant_get(element, '$.supertype', 'variant') AS v_supertype,

@@ -25,7 +25,21 @@ SET_FETCHES = ["fetch_id", "set_id", "status", "body", "fetched_at"]
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small table stored as one large row group scans as a single task, which
+    then parses every card document alone.  Only such scans are redistributed
+    (round robin); a large table already scans in many splits and is left
+    alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def card_files(spark: SparkSession, data_dir: str) -> DataFrame:
