@@ -214,3 +214,26 @@ def damage_number(damage: Column | str) -> Column:
 def round_half_away(x: Column, scale: int = 2) -> Column:
     """Round a decimal half away from zero (Spark's ``round`` on decimals is HALF_UP)."""
     return F.round(x, scale)
+
+
+# Reference SQL over the landed card files (registered as a view under its name).
+
+# Set id and display name of every listed card file name.
+LISTED_FILE_SET_IDS_SQL = r"""
+SELECT DISTINCT file_name, replace(file_name, '.json', '') AS set_id
+FROM card_files
+WHERE suffix(file_name, '.json') AND NOT starts_with(file_name, '_')
+  AND NOT starts_with(file_name, '.') AND regexp_matches(body, '\S')
+"""
+
+SET_DISPLAY_NAMES_SQL = r"""
+SELECT DISTINCT s AS set_id,
+       upper(substr(replace(s, '-', ' '), 1, 1)) || lower(substr(replace(s, '-', ' '), 2))
+         AS display_name
+FROM (
+  SELECT replace(file_name, '.json', '') AS s
+  FROM card_files
+  WHERE suffix(file_name, '.json') AND NOT starts_with(file_name, '_')
+    AND NOT starts_with(file_name, '.') AND regexp_matches(body, '\S')
+)
+"""

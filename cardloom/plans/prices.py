@@ -163,3 +163,31 @@ def read_feed_csv(spark, path: str) -> DataFrame:
     """Read a CSV feed by header name, every column as text."""
     df = spark.read.options(**CSV_OPTIONS).csv(path)
     return df.select("card_id", "set_id", "market_price_usd")
+
+
+# Reference SQL over the landed feed (registered as a view under its name).
+
+# Each distinct feed line with its 1-based rank in application order.
+FEED_APPLICATION_ORDER_SQL = """
+SELECT feed_file, line_no, card_id, market_price_usd,
+       row_number() OVER (ORDER BY landed_at, feed_file, line_no) AS load_seq
+FROM (SELECT DISTINCT feed_file, line_no, card_id, market_price_usd, landed_at FROM price_feed)
+"""
+
+# Per feed file: distinct lines, lines whose price cannot be stored, and the decision.
+FEED_FILE_GATE_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT feed_file, line_no, market_price_usd FROM price_feed
+), checked AS (
+  SELECT feed_file, line_no,
+         CASE WHEN regexp_matches(market_price_usd,
+                 '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+              THEN abs(round(CAST(trim(market_price_usd) AS DOUBLE), 2)) < 1e8
+              ELSE false END AS ok
+  FROM lines
+)
+SELECT feed_file, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS bad_lines,
+       count(*) FILTER (WHERE NOT ok) = 0 AS accepted
+FROM checked
+GROUP BY feed_file
+"""

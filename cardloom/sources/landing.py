@@ -83,3 +83,23 @@ def new_landing_files(plan: DataFrame, batch_no: int, landed_at) -> DataFrame:
         F.col("document").alias("body"),
         F.lit(landed_at).cast("timestamp").alias("modified_at"),
     )
+
+
+# Reference SQL over the landed tables (registered as views under their names).
+
+# Distinct manifest set ids with how often each is listed.
+MANIFEST_SET_IDS_SQL = """
+SELECT set_id, count(*) AS listed
+FROM set_manifest
+GROUP BY set_id
+"""
+
+# Manifest sets with no '<set_id>.json' file in any landing run, with the
+# default source address.
+PENDING_SETS_SQL = """
+SELECT DISTINCT m.set_id,
+       'https://cards.example.com/v2/sets/' || m.set_id || '.json' AS source_url,
+       'bronze/cards/' || m.set_id || '.json' AS target_path
+FROM set_manifest m
+WHERE NOT EXISTS (SELECT 1 FROM card_files c WHERE c.file_name = m.set_id || '.json')
+"""
