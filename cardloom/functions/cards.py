@@ -179,11 +179,13 @@ def price_cast(text: Column | str) -> Column:
     """Price text to decimal(10,2), rounding half away from zero.
 
     NULL for NULL, text that is not a decimal number, and values whose rounded
-    magnitude is 10^8 or more (they do not fit decimal(10,2)).
+    magnitude is 10^8 or more (they do not fit decimal(10,2)).  Text that
+    passes the pattern carries only ASCII white space around the number, which
+    the decimal cast removes; the cast rounds HALF_UP and yields NULL on
+    overflow.
     """
-    t = F.regexp_extract(_c(text), _DECIMAL_TEXT, 1)
-    wide = F.when(t != "", t).try_cast("decimal(38,2)")
-    return F.when(F.abs(wide) < F.lit(10**8), wide.cast("decimal(10,2)"))
+    t = _c(text)
+    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("decimal(10,2)"))
 
 
 def price_valid(text: Column | str) -> Column:

@@ -79,11 +79,12 @@ def card_elements(parsed: DataFrame) -> DataFrame:
     )
 
 
-def project_cards(elements: DataFrame) -> DataFrame:
+def project_cards(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The flat fields a card load keeps, plus the validation flags.
 
-    Object elements only; ``is_object`` is false for other elements (which
-    reject their file).  Field rules: see :mod:`cardloom.functions.cards`.
+    ``is_object`` is false for elements that are not objects (which reject
+    their file).  Field rules: see :mod:`cardloom.functions.cards`.  Columns
+    named in ``keep`` are carried through unchanged.
     """
     e = F.col("element")
 
@@ -91,7 +92,7 @@ def project_cards(elements: DataFrame) -> DataFrame:
         return C.json_key(e, k)
 
     return elements.select(
-        "batch_no", "file_name", "set_id", "pos",
+        "batch_no", "file_name", "set_id", "pos", *keep,
         C.is_json_object(e).alias("is_object"),
         C.json_text(key("id")).alias("card_id"),
         C.name_with_default(key("name")).alias("name"),

@@ -197,13 +197,10 @@ GROUP BY set_id
 """),
     ("feed_lines", r"""
 SELECT feed_file, line_no, card_id, landed_at,
-       CASE WHEN abs(p) < 100000000 THEN CAST(p AS decimal(10,2)) END AS price
-FROM (
-  SELECT *, try_cast(nullif(regexp_extract(market_price_usd,
-      '^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*$', 1), '')
-      AS decimal(38,2)) AS p
-  FROM {p}stg_feed
-)
+       CASE WHEN market_price_usd
+                 RLIKE '^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*$'
+            THEN try_cast(market_price_usd AS decimal(10,2)) END AS price
+FROM {p}stg_feed
 """),
     ("bad_feeds", r"""
 SELECT feed_file FROM {p}feed_lines GROUP BY feed_file HAVING count_if(price IS NULL) > 0

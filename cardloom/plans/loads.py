@@ -33,18 +33,30 @@ class SilverTables:
     path: str
 
 
+FILE_COLUMNS = ("parsed", "kind", "n_elements")
+
+
 def parse_card_files(card_files: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every listed file once and store (files, elements).
+    """Parse every listed file once and store one row per card-list element.
 
-    ``elements`` keeps each card-list element as a VARIANT, so no later step
-    parses JSON text again.
+    ``posexplode_outer`` keeps a row (with a NULL position) for files that give
+    no elements, so the one stored table carries both the per-file shape and
+    every record, each element kept as a VARIANT; no later step parses JSON
+    text again.  Returns (files, records).
     """
     parsed = CF.parse_documents(CF.listed_files(card_files))
-    docs = write_table(parsed.drop("body"), f"{path}/_documents")
-    files = docs.drop("cards")
-    projected = CF.project_cards(CF.card_elements(docs))
-    projected = write_table(CF.row_rules(projected), f"{path}/_records")
-    return files, projected
+    elements = parsed.select(
+        *CF.FILE_KEY, "set_id", *FILE_COLUMNS,
+        F.posexplode_outer("cards").alias("pos", "element"),
+    )
+    stored = write_table(
+        CF.row_rules(CF.project_cards(elements, keep=FILE_COLUMNS)), f"{path}/_records"
+    )
+    files = stored.filter(F.col("pos").isNull() | (F.col("pos") == 0)).select(
+        *CF.FILE_KEY, "set_id", *FILE_COLUMNS
+    )
+    records = stored.filter(F.col("pos").isNotNull()).drop(*FILE_COLUMNS)
+    return files, records
 
 
 def silver_load(card_files: DataFrame, path: str, run_ts=None,
@@ -120,11 +132,16 @@ class PriceLoad:
 def price_load(cards: DataFrame, price_feed: DataFrame, path: str) -> PriceLoad:
     """Apply the feed to ``cards`` and write the updated cards, the rejected files
     and the per-file match counts."""
-    priced, gate = P.apply_feed(cards, price_feed)
-    gate = write_table(gate, f"{path}/feed_gate")
-    priced = write_table(priced, f"{path}/priced_cards")
+    lines = P.feed_lines(price_feed)
+    # One row per (file, card) pair, stored once: the gate and the match
+    # counts are small aggregates of it, and the stored gate decides which
+    # lines apply, so the feed itself is scanned twice.
+    counts = write_table(P.file_card_counts(lines), f"{path}/_file_card_counts")
+    gate = write_table(P.gate_from_counts(counts), f"{path}/feed_gate")
+    winners = P.last_prices(P.accepted_lines(lines, gate))
+    priced = write_table(P.price_update(cards, winners), f"{path}/priced_cards")
     rejected = write_table(P.rejected_files(gate), f"{path}/rejected_feeds")
-    matches = write_table(P.match_counts(price_feed, cards, gate), f"{path}/feed_matches")
+    matches = write_table(P.match_counts(counts, cards, gate), f"{path}/feed_matches")
     return PriceLoad(priced, gate, rejected, matches)
 
 

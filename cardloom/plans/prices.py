@@ -36,16 +36,37 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEY)
 
 
-def file_gate(lines: DataFrame) -> DataFrame:
-    """One row per feed file: lines, bad_lines and accepted (no bad line)."""
-    narrow = lines.select("feed_file", "line_no", "valid", "landed_at").dropDuplicates(LINE_KEY)
-    return narrow.groupBy("feed_file").agg(
+def file_card_counts(lines: DataFrame) -> DataFrame:
+    """One row per (feed_file, card_id) named in the feed, NULL ids included:
+    distinct lines, unreadable lines and the file's landing time.
+
+    Lines are de-duplicated on (feed_file, line_no) first (a file ingested
+    twice counts once); the count per pair then aggregates partially on the
+    map side, so a card named by a tenth of all lines costs one row per task.
+    Both the file gate and the match counts are small aggregates of this table.
+    """
+    narrow = lines.select("feed_file", "line_no", "card_id", "valid", "landed_at")
+    return narrow.dropDuplicates(LINE_KEY).groupBy("feed_file", "card_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("valid")).alias("bad_lines"),
         F.min("landed_at").alias("landed_at"),
+    )
+
+
+def gate_from_counts(counts: DataFrame) -> DataFrame:
+    """One row per feed file: lines, bad_lines and accepted (no bad line)."""
+    return counts.groupBy("feed_file").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("bad_lines").cast("bigint").alias("bad_lines"),
+        F.min("landed_at").alias("landed_at"),
     ).withColumn("accepted", F.col("bad_lines") == 0)
 
 
+def file_gate(lines: DataFrame) -> DataFrame:
+    """One row per feed file: lines, bad_lines and accepted (no bad line)."""
+    return gate_from_counts(file_card_counts(lines))
+
+
 def rejected_files(gate: DataFrame) -> DataFrame:
     """Feed files rejected whole, with the reason."""
     return gate.filter(~F.col("accepted")).select(
@@ -101,22 +122,13 @@ def apply_feed(cards: DataFrame, price_feed: DataFrame) -> tuple[DataFrame, Data
     return price_update(cards, winners), gate
 
 
-def match_counts(price_feed: DataFrame, cards: DataFrame, gate: DataFrame) -> DataFrame:
+def match_counts(counts: DataFrame, cards: DataFrame, gate: DataFrame) -> DataFrame:
     """Per feed file: lines naming a known card (several per card counted) and
-    the distinct cards they name.
-
-    Lines are first reduced to (file, card) pairs with their distinct line
-    count, so a hot card adds one row per file to the join, not one per line.
-    """
-    pairs = (
-        price_feed.select("feed_file", "line_no", "card_id")
-        .filter(F.col("card_id").isNotNull())
-        .groupBy("feed_file", "card_id")
-        .agg(F.count_distinct("line_no").alias("_lines"))
-    )
-    hits = pairs.join(cards.select("card_id"), "card_id", "left_semi")
+    the distinct cards they name, from the (file, card) counts of
+    :func:`file_card_counts`, whether or not the file was accepted."""
+    hits = counts.join(cards.select("card_id"), "card_id", "left_semi")
     per_file = hits.groupBy("feed_file").agg(
-        F.sum("_lines").alias("matched_lines"), F.count(F.lit(1)).alias("matched_cards")
+        F.sum("lines").alias("matched_lines"), F.count(F.lit(1)).alias("matched_cards")
     )
     return gate.select("feed_file", "accepted").join(per_file, "feed_file", "left").select(
         "feed_file",

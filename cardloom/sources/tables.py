@@ -33,12 +33,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one large row group scans as a single task, which
     then parses every card document alone.  Only such scans are redistributed
-    (round robin); a large table already scans in many splits and is left
-    alone, so no shuffle is added at scale.
+    ; a large table already scans in many splits and is left
+    alone, so no shuffle is added at scale.  Rows are hash-partitioned on all
+    their columns: deterministic on retry without the sort that a round-robin
+    repartition needs, and exact copies land in the same partition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *df.columns)
     return df
 
 

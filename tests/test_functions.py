@@ -79,7 +79,9 @@ def test_absent_null_and_empty_keys(spark):
 PRICE_CASES = [
     ("12.345", Decimal("12.35")), ("1.005", Decimal("1.01")), (" 4 ", Decimal("4.00")),
     ("-2.5", Decimal("-2.50")), (".5", Decimal("0.50")), ("1e2", Decimal("100.00")),
-    ("-0.005", Decimal("-0.01")), ("99999999.994", Decimal("99999999.99")),
+    ("-0.005", Decimal("-0.01")), ("\t4\n", Decimal("4.00")), ("1.", Decimal("1.00")),
+    ("+1.5", Decimal("1.50")), ("1e-400", Decimal("0.00")), ("1e400", None),
+    ("-99999999.995", None), ("- 1", None), ("1 2", None), ("99999999.994", Decimal("99999999.99")),
     ("99999999.995", None), ("123456789", None), ("abc", None), ("N/A", None),
     ("1,25", None), ("NaN", None), ("$4.10", None), ("Infinity", None), ("", None),
     (None, None),
