@@ -698,7 +698,8 @@ def _elt(spark: SparkSession, data_dir: str, run: str) -> dict:
     from cardloom.plans import elt as E
 
     cards, feed = _staged(spark, data_dir, run)
-    views = E.run_elt(spark, cards, feed)
+    views = E.run_elt(spark, cards, feed,
+                      store=lambda df, name: write_table(df, f"{run}/elt/_{name}"))
     return {name: write_table(df, f"{run}/elt/{name}") for name, df in views.items()}
 
 

@@ -75,12 +75,11 @@ SELECT batch_no, file_name, set_id, parsed, kind,
 FROM {p}shaped
 """),
     ("elements", r"""
-SELECT batch_no, file_name, set_id, pos, element
-FROM {p}lists LATERAL VIEW posexplode(cards) e AS pos, element
-WHERE cards IS NOT NULL
+SELECT batch_no, file_name, set_id, parsed, kind, pos, element
+FROM {p}lists LATERAL VIEW OUTER posexplode(cards) e AS pos, element
 """),
     ("fields", r"""
-SELECT batch_no, file_name, set_id, pos,
+SELECT batch_no, file_name, set_id, parsed, kind, pos,
        try_variant_get(element, '$', 'struct<>') IS NOT NULL AS is_object,
        try_variant_get(element, '$.id', 'variant') AS v_id,
        try_variant_get(element, '$.name', 'variant') AS v_name,
@@ -92,7 +91,7 @@ SELECT batch_no, file_name, set_id, pos,
 FROM {p}elements
 """),
     ("texts", r"""
-SELECT batch_no, file_name, set_id, pos, is_object,
+SELECT batch_no, file_name, set_id, parsed, kind, pos, is_object,
        CASE WHEN v_id IS NULL OR is_variant_null(v_id) THEN NULL
             WHEN startswith(to_json(v_id), '"') THEN CAST(v_id AS string)
             ELSE to_json(v_id) END AS card_id,
@@ -121,8 +120,8 @@ SELECT batch_no, file_name, set_id, pos, is_object,
 FROM {p}fields
 """),
     ("records", r"""
-SELECT batch_no, file_name, set_id, pos, is_object, card_id, name, supertype, rarity,
-       artist_name, flavor_text,
+SELECT batch_no, file_name, set_id, parsed, kind, pos, is_object, card_id, name, supertype,
+       rarity, artist_name, flavor_text,
        CASE WHEN hp_json IS NULL OR hp_json = 'null' THEN NULL
             WHEN startswith(hp_json, '"') THEN
               try_cast(CASE WHEN hp_digits <> '' THEN regexp_replace(hp_digits, '^\\+', '') END
@@ -143,22 +142,24 @@ FROM {p}texts
     ("bad_files", r"""
 SELECT DISTINCT batch_no, file_name
 FROM {p}records
-WHERE NOT is_object
+WHERE pos IS NOT NULL AND (NOT is_object
    OR card_id IS NULL OR name IS NULL OR hp < 0 OR hp_overflow
    OR char_length(card_id) > 50 OR char_length(supertype) > 50
    OR char_length(rarity) > 50 OR char_length(name) > 255
-   OR char_length(artist_name) > 255
+   OR char_length(artist_name) > 255)
 """),
     ("loaded_files", r"""
 SELECT l.batch_no, l.file_name, l.set_id
-FROM {p}lists l
+FROM {p}records l
 LEFT ANTI JOIN {p}bad_files b ON l.batch_no = b.batch_no AND l.file_name = b.file_name
-WHERE l.parsed AND l.kind <> 'skipped' AND char_length(l.set_id) <= 50
+WHERE (l.pos IS NULL OR l.pos = 0)
+  AND l.parsed AND l.kind <> 'skipped' AND char_length(l.set_id) <= 50
 """),
     ("accepted", r"""
 SELECT r.*, named_struct('batch_no', r.batch_no, 'file_name', r.file_name, 'pos', r.pos) AS ord
 FROM {p}records r
 LEFT SEMI JOIN {p}loaded_files f ON r.batch_no = f.batch_no AND r.file_name = f.file_name
+WHERE r.pos IS NOT NULL
 """),
     ("merged", r"""
 SELECT card_id,
@@ -227,13 +228,26 @@ LEFT JOIN {p}last_prices p ON m.card_id = p.card_id
 OUTPUT_VIEWS = ["silver_artists", "silver_sets", "silver_cards"]
 
 
-def run_elt(spark: SparkSession, stg_card_files: DataFrame, stg_feed: DataFrame) -> dict:
-    """Register the staging tables and every ELT view; return the silver views."""
+# Views stored as tables as soon as they are defined: the parsed records feed
+# every later statement, so the card documents are parsed once.
+STORED_VIEWS = {"records", "loaded_files"}
+
+
+def run_elt(spark: SparkSession, stg_card_files: DataFrame, stg_feed: DataFrame,
+            store=None) -> dict:
+    """Register the staging tables and every ELT view; return the silver views.
+
+    ``store(df, name)`` writes a view's rows and returns them read back; the
+    views in ``STORED_VIEWS`` are replaced by what it returns.
+    """
     p = f"elt_{uuid.uuid4().hex[:12]}_"
     stg_card_files.createOrReplaceTempView(f"{p}stg_card_files")
     stg_feed.createOrReplaceTempView(f"{p}stg_feed")
     for name, select in ELT_STATEMENTS:
-        spark.sql(select.format(p=p, buckets=ID_BUCKETS)).createOrReplaceTempView(f"{p}{name}")
+        df = spark.sql(select.format(p=p, buckets=ID_BUCKETS))
+        if store is not None and name in STORED_VIEWS:
+            df = store(df, name)
+        df.createOrReplaceTempView(f"{p}{name}")
     return {name: spark.table(f"{p}{name}") for name in OUTPUT_VIEWS}
 
 

@@ -203,9 +203,9 @@ def declared_load(silver: SilverTables, priced_cards: DataFrame, manifest: DataF
     )
     types = write_table(D.type_dictionary(silver.state), f"{path}/silver/silver_types")
     attacks = write_table(D.attacks_flatten(silver.state), f"{path}/silver/silver_attacks")
-    costs = write_table(D.attack_costs(silver.state, attacks), f"{path}/_attack_costs")
-    weaknesses = write_table(D.card_weaknesses(silver.state), f"{path}/_card_weaknesses")
-    bridge = write_table(D.card_type_names(silver.state), f"{path}/_card_types")
+    costs = D.attack_costs(silver.state, attacks)
+    weaknesses = D.card_weaknesses(silver.state)
+    bridge = D.card_type_names(silver.state)
     write_table(D.keyed_attack_costs(costs, attacks, types), f"{path}/silver/silver_attack_costs")
     write_table(D.keyed_weaknesses(weaknesses, types), f"{path}/silver/silver_card_weaknesses")
     write_table(D.keyed_card_types(bridge, types), f"{path}/silver/silver_card_types")
