@@ -239,3 +239,21 @@ FROM (
     AND NOT starts_with(file_name, '.') AND regexp_matches(body, '\S')
 )
 """
+
+
+# Each distinct price text, whether it can be stored, and its two-decimal amount.
+PRICE_CAST_SQL = r"""
+WITH texts AS (
+  SELECT DISTINCT market_price_usd FROM price_feed
+), amounts AS (
+  SELECT market_price_usd,
+         CASE WHEN regexp_matches(market_price_usd,
+                 '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+              THEN round(TRY_CAST(trim(market_price_usd) AS DECIMAL(38, 20)), 2) END AS amount
+  FROM texts
+)
+SELECT market_price_usd,
+       coalesce(abs(amount) < 100000000, false) AS valid,
+       CASE WHEN abs(amount) < 100000000 THEN CAST(amount AS DECIMAL(10, 2)) END AS price
+FROM amounts
+"""

@@ -19,6 +19,7 @@ CASES = [
     (jobs.batch_gate, prices.FEED_FILE_GATE_SQL),
     (jobs.set_id_from_file, cards.LISTED_FILE_SET_IDS_SQL),
     (jobs.set_display_name, cards.SET_DISPLAY_NAMES_SQL),
+    (jobs.price_cast, cards.PRICE_CAST_SQL),
 ]
 
 
