@@ -212,3 +212,27 @@ def accepted_records(projected: DataFrame, outcomes: DataFrame) -> DataFrame:
     return projected.join(loaded, FILE_KEY, "left_semi").withColumn(
         "ord", F.struct(*RECORD_KEY)
     )
+
+
+# Per listed file whose body parses: the document's shape and its card list length.
+DOCUMENT_SHAPES_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT batch_no, file_name, body
+  FROM card_files
+  WHERE suffix(file_name, '.json') AND NOT starts_with(file_name, '_')
+    AND NOT starts_with(file_name, '.') AND regexp_matches(body, '\S')
+), docs AS (
+  SELECT batch_no, file_name, CAST(body AS JSON) AS doc FROM listed WHERE json_valid(body)
+)
+SELECT batch_no, file_name,
+       CASE WHEN json_type(doc) = 'ARRAY' THEN 'array'
+            WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.data') = 'ARRAY' THEN 'envelope'
+            WHEN json_type(doc) = 'OBJECT' AND NOT json_exists(doc, '$.data') THEN 'no_data'
+            ELSE 'skipped' END AS kind,
+       CASE WHEN json_type(doc) = 'ARRAY' THEN json_array_length(doc)
+            WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.data') = 'ARRAY'
+              THEN json_array_length(doc, '$.data')
+            WHEN json_type(doc) = 'OBJECT' AND NOT json_exists(doc, '$.data') THEN 0
+       END AS n_elements
+FROM docs
+"""

@@ -9,7 +9,7 @@ import pytest
 
 from cardloom import jobs
 from cardloom.functions import cards
-from cardloom.plans import prices
+from cardloom.plans import card_files, prices
 from cardloom.sources import landing
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (jobs.set_id_from_file, cards.LISTED_FILE_SET_IDS_SQL),
     (jobs.set_display_name, cards.SET_DISPLAY_NAMES_SQL),
     (jobs.price_cast, cards.PRICE_CAST_SQL),
+    (jobs.envelope_unwrap, card_files.DOCUMENT_SHAPES_SQL),
 ]
 
 
