@@ -214,6 +214,20 @@ def accepted_records(projected: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+# Listed card files in load order, with the set id each names and whether it parses.
+LISTED_FILES_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT batch_no, file_name, body
+  FROM card_files
+  WHERE suffix(file_name, '.json') AND NOT starts_with(file_name, '_')
+    AND NOT starts_with(file_name, '.') AND regexp_matches(body, '\S')
+)
+SELECT batch_no, file_name, replace(file_name, '.json', '') AS set_id, json_valid(body) AS parsed,
+       row_number() OVER (ORDER BY batch_no, file_name) AS seq
+FROM listed
+"""
+
+
 # Per listed file whose body parses: the document's shape and its card list length.
 DOCUMENT_SHAPES_SQL = r"""
 WITH listed AS (

@@ -21,6 +21,7 @@ CASES = [
     (jobs.set_display_name, cards.SET_DISPLAY_NAMES_SQL),
     (jobs.price_cast, cards.PRICE_CAST_SQL),
     (jobs.envelope_unwrap, card_files.DOCUMENT_SHAPES_SQL),
+    (jobs.card_file_scan, card_files.LISTED_FILES_SQL),
 ]
 
 
