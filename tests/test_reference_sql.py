@@ -44,3 +44,15 @@ def test_query_matches_reference_sql(spark, small_dir, odd_dir, which, query, sq
     want = _rows(_views(data_dir).sql(sql).fetchall())
     got = _rows(query(spark, data_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_card_explode_follows_document_shapes(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    shapes = _views(data_dir).sql(card_files.DOCUMENT_SHAPES_SQL).fetchall()
+    want = sorted(
+        (b, f, p) for b, f, kind, n in shapes if kind in ("array", "envelope") for p in range(n)
+    )
+    rows = jobs.card_explode(spark, data_dir).collect()
+    assert sorted((r.batch_no, r.file_name, r.pos) for r in rows) == want
+    assert all(r.element is not None for r in rows)
