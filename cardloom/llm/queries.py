@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.llm import minhash, piece_codec, pieces, token_counts
+from cardloom.llm import minhash, piece_codec, pieces, token_counts, vector_links
 
 TOKEN_LIMIT = 4096
 
@@ -43,3 +43,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return minhash.near_duplicates(table(spark, data_dir, "documents"), length=4)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return vector_links.near_duplicates(table(spark, data_dir, "embeddings"))
