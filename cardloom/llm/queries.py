@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.llm import minhash, piece_codec, pieces, token_counts, vector_links
+from cardloom.llm import minhash, piece_codec, pieces, repeats, token_counts, vector_links
 
 TOKEN_LIMIT = 4096
 
@@ -48,3 +48,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more."""
     return vector_links.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes seen earlier."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        (F.octet_length("text") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
