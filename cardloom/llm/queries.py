@@ -5,10 +5,12 @@ returns one row per document or vector unless it says otherwise."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.llm import minhash, piece_codec, pieces, repeats, token_counts, vector_links
+from cardloom.llm import (
+    language_id, language_model, minhash, piece_codec, pieces, repeats, token_counts, vector_links,
+)
 
 TOKEN_LIMIT = 4096
 
@@ -40,6 +42,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def left_out(parts: int) -> Column:
+    """A fixed share of the documents, by id, that models don't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; one in four is left out of training."""
+    documents = table(spark, data_dir, "documents")
+    model = language_id.fit(documents.where(~left_out(4)))
+    predicted = documents.select(
+        "doc_id", left_out(4).alias("held_out"),
+        language_id.predict(F.col("text"), model).alias("found"))
+    return predicted.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"),
+                            "found.score", "found.accepted")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return minhash.near_duplicates(table(spark, data_dir, "documents"), length=4)
@@ -59,3 +77,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; one in seven is left out of the counts."""
+    documents = table(spark, data_dir, "documents")
+    scored = language_model.score_texts(spark, documents.where(~left_out(7)), documents)
+    return scored.withColumn("held_out", left_out(7))
