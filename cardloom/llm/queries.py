@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm import (
-    language_id, language_model, minhash, piece_codec, pieces, repeats, token_counts, vector_links,
+    language_id, language_model, minhash, piece_codec, pieces, repeats, secrets, token_counts,
+    vector_links,
 )
 
 TOKEN_LIMIT = 4096
@@ -84,3 +85,22 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
     scored = language_model.score_texts(spark, documents.where(~left_out(7)), documents)
     return scored.withColumn("held_out", left_out(7))
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def of_kind(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials of every document, with a digest of those found by their form."""
+    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", *(of_kind("strong", kind).alias(f"n_{kind}") for kind in secrets.STRONG),
+        F.sha2(span_list(F.col("strong")), 256).alias("base_sha256"),
+        span_list(secrets.ordered(F.concat("strong", "linked"))).alias("spans"))
