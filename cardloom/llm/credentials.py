@@ -105,7 +105,7 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                         for kind, (_, pattern, least) in STRONG.items()))
     found = write_table(texts.select(
         "id", F.xxhash64("id", "text").alias("row"), ordered(strong).alias("strong"),
-        _weak(F.col("text")).alias("weak")), new_run_dir(documents.sparkSession, "secrets"))
+        _weak(F.col("text")).alias("weak")), new_run_dir(documents.sparkSession, "credentials"))
     apart = F.filter("weak", lambda w: ~F.exists(
         "strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
     parts = found.where(F.size("weak") > 0).select("row", F.concat("strong", apart).alias("spans"))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm import (
-    language_id, language_model, minhash, piece_codec, pieces, repeats, secrets, token_counts,
-    vector_links,
+    credentials, decontamination, language_id, language_model, minhash, personal_data, piece_codec,
+    pieces, repeats, token_counts, vector_links,
 )
 
 TOKEN_LIMIT = 4096
@@ -99,8 +99,23 @@ def of_kind(spans: str, kind: str) -> Column:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials of every document, with a digest of those found by their form."""
-    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    found = credentials.find_secrets(table(spark, data_dir, "documents"))
     return found.select(
-        "doc_id", *(of_kind("strong", kind).alias(f"n_{kind}") for kind in secrets.STRONG),
+        "doc_id", *(of_kind("strong", kind).alias(f"n_{kind}") for kind in credentials.STRONG),
         F.sha2(span_list(F.col("strong")), 256).alias("base_sha256"),
-        span_list(secrets.ordered(F.concat("strong", "linked"))).alias("spans"))
+        span_list(credentials.ordered(F.concat("strong", "linked"))).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document, with a digest of that found by its form."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", *(of_kind("entities", kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(span_list(F.col("entities")), 256).alias("base_sha256"),
+        span_list(F.concat("entities", "learned")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item: one row for each pair."""
+    return decontamination.find_benchmark_items(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
