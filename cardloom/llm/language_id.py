@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -51,24 +52,25 @@ class WordSums:
 
     def __init__(self, table: np.ndarray):
         self.table = np.column_stack([table, np.ones(len(table), table.dtype)])
-        self.start()
-
-    def start(self) -> None:
-        self.index, self.rows = {}, []
+        self.index = {}
+        self.rows = np.empty((2 * KEPT_WORDS, self.table.shape[1]), table.dtype)
 
     def of(self, words: list[str]) -> np.ndarray:
         """The mean of the table's rows over all subwords of the words."""
-        if len(self.index) > KEPT_WORDS:
-            self.start()
         total = np.zeros(self.table.shape[1])
         for k in range(0, len(words), KEPT_WORDS):
             part = words[k:k + KEPT_WORDS]
-            for word in set(part).difference(self.index):
-                self.index[word] = len(self.rows)
-                self.rows.append(self.table[subwords(word)].sum(axis=0))
+            if len(self.index) > KEPT_WORDS:
+                self.index.clear()
+            new = list(set(part).difference(self.index))
+            if new:
+                grams = [subwords(word) for word in new]
+                starts = np.cumsum([0, *map(len, grams[:-1])])
+                at = len(self.index)
+                self.rows[at:at + len(new)] = np.add.reduceat(self.table[list(chain(*grams))], starts)
+                self.index.update(zip(new, range(at, at + len(new))))
             places = np.fromiter(map(self.index.__getitem__, part), np.int64, len(part))
-            places, counts = np.unique(places, return_counts=True)
-            total += counts @ np.array([self.rows[i] for i in places])
+            total += self.rows[places].sum(axis=0, dtype=float)
         return total[:-1] / total[-1]
 
 
@@ -92,9 +94,8 @@ def _frequencies(text: Column) -> Column:
     def shares(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            counts = np.zeros(SUBWORDS)
-            for word in words(text):
-                np.add.at(counts, subwords(word), 1)
+            grams = chain.from_iterable(map(subwords, words(text)))
+            counts = np.bincount(np.fromiter(grams, np.int64), minlength=SUBWORDS)
             ids = counts.nonzero()[0]
             rows.append((ids.astype(np.int32), (counts[ids] / max(counts.sum(), 1)).astype(np.float32)))
         return pd.DataFrame(rows, columns=["ids", "shares"])
