@@ -7,8 +7,9 @@ the most significant part on.
 1. Every string of ``length`` bytes is led by its smallest k-gram, so equal strings have
    equal leaders.  Neighbouring strings with the same leader form a run, and runs are
    grouped by leader.  Equal runs settle at once: all but the first are repeats.
-2. Where different runs share a leader, only some of their strings may be equal.  The
-   first of each such run is cut into its strings, and these are grouped by themselves.
+2. Where different runs share a leader, only some of their strings may be equal.  Strings
+   at about the same distance before the leader have a core in common; where a short
+   fingerprint of the core is shared too, they are grouped one by one.
 
 Tasks settle what repeats among their own documents before anything is shuffled, so a
 passage found in a third of all documents is sent once per batch, not once per document.
@@ -30,10 +31,15 @@ from cardloom.workspace import new_run_dir, write_table
 #: Long texts are read in parts of this many strings; a place in a part takes PLACE_BITS.
 PART, PLACE_BITS = 1 << 20, np.uint64(21)
 #: Text whose entries one group holds, and entries that a task settles together.
-GROUP_BYTES = 16 << 20
-BATCH_ENTRIES = 500_000
+GROUP_BYTES = 8 << 20
+BATCH_ENTRIES = 1_000_000
 
-ENTRIES = "bucket int, settled boolean, key array<long>, doc array<long>, place array<long>, size array<int>"
+#: Cores of a run, each with a fingerprint of seven bits.
+CORES = 4
+
+ARRAYS = ["key", "doc", "place", "size", "lead", "cores"]
+ENTRIES = ("bucket int, settled boolean, key array<long>, doc array<long>, place array<long>, "
+           "size array<int>, lead array<int>, cores array<int>")
 SPANS = "doc long, place long, size int, settled boolean"
 
 
@@ -74,34 +80,49 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, starts and sizes of a text's runs: leader in the high half, content in the low."""
-    most = PART + length
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+def _core_bounds(length: int) -> list[tuple[int, int]]:
+    """The least and greatest distance before the leader of the strings of each core."""
+    most = length - length // 2
+    width = most // CORES + 1
+    return [(k * width, min((k + 1) * width - 1, most)) for k in range(CORES)]
+
+
+def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """A text's runs: key (leader in the high half, content in the low), start, size, the
+    leader's distance from the start, and the fingerprints of the cores (0: no strings)."""
+    none = np.zeros(0, np.int64)
+    found = [(none.astype(np.uint64), none, none, none, none)]
     gram = length // 2
     for offset in range(0, len(data) - length + 1, PART):
-        hashes = Hashes(data[offset:offset + PART + length - 1], most)
+        hashes = Hashes(data[offset:offset + PART + length - 1], PART + length)
         grams = hashes.all(gram)
-        places = np.arange(len(grams), dtype=np.uint64)
-        ranked = (grams >> PLACE_BITS << PLACE_BITS) | places
-        leader = _sliding_min(ranked, length - gram + 1) & np.uint64((1 << 21) - 1)
-        starts = np.flatnonzero(np.diff(leader, prepend=leader[0] + np.uint64(1)))
-        ends = np.append(starts[1:], len(leader)) + length - 1
-        content = hashes.of(starts, ends)
-        keys = (grams[leader[starts]] >> SHIFT << SHIFT) | (content >> SHIFT)
-        found.append((keys, starts + offset, ends - starts))
+        ranked = (grams >> PLACE_BITS << PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
+        leader = (_sliding_min(ranked, length - gram + 1) & np.uint64((1 << 21) - 1)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(leader, prepend=-1))
+        strings = np.diff(np.append(starts, len(leader)))
+        leader = leader[starts]
+        lead, sizes = leader - starts, strings + length - 1
+        content = hashes.of(starts, starts + sizes)
+        cores = np.zeros(len(starts), np.int64)
+        for k, (least, most) in enumerate(_core_bounds(length)):
+            has = (lead >= least) & (lead - strings < most)
+            at = leader[has]
+            core = hashes.of(at - least, at + length - most) >> SHIFT
+            cores[has] |= (core % np.uint64(127) + np.uint64(1)).astype(np.int64) << 8 * k
+        keys = (grams[leader] >> SHIFT << SHIFT) | (content >> SHIFT)
+        found.append((keys, starts + offset, sizes, lead, cores))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _strings(data: np.ndarray, runs: list, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, starts and sizes of the single strings of the given runs ``(start, size)``."""
+def _strings(data: np.ndarray, runs: list, length: int) -> tuple[np.ndarray, ...]:
+    """The single strings of the given runs ``(start, size)``, in the form of runs."""
     keys, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for start, size in runs:
-        part = Hashes(data[start:start + size], PART + length)
-        keys.append(part.all(length))
+        keys.append(Hashes(data[start:start + size], PART + length).all(length))
         starts.append(np.arange(start, start + size - length + 1))
     starts = np.concatenate(starts)
-    return np.concatenate(keys), starts, np.full(len(starts), length)
+    none = np.zeros(len(starts), np.int64)
+    return np.concatenate(keys), starts, none + length, none, none
 
 
 def _first_of_each(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,18 +136,21 @@ def _first_of_each(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple
 
 def _entries(parts: list, buckets: int) -> pd.DataFrame:
     """Rows for the shuffle: firsts by the bucket of their leader, and repeats settled here."""
-    key, doc, place, size = map(np.concatenate, zip(*parts))
-    order, repeats = _first_of_each(key, doc, place)
-    key, doc, place, size = key[order], doc[order], place[order], size[order]
-    bucket = ((key >> SHIFT) % np.uint64(buckets)).astype(np.int64)
+    held = dict(zip(ARRAYS, map(np.concatenate, zip(*parts))))
+    order, repeats = _first_of_each(held["key"], held["doc"], held["place"])
+    held = {name: values[order] for name, values in held.items()}
+    bucket = ((held["key"] >> SHIFT) % np.uint64(buckets)).astype(np.int64)
     if repeats.any():
-        bucket[repeats] = buckets + int(doc[0]) % buckets
-    order = np.lexsort((place, doc, bucket))
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    rows = [(int(bucket[i[0]]) % buckets, bool(bucket[i[0]] >= buckets),
-             key[i].view(np.int64) if bucket[i[0]] < buckets else [], doc[i], place[i], size[i])
-            for i in np.split(order, cuts) if len(i)]
-    return pd.DataFrame(rows, columns=["bucket", "settled", "key", "doc", "place", "size"])
+        bucket[repeats] = buckets + int(held["doc"][0]) % buckets
+    order = np.lexsort((held["place"], held["doc"], bucket))
+    held["key"] = held["key"].view(np.int64)
+    rows = []
+    for i in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        settled = bool(bucket[i[0]] >= buckets)
+        names = ARRAYS[1:4] if settled else ARRAYS
+        rows.append({"bucket": int(bucket[i[0]]) % buckets, "settled": settled}
+                    | {name: held[name][i] if name in names else [] for name in ARRAYS})
+    return pd.DataFrame(rows)
 
 
 def _scan(cut, buckets: int):
@@ -136,8 +160,8 @@ def _scan(cut, buckets: int):
         parts, held = [], 0
         for batch in batches:
             for row in batch.itertuples(index=False):
-                keys, starts, sizes = cut(np.frombuffer(row.text, np.uint8), row)
-                parts.append((keys, np.full(len(keys), row.doc), row.version + starts, sizes))
+                keys, starts, *more = cut(np.frombuffer(row.text, np.uint8), row)
+                parts.append((keys, np.full(len(keys), row.doc), row.version + starts, *more))
                 held += len(keys)
                 if held > BATCH_ENTRIES:
                     yield _entries(parts, buckets)
@@ -148,29 +172,35 @@ def _scan(cut, buckets: int):
     return scan
 
 
-def _settle(open_runs: bool):
-    """Find the repeats of one bucket; with ``open_runs`` also the first runs whose
-    leader has other runs, to be looked at string by string."""
+def _open_strings(runs: dict, length: int) -> Iterator[pd.DataFrame]:
+    """Strings of different runs that share a leader and the fingerprint of a core."""
+    leader = runs["key"] >> SHIFT << SHIFT
+    for k, (least, most) in enumerate(_core_bounds(length)):
+        core = (runs["cores"] >> 8 * k & 255).astype(np.uint64)
+        _, group, times = np.unique(leader | core, return_inverse=True, return_counts=True)
+        at = np.flatnonzero((core > 0) & (times[group] > 1))
+        lead, strings = runs["lead"][at], runs["size"][at] - length + 1
+        far, near = np.minimum(lead, most), np.maximum(lead - strings + 1, least)
+        yield pd.DataFrame({"doc": runs["doc"][at], "place": runs["place"][at] + lead - far,
+                            "size": far - near + length, "settled": False})
+
+
+def _settle(length: int, open_runs: bool):
+    """Find the repeats of one bucket; with ``open_runs`` also the strings of different
+    runs that may be equal, to be looked at one by one."""
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
-        known = group[group.settled]
-        none = np.zeros(0, np.int64)
-        out = [pd.DataFrame({c: np.concatenate([none, *known[c]]) for c in ("doc", "place", "size")})
-               .assign(settled=True)]
+        known, none = group[group.settled], np.zeros(0, np.int64)
+        out = [pd.DataFrame({c: np.concatenate([none, *known[c]]) for c in ARRAYS[1:4]}).assign(settled=True)]
         rest = group[~group.settled]
         if len(rest):
-            key, doc, place, size = (np.concatenate(rest[c].to_list()) for c in ("key", "doc", "place", "size"))
-            key = key.view(np.uint64)
-            order, repeats = _first_of_each(key, doc, place)
-            key, found = key[order], pd.DataFrame(
-                {"doc": doc[order], "place": place[order], "size": size[order], "settled": True})
-            out.append(found[repeats])
+            runs = {name: np.concatenate(rest[name].to_list()) for name in ARRAYS}
+            runs["key"] = runs["key"].view(np.uint64)
+            order, repeats = _first_of_each(runs["key"], runs["doc"], runs["place"])
+            out.append(pd.DataFrame({c: runs[c][order][repeats] for c in ARRAYS[1:4]}).assign(settled=True))
             if open_runs:
-                leader = key >> SHIFT
-                new = np.append(True, leader[1:] != leader[:-1])
-                group_of = np.cumsum(new) - 1
-                kinds = np.bincount(group_of, np.append(True, key[1:] != key[:-1]))
-                out.append(found[~repeats & (kinds[group_of] > 1)].assign(settled=False))
+                same = np.append(False, np.diff(runs["key"][order]) == 0)
+                out += _open_strings({name: values[order][~same] for name, values in runs.items()}, length)
         return pd.concat(out)
 
     return settle
@@ -225,7 +255,7 @@ def remove_repeats(
     buckets = total // GROUP_BYTES + 1
 
     def settled(entries: DataFrame, open_runs: bool) -> DataFrame:
-        return write_table(entries.groupBy("bucket").applyInPandas(_settle(open_runs), SPANS),
+        return write_table(entries.groupBy("bucket").applyInPandas(_settle(length, open_runs), SPANS),
                            new_run_dir(spark, "repeats"))
 
     runs = settled(texts.where("doc is not null").mapInPandas(
