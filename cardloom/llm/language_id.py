@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Mean number of labelled texts drawn for training; this bounds what the planner holds.
+#: Mean number of labelled texts drawn for training; this bounds what the training task holds.
 SAMPLE_ROWS = 3000
 SUBWORDS, DIMENSIONS = 1 << 14, 16
 NGRAMS = (2, 3, 4)
@@ -130,22 +130,11 @@ def _descend(examples: list, n_languages: int) -> np.ndarray:
     return embeddings @ weights
 
 
-def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
-        sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Train on about ``sample_rows`` texts drawn from all labelled ones.
-
-    Rows without a language or without letters teach nothing; None if no others exist."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).where(
-        "text is not null and language is not null")
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = rows.sample(share, 3).select("language", _frequencies(F.col("text")).alias("f")).select(
-        "language", "f.*").where(F.size("ids") > 0).toPandas()
-    if sample.empty:
-        return None
-    sample = sample.iloc[np.random.default_rng(1).permutation(len(sample))]
+def _train(sample: pd.DataFrame) -> LanguageModel:
+    """Fit, then calibrate on texts left out of the fit; ``sample`` is in random order."""
     languages = sorted(sample.language.unique())
     examples = [(ids, shares, languages.index(language))
-                for language, ids, shares in sample.itertuples(index=False)]
+                for language, ids, shares in zip(sample.language, sample.ids, sample.shares)]
     left_out, training = examples[::CALIBRATION], examples
     if len(examples) > CALIBRATION:
         training = [x for i, x in enumerate(examples) if i % CALIBRATION]
@@ -162,6 +151,33 @@ def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
     return LanguageModel(languages, (table * sharpness).astype(np.float32), min(float(least), CERTAIN))
 
 
+def _train_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts = list(batches)
+    if parts:
+        model = _train(pd.concat(parts).sort_values(["row", "language"]))
+        yield pd.DataFrame({"languages": [model.languages], "table": [model.table.tobytes()],
+                            "least": [model.least]})
+
+
+def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
+        sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
+    """Train on about ``sample_rows`` texts drawn from all labelled ones, in one task.
+
+    Rows without a language or without letters teach nothing; None if no others exist."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).where(
+        "text is not null and language is not null")
+    share = min(1.0, sample_rows / max(rows.count(), 1))
+    sample = rows.sample(share, 3).select(
+        "language", F.xxhash64("text").alias("row"), _frequencies(F.col("text")).alias("f")
+    ).select("language", "row", "f.*").where(F.size("ids") > 0)
+    trained = sample.repartition(1).mapInPandas(
+        _train_in_task, "languages array<string>, table binary, least double").first()
+    if trained is None:
+        return None
+    table = np.frombuffer(trained.table, np.float32).reshape(SUBWORDS, len(trained.languages))
+    return LanguageModel(trained.languages, table, trained.least)
+
+
 def predict(text: Column, model: LanguageModel | None) -> Column:
     """``language``, its probability as ``score``, and whether it is ``accepted``.
 
