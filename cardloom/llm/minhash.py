@@ -6,9 +6,10 @@ packed into a signature.  Texts that share a band are candidates; bit counts of
 signatures, corrected for chance agreement, give an estimate that drops the clearly
 different ones, and the full shingle sets confirm the rest.
 
-Within a band only links that can still join two components are looked for: first
-each text with the band's lowest one, then texts whose components remained apart.  So
-a large group of near copies costs one pair per member, not all its pairs.
+Within a band only links that can still join two components are looked for.  First each
+text is paired with the band's lowest one.  Bands that then still hold several components
+are compared in tasks on full sets, in parts of bounded size, and give back at most one
+link for each component.  So no group of near copies turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ LOWER_OF_PAIR = int("01" * PER_LONG, 2)
 #: Standard errors by which an estimate may lie below the threshold.
 MARGIN = 5
 
+#: Texts and shingles in one part of a band.
+PART_TEXTS, PART_SHINGLES = 1024, 1_000_000
+
 SKETCH = "n_shingles long, set_key binary, bands array<long>, signature array<long>"
 BLOCK = 4096
 
@@ -128,22 +132,62 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
     return pairs.where(100 * common >= percent * union).select("a", "b")
 
 
-def _apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a band but neither a component nor the band's lowest text."""
-    members = (
-        buckets.join(components, "id", "left")
-        .select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    )
+def _mixed(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Texts of bands that still hold several components, ``(bucket, first, second, id,
+    component)``.  A large band is dealt into parts, and each pair of parts is a group."""
+    members = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("n_shingles") / PART_SHINGLES))
     mixed = members.groupBy("bucket").agg(
-        F.min("id").alias("lowest"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.count("*").alias("n")).where("low < high and n > 2")
-    members = members.join(mixed.select("bucket", "lowest"), "bucket").where("id > lowest")
-    groups = members.select("bucket", "component").distinct()
-    meeting = groups.withColumnRenamed("component", "other").join(groups, "bucket").where("component < other")
-    first = meeting.join(members.select("bucket", "component", F.col("id").alias("a")),
-                         ["bucket", "component"])
-    second = members.select("bucket", F.col("component").alias("other"), F.col("id").alias("b"))
-    return first.join(second, ["bucket", "other"]).select("a", "b").distinct()
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        parts.alias("parts")).where("low < high and n > 2")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                      lambda other: (other != F.col("part")) | (F.col("parts") == 1))
+    return (
+        members.join(mixed.select("bucket", "parts"), "bucket").withColumn("part", part)
+        .select("bucket", "id", "component", "part", F.explode(others).alias("other"))
+        .select("bucket", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
+                "id", "component")
+    )
+
+
+def _common(sets: pd.Series) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    row = np.repeat(np.arange(len(sets)), sets.map(len))
+    _, column, times = np.unique(np.concatenate(sets.to_list()), return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.diag(sets.map(len).to_numpy(float))
+    for start in range(0, int(shared.sum()), BLOCK):
+        low, high = np.searchsorted(column, [start, start + BLOCK])
+        block = np.zeros((len(sets), min(BLOCK, int(shared.sum()) - start)), np.float32)
+        block[row[low:high], column[low:high] - start] = 1
+        product = block @ block.T
+        np.fill_diagonal(product, 0)
+        common += product
+    return common
+
+
+def _joined(percent: int):
+    """Links that join components of one group, at most one for each component."""
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        common, size = _common(group.shingles), group.shingles.map(len).to_numpy()
+        linked = 100 * common >= percent * (size[:, None] + size - common)
+        labels, component = np.unique(group.component, return_inverse=True)
+        low = component
+        while True:
+            reached = np.where(linked, low, len(labels)).min(axis=1)
+            lowest = np.full(len(labels), len(labels))
+            np.minimum.at(lowest, component, reached)
+            if (lowest[component] == low).all():
+                moved = np.flatnonzero(lowest < np.arange(len(labels)))
+                return pd.DataFrame({"a": labels[moved], "b": labels[lowest[moved]]})
+            low = lowest[component]
+
+    return join
 
 
 def near_duplicates(
@@ -171,7 +215,7 @@ def near_duplicates(
              F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     )
     classes = write_table(classes, new_run_dir(spark, "minhash"))
-    buckets = classes.select("id", F.explode("bands").alias("bucket"))
+    buckets = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     lowest = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("high")).where("a < high")
     with_lowest = (
         buckets.join(lowest.select("bucket", "a"), "bucket").where("id <> a")
@@ -180,9 +224,12 @@ def near_duplicates(
     links = _confirmed(
         _promising(with_lowest, classes, percent).checkpoint(), texts, length, percent).checkpoint()
     components = connected_components(links)
-    rest = _promising(_apart(buckets, components), classes, percent).checkpoint()
-    if not rest.isEmpty():
-        more = _confirmed(rest, texts, length, percent)
+    mixed = _mixed(buckets, components).checkpoint()
+    if not mixed.isEmpty():
+        sets = texts.join(mixed.select("id").distinct(), "id", "left_semi").select(
+            "id", shingle_hashes(F.col("text"), length).alias("shingles"))
+        more = mixed.join(sets, "id").groupBy("bucket", "first", "second").applyInPandas(
+            _joined(percent), "a long, b long")
         joined = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
         components = connected_components(joined.union(more))
 
