@@ -9,6 +9,10 @@ return results read back from what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,7 @@ from cardloom.workspace import configure, new_run_dir, write_table
 
 DEFAULT_SEED = 42
 DEFAULT_BASE_URL = "https://cards.example.com/v2/sets"
+NEW_MEMBERS = "batch_no int, dim string, natural_key string"
 
 
 # ------------------------------------------------------------------ helpers
@@ -256,27 +261,30 @@ def foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _has_rows(read: Callable[[], DataFrame]) -> bool:
+    """Whether a table exists and has rows; any other read error is raised."""
+    try:
+        return not read().isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which load steps run: a step whose input is missing or empty is
     skipped cleanly and writes nothing."""
     configure(spark)
     rows = []
-    try:
-        listed = CF.listed_files(T.card_files(spark, data_dir))
-        has_files = not listed.isEmpty()
-    except Exception:
-        has_files = None
-    rows.append(("silver_load", bool(has_files), None if has_files else "missing input"))
+    has_files = _has_rows(lambda: CF.listed_files(T.card_files(spark, data_dir)))
+    rows.append(("silver_load", has_files, None if has_files else "missing input"))
     if has_files:
         cards = _silver(spark, data_dir, "input_guard").cards
         has_cards = not cards.isEmpty()
         rows.append(("price_generation", has_cards, None if has_cards else "no cards"))
     else:
         rows.append(("price_generation", False, "no cards"))
-    try:
-        has_feed = not T.price_feed(spark, data_dir).isEmpty()
-    except Exception:
-        has_feed = False
+    has_feed = _has_rows(lambda: T.price_feed(spark, data_dir))
     rows.append(("price_load", has_feed, None if has_feed else "missing input"))
     return spark.createDataFrame(rows, "step string, runs boolean, reason string")
 
@@ -306,8 +314,8 @@ def price_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "batch_gate")
-    gate = write_table(P.file_gate(P.feed_lines(T.price_feed(spark, data_dir))), f"{run}/gate")
-    return gate.select("feed_file", "lines", "bad_lines", "accepted")
+    counts = P.file_card_counts(P.feed_lines(T.price_feed(spark, data_dir)))
+    return write_table(P.gate_from_counts(counts), f"{run}/gate").select("feed_file", "lines", "bad_lines", "accepted")
 
 
 def market_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,8 +329,11 @@ def price_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, prices = _priced(spark, data_dir, "price_match_count")
-    return prices.matches
+    run = new_run_dir(spark, "price_match_count")
+    cards = L.silver_load(T.card_files(spark, data_dir), f"{run}/silver").cards
+    counts = write_table(P.file_card_counts(P.feed_lines(T.price_feed(spark, data_dir))),
+                         f"{run}/file_card_counts")
+    return P.match_counts(counts, cards, P.gate_from_counts(counts))
 
 
 def keyed_price(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -525,7 +536,7 @@ def _per_batch(spark: SparkSession, data_dir: str, name: str):
 def gold_reload_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of both dimensions after the last landing run, with the run
     whose gold load added each."""
-    added = []
+    added = [spark.createDataFrame([], NEW_MEMBERS)]
     for b, _, gold, prev in _per_batch(spark, data_dir, "gold_reload_per_batch"):
         added.append(_new_members(b, gold, prev))
     return _union_all(added).select(
@@ -534,7 +545,8 @@ def gold_reload_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    added = []
+    """Dimension members that each landing run added; no rows without card files."""
+    added = [spark.createDataFrame([], NEW_MEMBERS)]
     for b, _, gold, prev in _per_batch(spark, data_dir, "new_members"):
         added.append(_new_members(b, gold, prev))
     return _union_all(added)
@@ -555,10 +567,7 @@ def _new_members(b: int, gold: L.GoldTables, prev: L.GoldTables | None) -> DataF
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------------------------------ declared model

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions import cards as C
+from cardloom.functions.json_text import json_document
 
 FILE_KEY = ["batch_no", "file_name"]
 RECORD_KEY = ["batch_no", "file_name", "pos"]
@@ -43,7 +44,6 @@ def parse_documents(listed: DataFrame) -> DataFrame:
     NULL when the body is not valid JSON.  ``cards`` is the card list and
     ``n_elements`` its length.
     """
-    doc = F.try_parse_json(F.col("body"))
     as_array = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     data = F.try_variant_get(F.col("doc"), "$.data", "variant")
     data_array = F.try_variant_get(F.col("doc"), "$.data", "array<variant>")
@@ -61,7 +61,7 @@ def parse_documents(listed: DataFrame) -> DataFrame:
         .when(F.col("kind") == "no_data", F.array().cast("array<variant>"))
     )
     return (
-        listed.withColumn("doc", doc)
+        listed.withColumn("doc", json_document())
         .withColumn("parsed", F.col("doc").isNotNull())
         .withColumn("kind", kind)
         .withColumn("cards", cards)

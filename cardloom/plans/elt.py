@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions import cards as C
+from cardloom.functions.json_text import JSON_DOCUMENT_SQL
 from cardloom.plans import card_files as CF
 
 # Number of hash buckets used to number surrogate ids in SQL.
@@ -48,7 +49,7 @@ ELT_STATEMENTS: list[tuple[str, str]] = [
     ("docs", r"""
 SELECT batch_no, file_name,
        replace(file_name, '.json', '') AS set_id,
-       try_parse_json(body) AS doc
+       {json_document} AS doc
 FROM {p}stg_card_files
 """),
     ("shaped", r"""
@@ -244,7 +245,7 @@ def run_elt(spark: SparkSession, stg_card_files: DataFrame, stg_feed: DataFrame,
     stg_card_files.createOrReplaceTempView(f"{p}stg_card_files")
     stg_feed.createOrReplaceTempView(f"{p}stg_feed")
     for name, select in ELT_STATEMENTS:
-        df = spark.sql(select.format(p=p, buckets=ID_BUCKETS))
+        df = spark.sql(select.format(p=p, buckets=ID_BUCKETS, json_document=JSON_DOCUMENT_SQL))
         if store is not None and name in STORED_VIEWS:
             df = store(df, name)
         df.createOrReplaceTempView(f"{p}{name}")
@@ -273,7 +274,7 @@ def reconcile(etl: dict, elt: dict) -> DataFrame:
                 x.exceptAll(y).select(
                     F.lit(table).alias("table_name"),
                     F.lit(side).alias("side"),
-                    F.to_json(F.struct(*cols)).alias("row_text"),
+                    F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row_text"),
                 )
             )
     out = parts[0]

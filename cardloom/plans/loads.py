@@ -67,8 +67,8 @@ def silver_load(card_files: DataFrame, path: str, run_ts=None,
     nothing.  With ``previous`` (the tables after earlier landing runs) the
     files are merged on top of that state: files already processed (same
     batch_no and file_name) are ignored, so replaying a run changes nothing,
-    artist ids and set rows already given stay, and audit stamps are never
-    refreshed.  Writes silver_artists, silver_sets, silver_cards, rejects and
+    artist ids and set rows already given stay, cards keep the price they have in
+    ``previous.cards``, and audit stamps are never refreshed.  Writes silver_artists, silver_sets, silver_cards, rejects and
     the per-file outcomes under ``path``.
     """
     if previous is not None:
@@ -98,6 +98,9 @@ def silver_load(card_files: DataFrame, path: str, run_ts=None,
         f"{path}/silver_sets",
     )
     cards = S.cards_from_state(state)
+    if previous is not None:
+        stored = previous.cards.select("card_id", "market_price")
+        cards = cards.drop("market_price").join(stored, "card_id", "left")
     stamps = None if previous is None else previous.silver_cards.select("card_id", "created_at")
     silver_cards = write_table(
         S.silver_cards_table(cards, artists, run_ts, stamps), f"{path}/silver_cards"
@@ -124,25 +127,18 @@ def silver_load(card_files: DataFrame, path: str, run_ts=None,
 @dataclass
 class PriceLoad:
     cards: DataFrame        # silver card rows with market_price, winning_file, winning_line
-    gate: DataFrame         # one row per feed file: lines, bad_lines, accepted
+    gate: DataFrame         # one row per feed file: bad_lines, accepted
     rejected: DataFrame     # rejected feed files with a reason
-    matches: DataFrame      # per feed file: matched lines and cards
 
 
 def price_load(cards: DataFrame, price_feed: DataFrame, path: str) -> PriceLoad:
-    """Apply the feed to ``cards`` and write the updated cards, the rejected files
-    and the per-file match counts."""
+    """Apply the feed to ``cards`` and write the updated cards and the rejected files."""
     lines = P.feed_lines(price_feed)
-    # One row per (file, card) pair, stored once: the gate and the match
-    # counts are small aggregates of it, and the stored gate decides which
-    # lines apply, so the feed itself is scanned twice.
-    counts = write_table(P.file_card_counts(lines), f"{path}/_file_card_counts")
-    gate = write_table(P.gate_from_counts(counts), f"{path}/feed_gate")
+    gate = write_table(P.file_gate(lines), f"{path}/feed_gate")
     winners = P.last_prices(P.accepted_lines(lines, gate))
     priced = write_table(P.price_update(cards, winners), f"{path}/priced_cards")
     rejected = write_table(P.rejected_files(gate), f"{path}/rejected_feeds")
-    matches = write_table(P.match_counts(counts, cards, gate), f"{path}/feed_matches")
-    return PriceLoad(priced, gate, rejected, matches)
+    return PriceLoad(priced, gate, rejected)
 
 
 @dataclass

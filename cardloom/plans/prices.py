@@ -63,8 +63,13 @@ def gate_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def file_gate(lines: DataFrame) -> DataFrame:
-    """One row per feed file: lines, bad_lines and accepted (no bad line)."""
-    return gate_from_counts(file_card_counts(lines))
+    """One row per feed file: bad_lines and accepted (no bad line).
+
+    Only unreadable lines are told apart by number, so a file ingested twice is
+    judged right without a shuffle of all its lines."""
+    return lines.groupBy("feed_file").agg(
+        F.count_distinct(F.when(~F.col("valid"), F.col("line_no"))).alias("bad_lines"),
+    ).withColumn("accepted", F.col("bad_lines") == 0)
 
 
 def rejected_files(gate: DataFrame) -> DataFrame:

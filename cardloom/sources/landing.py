@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.json_text import json_document
+
 
 def manifest_set_ids(manifest: DataFrame) -> DataFrame:
     """Distinct set ids of the manifest (exact text) with how often each is listed."""
@@ -20,10 +22,9 @@ def manifest_set_ids(manifest: DataFrame) -> DataFrame:
 def good_payloads(fetches: DataFrame) -> DataFrame:
     """Fetches with status 200 whose body is valid JSON, each wrapped in a
     ``data`` envelope (``document``, compact JSON text)."""
-    v = F.try_parse_json(F.col("body"))
     return (
         fetches.filter((F.col("status") == 200) & F.col("body").isNotNull())
-        .withColumn("_v", v)
+        .withColumn("_v", json_document())
         .filter(F.col("_v").isNotNull())
         .withColumn("document", F.concat(F.lit('{"data":'), F.to_json("_v"), F.lit("}")))
         .drop("_v")

@@ -3,6 +3,8 @@ on the small tables and on the odd copy (nulls, repeated rows, repeated keys),
 plus hand-made edge cases."""
 
 import datetime as dt
+import json
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 import brute_force as BF
 from cardloom import jobs
+from cardloom.functions.json_text import json_document
+from cardloom.plans import elt
 from cardloom.plans import loads as L
 from cardloom.plans import silver as S
 from cardloom.sources import tables as T
@@ -82,6 +86,15 @@ def test_reload_changes_nothing(spark, loaded):
     assert again.artists.exceptAll(silver.artists).isEmpty()
 
 
+def test_reload_keeps_prices(spark, small_dir, loaded):
+    data_dir, silver, prices, _ = loaded
+    priced = {r.card_id: r.market_price for r in prices.cards.collect()}
+    assert data_dir != small_dir or any(priced.values())
+    again = L.silver_load(T.card_files(spark, data_dir), f"{new_run_dir(spark, 'test_reload_prices')}/silver",
+                          previous=replace(silver, cards=prices.cards))
+    assert {r.card_id: r.market_price for r in again.cards.collect()} == priced
+
+
 def test_batch_by_batch_equals_all_at_once(spark, loaded):
     data_dir, silver, _, _ = loaded
     files = T.card_files(spark, data_dir)
@@ -188,6 +201,43 @@ def test_edge_artists_and_sets(edge):
     }
 
 
+# Bodies made up for the test: whole documents, and documents with something behind them.
+BODIES = ["[1]", " {} \n", '{"data":[{"id":"x"}]}', "null", "3", '"text"', "[1] x", "{} {}", "[1]]", "{}}",
+          "1, 2", '1, "e": 2', "[1],", "", "[", "nul", "{'a':1}", '{"a":1,"a":2}']
+
+
+def test_only_whole_json_documents_parse(spark):
+    def valid(body: str) -> bool:
+        try:
+            json.loads(body)
+            return True
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(body,) for body in BODIES], "body string")
+    found = {r.body: r.ok for r in df.select("body", json_document().isNotNull().alias("ok")).collect()}
+    assert found == {body: valid(body) for body in BODIES}
+
+
+def test_both_load_paths_reject_text_behind_a_document(spark):
+    rows = [(1, f"{i}.json", body, dt.datetime(2024, 1, 1)) for i, body in enumerate(["[1] x", "{} {}", "[1]]", "[]"])]
+    files = spark.createDataFrame(rows, "batch_no int, file_name string, body string, modified_at timestamp")
+    run = new_run_dir(spark, "test_trailing")
+    outcomes = {r.file_name: list(r.reasons) for r in L.silver_load(files, f"{run}/silver").files.collect()}
+    assert outcomes == {f"{i}.json": ["malformed"] * (i < 3) for i in range(4)}
+    feed = spark.createDataFrame([], "feed_file string, line_no long, card_id string, set_id string, "
+                                     "market_price_usd string, landed_at timestamp")
+    sets = elt.run_elt(spark, elt.stage_card_files(files), feed)["silver_sets"]
+    assert [r.set_id for r in sets.collect()] == ["3"]
+
+
+def test_runs_without_card_files_add_no_members(spark, tmp_path):
+    spark.createDataFrame([], "batch_no int, file_name string, body string, modified_at timestamp").write.parquet(
+        f"{tmp_path}/card_files.parquet")
+    assert jobs.new_members(spark, str(tmp_path)).isEmpty()
+    assert jobs.gold_reload_per_batch(spark, str(tmp_path)).isEmpty()
+
+
 def test_input_guard_skips_empty_inputs(spark, tmp_path):
     empty = str(tmp_path)
     files = spark.createDataFrame([], "batch_no int, file_name string, body string, "
