@@ -755,7 +755,8 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load silver cards, land the feed files and apply them as a stream."""
+    """Load silver cards, land the feed files and apply them as a stream; rejected
+    feed files are written as a table."""
     from cardloom.streaming import loads as SL
 
     run = new_run_dir(spark, "price_feed_stream")
@@ -765,7 +766,8 @@ def price_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                               silver.cards)
     if out is None:
         return silver.cards.select("card_id", "market_price")
-    priced, _ = out
+    priced, applied = out
+    write_table(P.rejected_files(applied), f"{run}/rejected_feeds")
     return priced.select("card_id", "market_price")
 
 
