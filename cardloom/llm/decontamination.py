@@ -1,9 +1,11 @@
 """Find benchmark items in documents.
 
 A document is looked at in windows as long as an item.  Windows and items get 64-bit
-SimHash fingerprints of their words.  Fingerprints are cut into one block more than the
-radius, so two within the radius agree in some block, and a join on (block, value) finds
-them all.  The weighted similarity of the word shingles then decides.
+SimHash fingerprints of their words.  Fingerprints are cut into blocks, and each block has
+a number of bits that may differ in it.  Two fingerprints that differ more in every block
+are further apart than the radius, so a join of the windows' blocks with all allowed
+variants of the items' blocks finds every pair within it.  The weighted similarity of the
+word shingles then decides.
 
 Only windows that share a shingle with an item are fingerprinted: without one their
 similarity is zero.  Equal windows are compared once, however many documents have them.
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 
 from cardloom.workspace import new_run_dir, write_table
 
-#: Words that differ in a window similar enough change about 8 of its 64 bits.
-BLOCKS, BLOCK_BITS = 16, 4
-RADIUS = BLOCKS - 1
+#: Bits of each block and how many of them may differ.  Windows similar enough differ in
+#: 5 of their 64 bits on average and hardly ever in more than the radius.
+BLOCKS = ((13, 3), (13, 2), (13, 2), (13, 2), (12, 2))
+RADIUS = sum(differing + 1 for _, differing in BLOCKS) - 1
 #: Rows of item shingles up to which they are sent to all workers.
 BROADCAST_ROWS = 200_000
 
@@ -69,11 +72,25 @@ def fingerprint(words: Column) -> Column:
     return bound(F.transform(words, lambda word: F.xxhash64(word)), majorities)
 
 
-def _blocks(print_: Column) -> Column:
-    """One value for each block, telling its number too."""
-    mask = F.lit((1 << BLOCK_BITS) - 1)
-    return F.array(*(F.shiftrightunsigned(print_, BLOCK_BITS * k).bitwiseAND(mask) + (k << BLOCK_BITS)
-                     for k in range(BLOCKS)))
+def _blocks(print_: Column) -> list[Column]:
+    """The value of each block, with the block's number above its bits."""
+    values, shift = [], 0
+    for k, (bits, _) in enumerate(BLOCKS):
+        value = F.shiftrightunsigned(print_, shift).bitwiseAND(F.lit((1 << bits) - 1))
+        values.append(value + F.lit(k << 16))
+        shift += bits
+    return values
+
+
+def _variants(print_: Column) -> Column:
+    """All values of blocks that differ from the fingerprint's in no more bits than allowed."""
+
+    def of(value: Column, bits: int, differing: int) -> Column:
+        changes = ",".join(str(change) for change in range(1 << bits) if change.bit_count() <= differing)
+        changes = F.split(F.lit(changes), ",").cast("array<long>")  # one literal instead of hundreds
+        return F.transform(changes, lambda change: value.bitwiseXOR(change))
+
+    return F.concat(*(of(value, *block) for value, block in zip(_blocks(print_), BLOCKS)))
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -125,8 +142,8 @@ def find_benchmark_items(
         "window", fingerprint(F.col("words")).alias("print"),
         shingles(F.col("words"), length).alias("shingles")), new_run_dir(spark, "decontamination"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    candidates = distinct.select("window", "print", F.explode(_blocks(F.col("print"))).alias("block")).join(
-        items.select("item", "item_print", F.explode(_blocks(F.col("item_print"))).alias("block")),
+    candidates = distinct.select("window", "print", F.explode(F.array(*_blocks(F.col("print")))).alias("block")).join(
+        items.select("item", "item_print", F.explode(_variants(F.col("item_print"))).alias("block")),
         "block").where(near).select("window", "item").distinct()
     matches = (
         candidates.join(distinct, "window").join(items, "item")

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardloom.llm import components, decontamination, minhash, vector_links
 
@@ -113,3 +114,16 @@ def test_benchmark_items_are_found_in_documents(spark):
     assert all(r.similarity == 1 for r in rows if r.doc_id != 2)
     assert decontamination.find_benchmark_items(df.limit(0), benchmark).isEmpty()
     assert decontamination.find_benchmark_items(df, benchmark.limit(0)).isEmpty()
+
+
+def test_blocks_find_all_fingerprints_within_the_radius(spark):
+    rng = random.Random(8)
+    pairs = []
+    for k in range(2000):
+        print_ = rng.getrandbits(64)
+        near = print_
+        for bit in rng.sample(range(64), k % (decontamination.RADIUS + 1)):
+            near ^= 1 << bit
+        pairs.append(tuple(x - (x >> 63 << 64) for x in (print_, near)))
+    met = F.arrays_overlap(F.array(*decontamination._blocks(F.col("a"))), decontamination._variants(F.col("b")))
+    assert spark.createDataFrame(pairs, "a long, b long").where(~met).isEmpty()
