@@ -25,7 +25,7 @@ from cardloom.plans import loads as L
 from cardloom.plans import prices as P
 from cardloom.plans import silver as S
 from cardloom.sources import tables as T
-from cardloom.workspace import configure, new_run_dir, write_table
+from cardloom.workspace import configure, exists, new_run_dir, write_table
 
 DEFAULT_SEED = 42
 DEFAULT_BASE_URL = "https://cards.example.com/v2/sets"
@@ -478,32 +478,34 @@ def pending_sets(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BAS
     return pending(T.set_manifest(spark, data_dir), T.card_files(spark, data_dir), base_url)
 
 
-def _land(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
-    """Land pending sets into a new landing run; returns (plan, landed card files)."""
-    from cardloom.sources.landing import landing_plan, new_landing_files
+def _land(spark: SparkSession, data_dir: str, run: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Land pending sets as files in ``folder``; returns (plan, all landed card files)."""
+    from cardloom.sources.landing import landing_plan, write_set_files
 
     files = T.card_files(spark, data_dir)
+    next_batch = (files.agg(F.max("batch_no")).first()[0] or 0) + 1
+    known = files.unionByName(T.card_folder(spark, folder, next_batch)) if exists(spark, folder) else files
     plan = write_table(
-        landing_plan(T.set_manifest(spark, data_dir), T.set_fetches(spark, data_dir), files),
+        landing_plan(T.set_manifest(spark, data_dir), T.set_fetches(spark, data_dir), known),
         f"{run}/landing_plan",
     )
-    top = files.agg(F.max("batch_no")).first()[0] or 0
-    new = new_landing_files(plan, top + 1, F.current_timestamp())
-    landed = write_table(files.unionByName(new), f"{run}/card_files")
-    T.set_manifest(spark, data_dir).write.mode("overwrite").parquet(f"{run}/set_manifest")
-    return plan, landed
+    write_set_files(plan, folder)
+    write_table(T.set_manifest(spark, data_dir), f"{run}/set_manifest")
+    return plan, files.unionByName(T.card_folder(spark, folder, next_batch))
 
 
-def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Land every pending set of the manifest as ``<set_id>.json`` in ``folder`` and report
+    the state of all sets.  Sets that have a file there are not landed again."""
     run = new_run_dir(spark, "bronze_landing")
-    plan, _ = _land(spark, data_dir, run)
+    plan, _ = _land(spark, data_dir, run, folder or f"{run}/cards")
     return plan
 
 
-def catalog_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land pending sets, load all card files, apply prices, rebuild the star."""
     run = new_run_dir(spark, "catalog_end_to_end")
-    _, files = _land(spark, data_dir, run)
+    _, files = _land(spark, data_dir, run, folder or f"{run}/cards")
     silver = L.silver_load(files, f"{run}/silver")
     prices = L.price_load(silver.cards, T.price_feed(spark, data_dir), f"{run}/prices")
     cards = prices.cards.select(*S.SILVER_CARD_COLUMNS)
@@ -592,52 +594,52 @@ def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
-    return D.card_extras(_silver(spark, data_dir, "card_extras").state)
+    return D.card_extras(_silver(spark, data_dir, "card_extras").first_elements)
 
 
 def is_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
-    return D.is_evolution(D.card_extras(_silver(spark, data_dir, "is_evolution").state))
+    return D.is_evolution(D.card_extras(_silver(spark, data_dir, "is_evolution").first_elements))
 
 
 def type_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
-    return D.type_dictionary(_silver(spark, data_dir, "type_dictionary").state)
+    return D.type_dictionary(_silver(spark, data_dir, "type_dictionary").last_elements)
 
 
 def card_types_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
-    return D.card_type_names(_silver(spark, data_dir, "card_types_bridge").state)
+    return D.card_type_names(_silver(spark, data_dir, "card_types_bridge").last_elements)
 
 
 def attacks_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
-    return D.attacks_flatten(_silver(spark, data_dir, "attacks_flatten").state)
+    return D.attacks_flatten(_silver(spark, data_dir, "attacks_flatten").last_elements)
 
 
 def attack_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
     silver = _silver(spark, data_dir, "attack_costs")
-    attacks = write_table(D.attacks_flatten(silver.state), f"{silver.path}/../silver_attacks")
-    return D.attack_costs(silver.state, attacks)
+    attacks = write_table(D.attacks_flatten(silver.last_elements), f"{silver.path}/../silver_attacks")
+    return D.attack_costs(silver.last_elements, attacks)
 
 
 def card_weaknesses(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
-    return D.card_weaknesses(_silver(spark, data_dir, "card_weaknesses").state)
+    return D.card_weaknesses(_silver(spark, data_dir, "card_weaknesses").last_elements)
 
 
 def attack_damage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
     silver = _silver(spark, data_dir, "attack_damage_stats")
-    attacks = write_table(D.attacks_flatten(silver.state), f"{silver.path}/../silver_attacks")
+    attacks = write_table(D.attacks_flatten(silver.last_elements), f"{silver.path}/../silver_attacks")
     return D.damage_stats(attacks, silver.cards)
 
 
@@ -645,7 +647,7 @@ def energy_cost_total(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardloom.plans import card_details as D
 
     silver = _silver(spark, data_dir, "energy_cost_total")
-    attacks = write_table(D.attacks_flatten(silver.state), f"{silver.path}/../silver_attacks")
+    attacks = write_table(D.attacks_flatten(silver.last_elements), f"{silver.path}/../silver_attacks")
     return D.energy_cost_total(attacks, silver.cards)
 
 
@@ -733,14 +735,17 @@ def etl_elt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
-def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the card files one landing run at a time and, after each, let the
     card stream pick up what is new from its checkpoint (a stop and restart per
-    run).  Returns the silver cards after the last run."""
+    run).  Returns the silver cards after the last run.
+
+    ``work_dir`` holds landed files, state and checkpoint; a later call with the same
+    folder goes on where the last one stopped."""
     from cardloom.streaming import loads as SL
 
     configure(spark)
-    run = new_run_dir(spark, "incremental_load")
+    run = work_dir or new_run_dir(spark, "incremental_load")
     files = T.card_files(spark, data_dir)
     # One row per landing run: the loop runs once per run, never per file or card.
     runs = sorted(r[0] for r in files.select("batch_no").distinct().collect())
@@ -754,15 +759,19 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.cards
 
 
-def price_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_feed_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load silver cards, land the feed files and apply them as a stream; rejected
-    feed files are written as a table."""
+    feed files are written as a table.
+
+    ``work_dir`` holds landed files, state and checkpoint; a later call with the same
+    folder applies only feed files that are new."""
     from cardloom.streaming import loads as SL
 
     run = new_run_dir(spark, "price_feed_stream")
     silver = L.silver_load(T.card_files(spark, data_dir), f"{run}/silver")
-    SL.land_feed_files(T.price_feed(spark, data_dir), f"{run}/landing")
-    out = SL.run_price_stream(spark, f"{run}/landing", f"{run}/state", f"{run}/checkpoint",
+    work = work_dir or run
+    SL.land_feed_files(T.price_feed(spark, data_dir), f"{work}/landing")
+    out = SL.run_price_stream(spark, f"{work}/landing", f"{work}/state", f"{work}/checkpoint",
                               silver.cards)
     if out is None:
         return silver.cards.select("card_id", "market_price")

@@ -2,15 +2,15 @@
 
 The card loader keeps only flat card fields; the silver schema also declares
 types, attacks, attack costs and weaknesses, and the gold fact declares attack
-and energy measures.  They are derived here from the card records kept in the
-merged card state (see :mod:`cardloom.plans.silver`):
+and energy measures.  They are derived here from the JSON elements of the card records
+(``elements``: card_id, element; see :func:`cardloom.plans.silver.card_elements`):
 
 * child rows (types, attacks, costs, weaknesses) come from the **last** record
   of each card, the one whose name, hp and rarity the card carries;
 * insert-only columns (predecessor and image addresses) come from the **first**
   record, as the other insert-only card columns do.
 
-Each table is one explode over the per-card state (no shuffle) followed, where
+Each table is one explode over the per-card elements (no shuffle) followed, where
 needed, by one aggregation keyed on the card; nothing is grouped globally.
 """
 
@@ -23,10 +23,6 @@ from cardloom.functions import cards as C
 from cardloom.operators.keys import append_members, global_row_number
 
 
-def _last(state: DataFrame) -> DataFrame:
-    return state.select("card_id", F.col("last.element").alias("element"))
-
-
 def _array(v: Column, path: str) -> Column:
     """The array under ``path``, or NULL when absent, null or not an array."""
     return F.try_variant_get(v, path, "array<variant>")
@@ -37,11 +33,11 @@ def _string(v: Column) -> Column:
     return F.when(F.to_json(v).startswith('"'), v.cast("string"))
 
 
-def card_extras(state: DataFrame) -> DataFrame:
+def card_extras(elements: DataFrame) -> DataFrame:
     """(card_id, evolves_from, image_url_small, image_url_large) from the first
     record of each card; absent or null keys give NULL, '' is kept."""
-    e = F.col("first.element")
-    return state.select(
+    e = F.col("element")
+    return elements.select(
         "card_id",
         C.json_text(C.json_key(e, "evolvesFrom")).alias("evolves_from"),
         C.json_text(F.try_variant_get(e, "$.images.small", "variant")).alias("image_url_small"),
@@ -58,10 +54,10 @@ def is_evolution(extras: DataFrame) -> DataFrame:
     )
 
 
-def card_type_names(state: DataFrame) -> DataFrame:
+def card_type_names(elements: DataFrame) -> DataFrame:
     """(card_id, type_name): distinct string entries of each card's types array."""
     return (
-        _last(state)
+        elements
         .select("card_id", F.explode(_array(F.col("element"), "$.types")).alias("t"))
         .select("card_id", _string(F.col("t")).alias("type_name"))
         .filter(F.col("type_name").isNotNull())
@@ -69,22 +65,22 @@ def card_type_names(state: DataFrame) -> DataFrame:
     )
 
 
-def _attack_elements(state: DataFrame) -> DataFrame:
+def _attack_elements(elements: DataFrame) -> DataFrame:
     """(card_id, attack_pos, attack) for every element of each card's attacks array."""
-    return _last(state).select(
+    return elements.select(
         "card_id",
         F.posexplode(_array(F.col("element"), "$.attacks")).alias("attack_pos", "attack"),
     )
 
 
-def attacks_flatten(state: DataFrame) -> DataFrame:
+def attacks_flatten(elements: DataFrame) -> DataFrame:
     """One row per object attack with a non-null name; damage stays text.
 
     attack_id is numbered in (card_id, attack_pos) order without a
     single-partition window (see :func:`cardloom.operators.keys.global_row_number`).
     """
     a = F.col("attack")
-    rows = _attack_elements(state).filter(C.is_json_object(a)).select(
+    rows = _attack_elements(elements).filter(C.is_json_object(a)).select(
         "card_id",
         F.col("attack_pos").cast("int").alias("attack_pos"),
         C.json_text(C.json_key(a, "name")).alias("name"),
@@ -98,12 +94,12 @@ def attacks_flatten(state: DataFrame) -> DataFrame:
     )
 
 
-def attack_costs(state: DataFrame, attacks: DataFrame) -> DataFrame:
+def attack_costs(elements: DataFrame, attacks: DataFrame) -> DataFrame:
     """(card_id, attack_pos, type_name, count) per distinct string in each kept
     attack's cost array; a repeated type counts each time."""
     kept = attacks.select("card_id", "attack_pos")
     costs = (
-        _attack_elements(state)
+        _attack_elements(elements)
         .select(
             "card_id",
             F.col("attack_pos").cast("int").alias("attack_pos"),
@@ -118,12 +114,12 @@ def attack_costs(state: DataFrame, attacks: DataFrame) -> DataFrame:
     )
 
 
-def card_weaknesses(state: DataFrame) -> DataFrame:
+def card_weaknesses(elements: DataFrame) -> DataFrame:
     """(card_id, type_name, value): for each string type among a card's object
     weakness entries, the value of its first entry in array order."""
     w = F.col("w")
     entries = (
-        _last(state)
+        elements
         .select("card_id", F.posexplode(_array(F.col("element"), "$.weaknesses")).alias("pos", "w"))
         .filter(C.is_json_object(w))
         .select(
@@ -137,18 +133,17 @@ def card_weaknesses(state: DataFrame) -> DataFrame:
     return entries.groupBy("card_id", "type_name").agg(F.min_by("value", "pos").alias("value"))
 
 
-def type_names(state: DataFrame) -> DataFrame:
+def type_names(elements: DataFrame) -> DataFrame:
     """Every distinct type string named by a card's types, the cost arrays of
     its attacks, or the type of its weaknesses."""
-    last = _last(state)
     e = F.col("element")
-    from_types = last.select(F.explode(_array(e, "$.types")).alias("t"))
+    from_types = elements.select(F.explode(_array(e, "$.types")).alias("t"))
     from_costs = (
-        last.select(F.explode(_array(e, "$.attacks")).alias("a"))
+        elements.select(F.explode(_array(e, "$.attacks")).alias("a"))
         .select(F.explode(_array(F.col("a"), "$.cost")).alias("t"))
     )
     from_weak = (
-        last.select(F.explode(_array(e, "$.weaknesses")).alias("w"))
+        elements.select(F.explode(_array(e, "$.weaknesses")).alias("w"))
         .select(F.try_variant_get(F.col("w"), "$.type", "variant").alias("t"))
     )
     return (
@@ -159,9 +154,9 @@ def type_names(state: DataFrame) -> DataFrame:
     )
 
 
-def type_dictionary(state: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def type_dictionary(elements: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """silver_types: (type_id, type_name); known names keep their ids."""
-    return append_members(current, type_names(state), "type_name", "type_id").select(
+    return append_members(current, type_names(elements), "type_name", "type_id").select(
         "type_id", "type_name"
     )
 

@@ -23,7 +23,7 @@ from cardloom.workspace import write_table
 @dataclass
 class SilverTables:
     files: DataFrame       # one row per listed file: kind, outcome, reasons
-    records: DataFrame     # accepted card records with their order key
+    records: DataFrame     # this load's accepted card records with their order key
     state: DataFrame       # merged card state (first and last record per card)
     artists: DataFrame     # silver_artists (+ first_batch)
     sets: DataFrame        # silver_sets (+ first_batch)
@@ -32,6 +32,16 @@ class SilverTables:
     rejects: DataFrame     # rejected files and their reasons
     path: str
 
+    @property
+    def first_elements(self) -> DataFrame:
+        """(card_id, element) from the first record of each card that this load read."""
+        return S.card_elements(self.records, self.state, "first_ord")
+
+    @property
+    def last_elements(self) -> DataFrame:
+        """(card_id, element) from the last record of each card that this load read."""
+        return S.card_elements(self.records, self.state, "last_ord")
+
 
 FILE_COLUMNS = ("parsed", "kind", "n_elements")
 
@@ -68,8 +78,8 @@ def silver_load(card_files: DataFrame, path: str, run_ts=None,
     files are merged on top of that state: files already processed (same
     batch_no and file_name) are ignored, so replaying a run changes nothing,
     artist ids and set rows already given stay, cards keep the price they have in
-    ``previous.cards``, and audit stamps are never refreshed.  Writes silver_artists, silver_sets, silver_cards, rejects and
-    the per-file outcomes under ``path``.
+    ``previous.cards``, and audit stamps are never refreshed.  Writes silver_artists,
+    silver_sets, silver_cards, rejects and the per-file outcomes under ``path``.
     """
     if previous is not None:
         card_files = card_files.join(
@@ -190,18 +200,19 @@ def declared_load(silver: SilverTables, priced_cards: DataFrame, manifest: DataF
     from cardloom.plans import set_details as SD
 
     sets = write_table(SD.set_enrich(silver.sets, manifest), f"{path}/silver/silver_sets")
-    extras = write_table(D.card_extras(silver.state), f"{path}/_card_extras")
+    extras = write_table(D.card_extras(silver.first_elements), f"{path}/_card_extras")
+    elements = write_table(silver.last_elements, f"{path}/_card_elements")
     silver_cards = write_table(
         silver.silver_cards.drop("evolves_from", "image_url_small", "image_url_large")
         .join(extras, "card_id", "left")
         .select(*silver.silver_cards.columns),
         f"{path}/silver/silver_cards",
     )
-    types = write_table(D.type_dictionary(silver.state), f"{path}/silver/silver_types")
-    attacks = write_table(D.attacks_flatten(silver.state), f"{path}/silver/silver_attacks")
-    costs = D.attack_costs(silver.state, attacks)
-    weaknesses = D.card_weaknesses(silver.state)
-    bridge = D.card_type_names(silver.state)
+    types = write_table(D.type_dictionary(elements), f"{path}/silver/silver_types")
+    attacks = write_table(D.attacks_flatten(elements), f"{path}/silver/silver_attacks")
+    costs = D.attack_costs(elements, attacks)
+    weaknesses = D.card_weaknesses(elements)
+    bridge = D.card_type_names(elements)
     write_table(D.keyed_attack_costs(costs, attacks, types), f"{path}/silver/silver_attack_costs")
     write_table(D.keyed_weaknesses(weaknesses, types), f"{path}/silver/silver_card_weaknesses")
     write_table(D.keyed_card_types(bridge, types), f"{path}/silver/silver_card_types")

@@ -52,13 +52,15 @@ def parse_batch(card_files: DataFrame) -> ParsedBatch:
 
 
 def card_state_rows(records: DataFrame) -> DataFrame:
-    """Shape accepted records as mergeable card-state rows (one per record)."""
+    """Shape accepted records as mergeable card-state rows (one per record).
+
+    Only flat fields enter the merge; see :func:`card_elements` for the documents."""
     return records.select(
         "card_id",
         F.col("ord").alias("first_ord"),
-        F.struct(*FIRST_FIELDS, F.col("element").alias("element")).alias("first"),
+        F.struct(*FIRST_FIELDS).alias("first"),
         F.col("ord").alias("last_ord"),
-        F.struct(*LAST_FIELDS, F.col("element").alias("element")).alias("last"),
+        F.struct(*LAST_FIELDS).alias("last"),
         F.lit(1).cast("bigint").alias("versions"),
         F.col("batch_no").alias("first_batch"),
     )
@@ -80,6 +82,14 @@ def merge_card_state(rows: DataFrame) -> DataFrame:
     )
 
 
+def card_elements(records: DataFrame, state: DataFrame, order_key: str) -> DataFrame:
+    """(card_id, element): the JSON element of each card's first or last record,
+    as ``order_key`` ('first_ord' or 'last_ord') says."""
+    kept = state.select("card_id", F.col(order_key).alias("ord"))
+    return records.select("card_id", "ord", "element").join(kept, ["card_id", "ord"]).select(
+        "card_id", "element")
+
+
 def cards_from_state(state: DataFrame) -> DataFrame:
     """Silver card rows (by artist name) from the merged card state."""
     return state.select(

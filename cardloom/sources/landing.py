@@ -8,6 +8,9 @@ already landed is never fetched or replaced again.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,14 +79,23 @@ def landing_plan(manifest: DataFrame, fetches: DataFrame, card_files: DataFrame)
     )
 
 
-def new_landing_files(plan: DataFrame, batch_no: int, landed_at) -> DataFrame:
-    """Newly landed documents as card-file rows of a new landing run."""
-    return plan.filter(F.col("state") == "landed_now").select(
-        F.lit(batch_no).cast("int").alias("batch_no"),
-        F.concat("set_id", F.lit(".json")).alias("file_name"),
-        F.col("document").alias("body"),
-        F.lit(landed_at).cast("timestamp").alias("modified_at"),
-    )
+def write_set_files(plan: DataFrame, folder: str) -> None:
+    """Write each newly landed document of the plan as ``<set_id>.json`` in ``folder``.
+
+    Tasks write the documents to a hidden folder, then each file is moved to its name, so
+    no reader sees half a file.  A file that exists already stays as it is."""
+    spark = plan.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    staged = path(f"{folder}/_landing-{uuid.uuid4().hex}")
+    new = plan.filter(F.col("state") == "landed_now").select("set_id", F.col("document").alias("value"))
+    new.repartition("set_id").write.partitionBy("set_id").text(staged.toString())
+    fs = staged.getFileSystem(spark._jsc.hadoopConfiguration())
+    for written in fs.globStatus(path(staged, "set_id=*/part-*")):
+        set_id = unquote(written.getPath().getParent().getName().removeprefix("set_id="))
+        target = path(f"{folder}/{set_id}.json")
+        if not fs.exists(target):
+            fs.rename(written.getPath(), target)
+    fs.delete(staged, True)
 
 
 # Reference SQL over the landed tables (registered as views under their names).

@@ -12,6 +12,7 @@ pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom.workspace import configure
 
@@ -32,6 +33,18 @@ def card_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_files").select(*CARD_FILES)
 
 
+def card_folder(spark: SparkSession, folder: str, batch_no: int = 1) -> DataFrame:
+    """A folder of ``*.json`` card files, as rows of ``card_files`` in one landing run."""
+    configure(spark)
+    files = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=True)
+    return files.select(
+        F.lit(batch_no).cast("int").alias("batch_no"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+
+
 def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_feed").select(*PRICE_FEED)
 

@@ -2,11 +2,11 @@
 
 Both loads keep their state as tables written by ``foreachBatch``: micro-batch
 ``n`` reads the state committed by the latest earlier micro-batch, merges its
-new input on top and writes the next state to a directory named after ``n``
+new input on top and writes the next state to a new directory named after ``n``
 before marking it committed.  Spark records a micro-batch as done only after
-``foreachBatch`` returns, so a batch replayed after a failure rewrites the same
-directory with the same content (idempotent), and a restart from the
-checkpoint never reads a processed file again.
+``foreachBatch`` returns, so a batch replayed after a failure writes the same
+content again (idempotent), and a restart from the checkpoint never reads a
+processed file again.
 
 Both merges are keyed on an order column, not on arrival: cards by
 (batch_no, file_name, position) and prices by (landed_at, feed_file, line_no).
@@ -16,6 +16,7 @@ micro-batches, and equals the batch load over the whole input.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from cardloom.plans import loads as L
 from cardloom.plans import prices as P
 from cardloom.sources.tables import CARD_FILES, PRICE_FEED
+from cardloom.workspace import exists
 
 COMMITTED = "_COMMITTED"
 
@@ -37,25 +39,24 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def committed_batches(spark: SparkSession, state_dir: str) -> list[int]:
-    """Micro-batch ids whose state is complete under ``state_dir``."""
+def committed_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """Micro-batches whose state is complete under ``state_dir``, with its directory."""
     root, fs = _fs(spark, state_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-            spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)
-        ):
-            out.append(int(name[len("batch="):]))
-    return sorted(out)
+    done = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, f"batch=*/{COMMITTED}")) or []
+    names = sorted(marker.getPath().getParent().getName() for marker in done)
+    return {int(name.removeprefix("batch=").partition("-")[0]): f"{state_dir}/{name}" for name in names}
 
 
 def latest_state(spark: SparkSession, state_dir: str, before: int | None = None) -> str | None:
     """Directory of the latest committed state (before micro-batch ``before``)."""
-    ids = [b for b in committed_batches(spark, state_dir) if before is None or b < before]
-    return f"{state_dir}/batch={ids[-1]:010d}" if ids else None
+    states = [path for b, path in committed_batches(spark, state_dir).items()
+              if before is None or b < before]
+    return states[-1] if states else None
+
+
+def _new_state(state_dir: str, batch_id: int) -> str:
+    """A directory for one attempt at a micro-batch; a stopped attempt is never touched again."""
+    return f"{state_dir}/batch={batch_id:010d}-{uuid.uuid4().hex}"
 
 
 def _commit(spark: SparkSession, path: str) -> None:
@@ -66,19 +67,26 @@ def _commit(spark: SparkSession, path: str) -> None:
 # ------------------------------------------------------------------ landing
 
 
+def _not_landed(rows: DataFrame, landing_dir: str, key: list[str]) -> DataFrame:
+    """The rows whose key no earlier call has landed."""
+    if not exists(rows.sparkSession, landing_dir):
+        return rows
+    landed = rows.sparkSession.read.schema(rows.schema).option("basePath", landing_dir).parquet(landing_dir)
+    return rows.join(landed.select(key).distinct(), key, "left_anti")
+
+
 def land_card_runs(card_files: DataFrame, landing_dir: str) -> None:
-    """Land card-file rows as one Parquet folder per landing run (``batch_no=N``)."""
-    card_files.select(*CARD_FILES).write.mode("append").partitionBy("batch_no").parquet(
-        landing_dir
-    )
+    """Land card-file rows as one Parquet folder per landing run (``batch_no=N``).
+    Files landed before are left out."""
+    new = _not_landed(card_files.select(*CARD_FILES), landing_dir, ["batch_no", "file_name"])
+    new.write.mode("append").partitionBy("batch_no").parquet(landing_dir)
 
 
 def land_feed_files(price_feed: DataFrame, landing_dir: str) -> None:
-    """Land feed lines as one Parquet folder per feed file.  A feed file is
-    landed whole, before any trigger can see part of it."""
-    price_feed.select(*PRICE_FEED).write.mode("append").partitionBy("feed_file").parquet(
-        landing_dir
-    )
+    """Land feed lines as one Parquet folder per feed file.  A feed file should be
+    landed whole, before any trigger can see part of it; lines landed before are left out."""
+    new = _not_landed(price_feed.select(*PRICE_FEED), landing_dir, ["feed_file", "line_no"])
+    new.write.mode("append").partitionBy("feed_file").parquet(landing_dir)
 
 
 # ------------------------------------------------------------------ card stream
@@ -101,7 +109,7 @@ def silver_batch_writer(state_dir: str, run_ts=None) -> Callable[[DataFrame, int
         spark = batch.sparkSession
         prev_dir = latest_state(spark, state_dir, before=batch_id)
         previous = None if prev_dir is None else L.read_silver(spark, prev_dir)
-        out = f"{state_dir}/batch={batch_id:010d}"
+        out = _new_state(state_dir, batch_id)
         L.silver_load(batch, out, run_ts=run_ts, previous=previous)
         _commit(spark, out)
 
@@ -145,18 +153,22 @@ def price_batch_writer(state_dir: str, cards: DataFrame) -> Callable[[DataFrame,
     """``foreachBatch`` function: gate each new feed file, then merge the last
     accepted line per known card into the winners table.
 
-    The state holds ``applied`` (one row per feed file seen, with its gate) and
-    ``winners`` (one row per priced card with the order key of its line).
+    The state holds ``applied`` (one row per feed file seen, with its gate),
+    ``winners`` (one row per priced card with the order key of its line) and
+    ``late_lines`` (lines that came after their file had been applied; see
+    :func:`late_lines`).
     """
     card_ids = cards.select("card_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev_dir = latest_state(spark, state_dir, before=batch_id)
-        out = f"{state_dir}/batch={batch_id:010d}"
+        out = _new_state(state_dir, batch_id)
         lines = P.feed_lines(batch)
         if prev_dir is not None:
             applied_before = spark.read.parquet(f"{prev_dir}/applied")
+            late = lines.join(applied_before.select("feed_file"), "feed_file", "left_semi")
+            late.write.parquet(f"{out}/late_lines")
             lines = lines.join(applied_before.select("feed_file"), "feed_file", "left_anti")
         gate = P.file_gate(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         new_winners = P.last_prices(
@@ -177,6 +189,13 @@ def price_batch_writer(state_dir: str, cards: DataFrame) -> Callable[[DataFrame,
     return apply
 
 
+def late_lines(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Feed lines that came after their file had been judged and applied.  They change no
+    price: a file is accepted or rejected whole.  None if there was no second micro-batch."""
+    paths = [f"{path}/late_lines" for path in list(committed_batches(spark, state_dir).values())[1:]]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def run_price_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                      checkpoint_dir: str, cards: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """Apply every landed feed file not yet applied, then stop.  Returns

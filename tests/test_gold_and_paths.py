@@ -115,18 +115,65 @@ def test_card_stream_restart_equals_batch(spark, small_dir):
     assert batch.cards.exceptAll(streamed.cards).isEmpty()
 
 
-def test_price_stream_equals_batch(spark, odd_dir):
-    streamed = jobs.price_feed_stream(spark, odd_dir)
-    batch = jobs.market_price_load(spark, odd_dir)
-    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
-
-
-def test_bronze_landing_reruns_land_nothing_twice(spark, small_dir):
-    plan = jobs.bronze_landing(spark, small_dir)
-    counts = {r.state: r[1] for r in plan.groupBy("state").count().collect()}
-    assert sum(counts.values()) == T.set_manifest(spark, small_dir).select("set_id").distinct().count()
-    landed_now = plan.filter("state = 'landed_now'")
-    assert landed_now.filter(F.col("document").isNull()).count() == 0
+def test_price_stream_equals_batch_and_resumes(spark, small_dir):
+    work = new_run_dir(spark, "test_price_stream")
+    batch = jobs.market_price_load(spark, small_dir)
+    assert not batch.filter("market_price is not null").isEmpty()
+    for _ in range(2):  # the second call finds every feed file applied
+        streamed = jobs.price_feed_stream(spark, small_dir, work)
+        assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+        assert len(SL.committed_batches(spark, f"{work}/state")) == 1
+
+
+def test_late_feed_lines_are_reported_and_change_nothing(spark, small_dir):
+    work = new_run_dir(spark, "test_late_lines")
+    feed = T.price_feed(spark, small_dir)
+    cards = feed.select("card_id", F.lit(None).cast("decimal(10,2)").alias("market_price")).distinct()
+
+    def run():
+        return SL.run_price_stream(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt", cards)
+
+    SL.land_feed_files(feed.filter("line_no % 5 > 0"), f"{work}/landing")
+    _, applied = run()
+    assert SL.late_lines(spark, f"{work}/state") is None
+    SL.land_feed_files(feed, f"{work}/landing")
+    _, applied_after = run()
+    assert applied_after.exceptAll(applied).isEmpty()
+    late = SL.late_lines(spark, f"{work}/state").select("feed_file", "line_no")
+    missed = feed.filter("line_no % 5 = 0").select("feed_file", "line_no")
+    assert late.exceptAll(missed).isEmpty() and missed.exceptAll(late).isEmpty()
+
+
+def test_landing_again_lands_nothing_twice(spark, small_dir, tmp_path):
+    tables = tmp_path / "tables"  # the small tables without the card files of two fetched sets
+    for name in ("set_manifest", "set_fetches"):
+        getattr(T, name)(spark, small_dir).write.parquet(f"{tables}/{name}.parquet")
+    good = T.set_fetches(spark, small_dir).filter("status = 200 and try_parse_json(body) is not null")
+    known = T.set_manifest(spark, small_dir).join(good, "set_id", "left_semi")
+    missing = [r.set_id for r in known.select("set_id").distinct().orderBy("set_id").limit(2).collect()]
+    T.card_files(spark, small_dir).filter(
+        ~F.col("file_name").isin([f"{s}.json" for s in missing])).write.parquet(f"{tables}/card_files.parquet")
+
+    first = {r.set_id: r for r in jobs.bronze_landing(spark, str(tables), f"{tmp_path}/cards").collect()}
+    landed = {s: r.document for s, r in first.items() if r.state == "landed_now"}
+    assert landed.keys() >= set(missing)
+    assert len(first) == T.set_manifest(spark, small_dir).select("set_id").distinct().count()
+    files = {p.name: p.read_text().strip() for p in (tmp_path / "cards").glob("[!.]*")}
+    assert files == {f"{s}.json": document for s, document in landed.items()}
+    again = {r.set_id: r.state for r in jobs.bronze_landing(spark, str(tables), f"{tmp_path}/cards").collect()}
+    assert again == {s: "landed" if s in landed else r.state for s, r in first.items()}
+
+
+def test_a_folder_of_card_files_loads_as_the_table_does(spark, small_dir, tmp_path):
+    files = T.card_files(spark, small_dir)
+    one_run = files.filter(F.col("batch_no") == files.agg(F.min("batch_no")).first()[0])
+    for row in one_run.dropDuplicates(["file_name"]).filter("body is not null").collect():
+        (tmp_path / row.file_name).write_text(row.body, encoding="utf-8", newline="")
+    run = new_run_dir(spark, "test_card_folder")
+    from_table = L.silver_load(one_run, f"{run}/table").cards
+    from_folder = L.silver_load(T.card_folder(spark, str(tmp_path)), f"{run}/folder").cards
+    assert not from_table.isEmpty()
+    assert from_table.exceptAll(from_folder).isEmpty() and from_folder.exceptAll(from_table).isEmpty()
 
 
 def test_csv_feed_round_trip_keeps_odd_text(spark, tmp_path):
