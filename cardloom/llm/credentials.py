@@ -67,17 +67,17 @@ def _weak(text: Column) -> Column:
 
 
 def _linked(parts: DataFrame) -> DataFrame:
-    """Weak spans of each row that have all roles within their scope."""
+    """Reported spans of each row that have all roles within their scope."""
     roles = {kind: role for kind, (role, *_) in (STRONG | WEAK).items()}
     role = F.create_map(*(F.lit(x) for pair in roles.items() for x in pair))[F.col("span.kind")]
-    spans = parts.select("row", F.explode("spans").alias("span")).select(
-        "row", "span", role.alias("role"), F.floor(F.col("span.start") / SCOPE).alias("scope")).distinct()
+    spans = parts.select("row", F.inline("spans")).select(
+        "row", "span", "reported", role.alias("role"), F.floor(F.col("span.start") / SCOPE).alias("scope")).distinct()
     extents = spans.groupBy("row", "scope", "role").agg(
         F.min("span.start").alias("first"), F.max("span.start").alias("last")
     ).withColumn("scope", F.explode(F.array(*(F.col("scope") + k for k in (-1, 0, 1)))))
     at = F.col("span.start")
     near = F.least(F.abs(at - F.col("first")), F.abs(at - F.col("last"))) <= SCOPE
-    weak = spans.where(F.col("span.kind").isin(*WEAK)).drop("role")
+    weak = spans.where("reported").drop("role")
     return (
         weak.join(extents, ["row", "scope"]).where(near)
         .groupBy("row", "span").agg(F.count_distinct("role").alias("roles")).where("roles = 3")
@@ -98,7 +98,8 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Returns ``id_col, strong, linked`` for every row: spans ``(start, end, kind)`` in code
     points, end exclusive, found by form and found by their company.
 
-    A null text is empty.  Linked spans never overlap strong ones."""
+    A null text is empty.  Linked spans never overlap strong ones; weak parts that do, like
+    an address with a token in it, still count as company."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = documents.select(F.col(id_col).alias("id"), text.alias("text"))
     strong = F.concat(*(located(F.col("text"), kind, pattern, least)
@@ -106,9 +107,13 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = write_table(texts.select(
         "id", F.xxhash64("id", "text").alias("row"), ordered(strong).alias("strong"),
         _weak(F.col("text")).alias("weak")), new_run_dir(documents.sparkSession, "credentials"))
-    apart = F.filter("weak", lambda w: ~F.exists(
-        "strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    parts = found.where(F.size("weak") > 0).select("row", F.concat("strong", apart).alias("spans"))
+
+    def apart(w: Column) -> Column:
+        return ~F.exists("strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+
+    parts = found.where(F.size("weak") > 0).select("row", F.concat(
+        F.transform("strong", lambda s: F.struct(s.alias("span"), F.lit(False).alias("reported"))),
+        F.transform("weak", lambda w: F.struct(w.alias("span"), apart(w).alias("reported")))).alias("spans"))
     return found.join(_linked(parts), "row", "left").select(
         F.col("id").alias(id_col), "strong",
         ordered(F.coalesce("linked", F.array().cast(f"array<{SPAN}>"))).alias("linked"))
