@@ -4,16 +4,16 @@ Entities with a fixed form (e-mail and IP addresses, card and phone numbers) are
 seeds.  The two words before them are lexical patterns.  Patterns and the values they
 introduce form a graph: a pattern is as good as the share of trusted values among all it
 introduces, and a value is trusted as far as its best pattern.  After a few rounds,
-values without a fixed form that follow a reliable pattern are reported too.
+values without a fixed form that follow a reliable pattern are reported too: whole runs
+of number groups, or single words.
 
 Texts are scanned in tasks; the graph lives in tables and grows with the number of
-entities, not of words.  Copies of a text add nothing to it.
+entities and of uses of their patterns.  Copies of a text add nothing to it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,7 +25,7 @@ from cardloom.workspace import new_run_dir, write_table
 ROUNDS = 3
 #: Different trusted values that a pattern needs, and the score at which it is reliable.
 SUPPORT, RELIABLE = 3, 0.8
-#: Patterns whose uses one reading of the texts counts.
+#: Patterns whose uses one reading of the texts finds.
 PATTERNS_PER_READING = 100_000
 
 DIGITS = re.compile(r"[0-9]")
@@ -33,15 +33,16 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Words with a digit, and the punctuation around a value.
-NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
+#: Words, groups of a number, and the punctuation around a value.
+WORD = re.compile(r"\S+")
+NUMBER = re.compile(r"[(+]*[0-9](?:[0-9()./-]*[0-9)])?")
 AROUND = "\"'.,;:!?()[]{}<>"
-LEAST_DIGITS = 4
 BEFORE = 200
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "learned"
 FOUND = "array<struct<kind:string,start:int,end:int,value:string,pattern:string>>"
+CANDIDATES = "row long, start int, end int, value string, pattern string"
 
 
 def luhn(digits: str) -> bool:
@@ -86,80 +87,93 @@ def _context(text: str, start: int) -> str | None:
     return " ".join(before) if len(before) == 2 else None
 
 
-def _others(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Words with enough digits that touch no entity."""
-    spans = sorted((start, end) for _, start, end in known)
+def _value(text: str, found: list[re.Match], k: int) -> tuple[int, int]:
+    """Span of the value that begins with a word: all neighbouring number groups, or the word."""
+    last = k
+    while last + 1 < len(found) and NUMBER.fullmatch(found[last][0]) and NUMBER.fullmatch(
+            found[last + 1][0].rstrip(AROUND)):
+        last += 1
+    start, end = found[k].start(), found[last].end()
+    end = start + len(text[start:end].rstrip(AROUND))
+    first = end - len(text[start:end].lstrip(AROUND))
+    if text[first - 1:first] == "(" and first > start and ")" in text[first:end]:
+        first -= 1  # the bracket is part of the number
+    return first, end
+
+
+def introduced(text: str, patterns: frozenset) -> Iterator[tuple[int, int, str]]:
+    """Values without a fixed form that follow one of the patterns, and the pattern."""
+    words = text.lower().split()
+    if patterns.isdisjoint(map(" ".join, zip(words, words[1:]))):
+        return
+    known = sorted((start, end) for _, start, end in entities(text))
+    found = list(WORD.finditer(text))
     k = 0
-    for m in NUMBERED.finditer(text):
-        value = m[0].strip(AROUND)
-        if len(_digits(value)) < LEAST_DIGITS:
-            continue
-        start = m.start() + len(m[0]) - len(m[0].lstrip(AROUND))
-        end = start + len(value)
-        while k < len(spans) and spans[k][1] <= start:
-            k += 1
-        if all(a >= end or b <= start for a, b in spans[k:k + 4]):
-            yield start, end
+    for i in range(2, len(found)):
+        pattern = f"{found[i - 2][0]} {found[i - 1][0]}".lower()
+        if pattern in patterns:
+            start, end = _value(text, found, i)
+            while k < len(known) and known[k][1] <= start:
+                k += 1
+            if start < end and all(a >= end or b <= start for a, b in known[k:k + 4]):
+                yield start, end, pattern
 
 
 def scan(text: Column) -> Column:
-    """Entities of a text, then the values without a fixed form, whose kind is null."""
+    """Entities of a text with their patterns."""
 
     @F.pandas_udf(FOUND)
     def found(texts: pd.Series) -> pd.Series:
         def of(text: str) -> list[dict]:
-            known = entities(text)
-            spans = known + [(None, *span) for span in _others(text, known)]
             return [{"kind": kind, "start": start, "end": end, "value": text[start:end].lower(),
-                     "pattern": _context(text, start)} for kind, start, end in spans]
+                     "pattern": _context(text, start)} for kind, start, end in entities(text)]
 
         return texts.map(of)
 
     return found(F.coalesce(text, F.lit("")))
 
 
-def _uses(patterns: frozenset) -> Callable:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _candidates(patterns: frozenset) -> Callable:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            uses = Counter()
-            for text in batch.text:
-                words = text.lower().split()
-                uses.update(filter(patterns.__contains__, map(" ".join, zip(words, words[1:]))))
-            yield pd.DataFrame({"pattern": list(uses), "uses": list(uses.values())})
+            yield pd.DataFrame(
+                [(row, start, end, text[start:end].lower(), pattern) for row, text in zip(batch.row, batch.text)
+                 for start, end, pattern in introduced(text, patterns)],
+                columns=["row", "start", "end", "value", "pattern"])
 
-    return count
+    return find
 
 
-def reliable_patterns(mentions: DataFrame, texts: DataFrame) -> DataFrame:
+def candidates(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+    """``row, start, end, value, pattern`` of all that follows a pattern with enough seeds."""
+    seeded = seeds.where("pattern is not null").groupBy("pattern").agg(
+        F.count_distinct("value").alias("seeds")).where(F.col("seeds") >= SUPPORT).select("pattern").checkpoint()
+    readings = seeded.count() // PATTERNS_PER_READING + 1
+    found = None
+    for k in range(readings):
+        part = seeded.where(F.pmod(F.xxhash64("pattern"), F.lit(readings)) == k).toPandas()
+        new = texts.mapInPandas(_candidates(frozenset(part.pattern)), CANDIDATES)
+        found = new if found is None else found.union(new)
+    return write_table(found, new_run_dir(texts.sparkSession, "personal_data"))
+
+
+def reliable_patterns(mentions: DataFrame) -> DataFrame:
     """``(pattern, score)`` of contexts that nearly always introduce personal data.
 
     ``mentions`` has ``kind, value, pattern``, the kind being null where the form tells
-    nothing.  Last, a pattern's uses in all texts are counted, whatever follows it."""
+    nothing.  The share of trusted values counts by values and by uses; the lower one holds."""
     edges = mentions.where("pattern is not null").groupBy("pattern", "value").agg(
         F.max(F.col("kind").isNotNull().cast("double")).alias("seed"), F.count("*").alias("times"))
     seeded = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= SUPPORT)
     edges = edges.join(seeded.select("pattern"), "pattern").checkpoint()
     trust = edges.select("pattern", "value", "times", "seed", F.col("seed").alias("trust"))
     for _ in range(ROUNDS):
-        scores = trust.groupBy("pattern").agg(
-            F.avg("trust").alias("score"), F.sum("times").alias("times"))
-        best = edges.join(scores.select("pattern", "score"), "pattern").groupBy("value").agg(
+        scores = trust.groupBy("pattern").agg(F.least(
+            F.avg("trust"), F.sum(F.col("trust") * F.col("times")) / F.sum("times")).alias("score"))
+        best = edges.join(scores, "pattern").groupBy("value").agg(
             F.max(F.when(F.col("score") >= RELIABLE, F.col("score")).otherwise(0)).alias("best"))
         trust = edges.join(best, "value").withColumn("trust", F.greatest("seed", "best")).checkpoint()
-    good = scores.where(F.col("score") >= RELIABLE).checkpoint()
-    readings = good.count() // PATTERNS_PER_READING + 1
-    uses = None
-    for k in range(readings):
-        part = good.where(F.pmod(F.xxhash64("pattern"), F.lit(readings)) == k).select("pattern").toPandas()
-        if len(part):
-            counted = texts.mapInPandas(_uses(frozenset(part.pattern)), "pattern string, uses long")
-            uses = counted if uses is None else uses.union(counted)
-    if uses is None:
-        return good.select("pattern", "score")
-    uses = uses.groupBy("pattern").agg(F.sum("uses").alias("uses"))
-    score = F.col("score") * F.least(F.lit(1.0), F.col("times") / F.coalesce("uses", "times"))
-    return good.join(uses, "pattern", "left").select("pattern", score.alias("score")).where(
-        F.col("score") >= RELIABLE)
+    return scores.where(F.col("score") >= RELIABLE)
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,15 +187,15 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     scanned = write_table(
         texts.select("id", F.xxhash64("id", "text").alias("row"), scan(F.col("text")).alias("found")),
         new_run_dir(spark, "personal_data"))
-    mentions = scanned.select("row", F.explode("found").alias("m")).select("row", "m.*")
-    patterns = reliable_patterns(mentions, texts.select("text"))
+    seeds = scanned.select(F.explode("found").alias("m")).select("m.kind", "m.value", "m.pattern")
+    others = candidates(seeds, texts.select(F.xxhash64("id", "text").alias("row"), "text"))
+    patterns = reliable_patterns(seeds.union(others.select(F.lit(None).cast("string"), "value", "pattern")))
     learned = (
-        mentions.where("kind is null").join(patterns.select("pattern"), "pattern")
+        others.join(patterns.select("pattern"), "pattern")
         .groupBy("row").agg(F.array_sort(F.collect_set(
             F.struct(F.lit(LEARNED).alias("kind"), "start", "end"))).alias("learned"))
     )
-    known = F.transform(F.filter("found", lambda m: m["kind"].isNotNull()),
-                        lambda m: F.struct(m["kind"], m["start"], m["end"]))
+    known = F.transform("found", lambda m: F.struct(m["kind"], m["start"], m["end"]))
     return scanned.join(learned, "row", "left").select(
         F.col("id").alias(id_col), "row", known.alias("entities"),
         F.coalesce("learned", F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("learned"))
