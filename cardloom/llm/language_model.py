@@ -2,19 +2,19 @@
 
 Counts of words and word pairs are reduced to their number of binary digits, the level.
 An n-gram of level q is put into the filter q times, as (n-gram, 1) to (n-gram, q), and
-a lookup probes these in turn until one is missing.  The filter has a fixed size.  It is
-built in segments, each by one task from all counts of its n-grams; in a segment that
-would fill up, the lowest levels are left out.  So the filter can be sent to all workers
-however large the corpus is.
+a lookup probes these in turn until one is missing.  The filter is built in segments,
+each by one task from all counts of its n-grams and as large as these need.  The number
+of segments grows with the texts, so every n-gram is held however large the corpus is.
 
-Exact word counts come beside it from a join.  Frequent words, of which there can be
-only few, are looked up in each task; the rest are sent to the counts in packed arrays.
+Exact word counts are kept beside each segment.  Texts are scored in batches: a batch
+sends its distinct n-grams to their segments in packed arrays, and their levels and
+counts come back to it.  No task and no worker ever holds the whole filter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,215 +24,220 @@ from pyspark.sql import functions as F
 from cardloom.llm.shingles import SHIFT, WordHashes, mix, words
 from cardloom.workspace import new_run_dir, write_table
 
-#: Size of the filter, and the share of its bits that may be set.
-FILTER_BYTES, FULL = 32 << 20, 0.3
-PROBES, LEVELS = 3, 40
+#: Share of a segment's bits that may be set, and the probes for each level.
+FULL, PROBES, LEVELS = 0.15, 3, 40
 #: Weight of the word pairs; the rest goes to single words.
 PAIR_WEIGHT = 0.1
-#: Words with at least this share of all tokens are looked up in the task.
-FREQUENT_SHARE = 1 / 20_000
-#: Tokens whose n-grams one group holds, and tokens that a task handles together.
-GROUP_TOKENS, BATCH_TOKENS = 2_500_000, 500_000
-#: Text ends are a token of their own; no word holds a space.
+#: Bytes of text for each segment, and tokens that a task handles together.
+SEGMENT_BYTES, BATCH_TOKENS = 8 << 20, 1_000_000
+#: Every text ends with a token of its own; no word holds a space.
 END = b" "
 
 
-@dataclass
-class Filter:
-    """Segments of bits with the lowest level that each holds."""
+def _places(keys: np.ndarray, level: int, n_bytes: int) -> Iterator[np.ndarray]:
+    seeds = mix(keys.astype(np.uint64) ^ (np.uint64(level) << SHIFT))
+    return ((mix(seeds + np.uint64(k)) >> SHIFT).astype(np.int64) % (8 * n_bytes) for k in range(PROBES))
 
-    bits: np.ndarray
-    lowest: np.ndarray
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate counts, 0 for n-grams that aren't held."""
-        segment = (keys % np.uint64(len(self.bits))).astype(np.int64)
-        low = self.lowest[segment]
-        level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for step in range(LEVELS):
-            places = _places(keys[left], low[left] + step, self.bits.shape[1])
-            found = np.ones(len(left), bool)
-            for place in places:
-                found &= self.bits[segment[left], place >> 3] >> (place & 7) & 1 == 1
-            left = left[found]
-            if not len(left):
-                break
-            level[left] = low[left] + step
-        return np.where(level > 1, 0.75 * 2.0 ** level, level)
-
-
-def _places(keys: np.ndarray, level: np.ndarray, n_bytes: int) -> list[np.ndarray]:
-    seeds = mix((keys >> SHIFT) ^ (level.astype(np.uint64) << SHIFT))
-    return [(mix(seeds + np.uint64(k)) >> SHIFT).astype(np.int64) % (8 * n_bytes) for k in range(PROBES)]
-
-
-def _segment(keys: np.ndarray, counts: np.ndarray, n_bytes: int) -> tuple[int, np.ndarray]:
-    """Bits of one segment and the lowest level put into it."""
+def _filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Bits of a segment that holds every level of all its n-grams."""
     levels = np.floor(np.log2(counts)).astype(np.int64) + 1
-    at_least = np.bincount(levels, minlength=2)[::-1].cumsum()[::-1]  # of n-grams, by level
-    entries = at_least[::-1].cumsum()[::-1]  # an n-gram has one for each level from the lowest on
-    fits = entries * PROBES <= FULL * 8 * n_bytes
-    lowest = max(1, int(fits.argmax()) if fits.any() else len(fits))
+    n_bytes = max(64, int(levels.sum() * PROBES / FULL / 8))
     bits = np.zeros(8 * n_bytes, bool)
-    for level in range(lowest, levels.max() + 1):
-        held = keys[levels >= level]
-        for place in _places(held, np.full(len(held), level), n_bytes):
+    for level in range(1, levels.max() + 1):
+        for place in _places(keys[levels >= level], level, n_bytes):
             bits[place] = True
-    return lowest, np.packbits(bits, bitorder="little")
+    return np.packbits(bits, bitorder="little")
+
+
+def _levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Levels of n-grams, 0 for those that aren't held."""
+    found, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    for level in range(1, LEVELS + 1):
+        for place in _places(keys[left], level, len(bits)):
+            held = bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+            found[left[held]] += 1
+        left = left[found[left] == PROBES * level]
+        if not len(left):
+            break
+    return found // PROBES
 
 
-def pairs(tokens: np.ndarray, end: np.uint64) -> np.ndarray:
-    """Keys of each token with the one before it; a text starts after an end."""
-    return mix(np.append(end, tokens[:-1])) ^ tokens
+def _approximate(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have a level."""
+    return np.where(levels > 1, 0.75 * 2.0 ** levels, levels)
 
 
-def _text_tokens(hashes: WordHashes, text: str) -> np.ndarray:
-    return hashes.of([*words(text), END])
+def pairs(tokens: np.ndarray) -> np.ndarray:
+    """Keys of each token with the one before it.  All texts end alike, so the first
+    token of a text follows an end, and that of the first text the last one."""
+    return mix(np.roll(tokens, 1)) ^ tokens
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _token_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Other columns of some texts, the texts' lengths in tokens, and all their tokens.
+
+    The text is the last column."""
     hashes, held, n = WordHashes(), [], 0
 
-    def counted() -> pd.DataFrame:
-        word, count = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"word": word.view(np.int64), "n": count})
+    def batch() -> tuple[list, np.ndarray, np.ndarray]:
+        tokens = [tokens for _, tokens in held]
+        return [others for others, _ in held], np.array([*map(len, tokens)]), np.concatenate(tokens)
 
-    for batch in batches:
-        for text in batch.text:
-            held.append(_text_tokens(hashes, text))
-            n += len(held[-1])
-            if n > GROUP_TOKENS:
-                yield counted()
+    for frame in frames:
+        for *others, text in frame.itertuples(index=False, name=None):
+            held.append((others, hashes.of([*words(text), END])))
+            n += len(held[-1][1])
+            if n > BATCH_TOKENS:
+                yield batch()
                 held, n = [], 0
     if held:
-        yield counted()
-
-
-def _ngrams(segments: int):
-    """Counts of n-grams by segment, packed; the upper half of a key tells it apart."""
-
-    def packed(held: list) -> pd.DataFrame:
-        key, count = np.unique(np.concatenate(held), return_counts=True)
-        segment = key % np.uint64(segments)
-        order = np.argsort(segment, kind="stable")
-        cuts = np.flatnonzero(np.diff(segment[order])) + 1
-        return pd.DataFrame([
-            (int(segment[i[0]]), (key[i] >> SHIFT).astype(np.uint32).view(np.int32), count[i].astype(np.int32))
-            for i in np.split(order, cuts)], columns=["segment", "key", "n"])
-
-    def ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, held, n = WordHashes(), [], 0
-        end = hashes.of([END])[0]
-        for batch in batches:
-            for text in batch.text:
-                tokens = _text_tokens(hashes, text)
-                held += [tokens, pairs(tokens, end)]
-                n += len(tokens)
-                if n > GROUP_TOKENS:
-                    yield packed(held)
-                    held, n = [], 0
-        if held:
-            yield packed(held)
-
-    return ngrams
-
-
-def _build(n_bytes: int):
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        key = np.concatenate(group.key.to_list()).view(np.uint32)
-        key, place = np.unique(key, return_inverse=True)
-        count = np.bincount(place, np.concatenate(group.n.to_list()))
-        lowest, bits = _segment(key.astype(np.uint64) << SHIFT, count, n_bytes)
-        return pd.DataFrame({"segment": group.segment[:1], "lowest": lowest, "bits": [bits.tobytes()]})
-
-    return build
-
-
-def _collect_filter(training: DataFrame, tokens: int) -> Filter:
-    segments = tokens // GROUP_TOKENS + 1
-    n_bytes = max(64, FILTER_BYTES // segments)
-    built = training.mapInPandas(_ngrams(segments), "segment int, key array<int>, n array<int>").groupBy(
-        "segment").applyInPandas(_build(n_bytes), "segment int, lowest int, bits binary").toPandas()
-    bits, lowest = np.zeros((segments, n_bytes), np.uint8), np.ones(segments, np.int64)
-    for segment, low, held in built.itertuples(index=False):
-        bits[segment], lowest[segment] = np.frombuffer(held, np.uint8), low
-    return Filter(bits, lowest)
-
-
-SCORES = ("row long, id long, n_tokens long, known long, log_counts double, score double, "
-          "bucket int, rows array<long>, words array<long>, n array<int>")
-
-
-def _score(model, frequent: tuple[np.ndarray, np.ndarray], total: int, distinct: int, buckets: int):
-    """One row for each text with what the task can tell, and packed rows of rarer words."""
-    def filled(rows: pd.DataFrame) -> pd.DataFrame:
-        """All columns of SCORES, null where ``rows`` lacks them."""
-        names = [column.split()[0] for column in SCORES.split(", ")]
-        return rows.assign(**dict.fromkeys(set(names) - set(rows), None))[names]
-
-    unseen = total + distinct + 1
-    known_words, known_counts = frequent
-
-    def scored(held: list, end: np.uint64) -> list[pd.DataFrame]:
-        tokens = np.concatenate([t for *_, t in held])
-        starts = np.cumsum([0, *(len(t) for *_, t in held[:-1])])
-        pair, place = np.unique(np.concatenate([pairs(t, end) for *_, t in held]), return_inverse=True)
-        joint = model.value.counts(pair)[place]
-        word, place = np.unique(tokens, return_inverse=True)
-        single = model.value.counts(word)[place]
-        before = np.append(0, single[:-1])
-        before[starts] = model.value.counts(np.array([end]))[0]
-        chance = np.minimum(joint / np.maximum(before, 1), 1)
-        score = np.log10(PAIR_WEIGHT * chance + (1 - PAIR_WEIGHT) * (single + 1) / unseen)
+        yield batch()
 
-        at = np.minimum(np.searchsorted(known_words, word), len(known_words) - 1)
-        count = np.where(known_words[at] == word, known_counts[at], 0)[place]
-        texts = pd.DataFrame({
-            "row": [row for row, *_ in held], "id": [i for _, i, _ in held],
-            "n_tokens": [len(t) for *_, t in held], "known": np.add.reduceat((count > 0).astype(int), starts),
-            "log_counts": np.add.reduceat(np.log10(count + 1), starts), "score": np.add.reduceat(score, starts)})
-        texts["id"] = texts["id"].astype("Int64")
-
-        rare = count == 0
-        rows = np.repeat(texts.row.to_numpy(), texts.n_tokens)[rare]
-        bucket = (tokens[rare] % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((tokens[rare], rows, bucket))
-        rows, rest, bucket = rows[order], tokens[rare][order], bucket[order]
-        new = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (rest[1:] != rest[:-1]))[:len(rows)])
-        n = np.diff(np.append(new, len(rows)))
-        rows, rest, bucket = rows[new], rest[new].view(np.int64), bucket[new]
-        packed = [(int(bucket[i[0]]), rows[i], rest[i], n[i])
-                  for i in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(bucket)) + 1) if len(i)]
-        return [filled(texts), filled(pd.DataFrame(packed, columns=["bucket", "rows", "words", "n"]))]
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, held, n = WordHashes(), [], 0
-        end = hashes.of([END])[0]
-        for batch in batches:
-            for row, i, text in zip(batch.row, batch.id, batch.text):
-                held.append((row, i, _text_tokens(hashes, text)))
-                n += len(held[-1][-1])
-                if n > BATCH_TOKENS:
-                    yield from scored(held, end)
-                    held, n = [], 0
-        if held:
-            yield from scored(held, end)
 
-    return score
+def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of keys by segment, and where in it each but the first segment begins."""
+    segment = (keys % np.uint64(segments)).astype(np.int64)
+    order = np.argsort(segment, kind="stable")
+    return order, np.searchsorted(segment[order], np.arange(1, segments))
+
+
+def _upper(keys: np.ndarray) -> np.ndarray:
+    """The half of a key that tells it apart within its segment."""
+    return (keys >> SHIFT).astype(np.uint32)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers, compressed with their high bytes apart."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+NGRAMS = "segment int, words array<long>, n array<int>, pairs array<int>, pair_n array<int>"
+
+
+def _ngrams(segments: int) -> Callable:
+    """Counts of words and word pairs by segment."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, _, tokens in _token_batches(frames):
+            word, n = np.unique(tokens, return_counts=True)
+            pair, pair_n = np.unique(pairs(tokens), return_counts=True)
+            order, cuts = _by_segment(word, segments)
+            pair_order, pair_cuts = _by_segment(pair, segments)
+            yield pd.DataFrame({
+                "segment": range(segments),
+                "words": np.split(word[order].view(np.int64), cuts), "n": np.split(n[order].astype(np.int32), cuts),
+                "pairs": np.split(_upper(pair[pair_order]).view(np.int32), pair_cuts),
+                "pair_n": np.split(pair_n[pair_order].astype(np.int32), pair_cuts)})
+
+    return count
+
+
+def _summed(keys: pd.Series, counts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    keys, place = np.unique(np.concatenate(keys.to_list()), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate(counts.to_list()), len(keys)).astype(np.int64)
+
 
+def _build(group: pd.DataFrame) -> pd.DataFrame:
+    word, n = _summed(group.words, group.n)
+    pair, pair_n = _summed(group.pairs, group.pair_n)
+    keys = np.concatenate([_upper(word.view(np.uint64)), pair.view(np.uint32)])
+    bits = _filter(keys, np.concatenate([n, pair_n])) if len(keys) else np.zeros(64, np.uint8)
+    return pd.DataFrame({"segment": group.segment[:1], "bits": [bits.tobytes()], "words": [word], "n": [n]})
 
-def _look_up(asked: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-    """What rarer words add to each text: tokens with a count, and logarithms of counts."""
-    if asked.empty or counts.empty:
-        return pd.DataFrame({"row": [], "known": [], "log_counts": []})
-    counts = counts.sort_values("word")
-    word = np.concatenate(asked.words.to_list())
-    at = np.minimum(np.searchsorted(counts.word, word), len(counts) - 1)
-    found = counts.word.to_numpy()[at] == word
-    n = np.concatenate(asked.n.to_list())[found]
-    added = pd.DataFrame({"row": np.concatenate(asked.rows.to_list())[found], "known": n,
-                          "log_counts": n * np.log10(counts.n.to_numpy()[at[found]] + 1)})
-    return added.groupby("row", as_index=False).sum()
+
+TEXTS = "batch long, rows array<long>, ids array<long>, lengths array<int>, vocabulary array<long>, places binary"
+
+
+def _encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of texts as places in a vocabulary of their own."""
+    for texts, lengths, tokens in _token_batches(frames):
+        word, places, n = np.unique(tokens, return_inverse=True, return_counts=True)
+        common = np.argsort(-n, kind="stable")  # frequent words get small numbers
+        yield pd.DataFrame({
+            "batch": [texts[0][0]], "rows": [[row for _, row, _ in texts]],
+            "ids": [[None if pd.isna(i) else int(i) for *_, i in texts]], "lengths": [lengths.astype(np.int32)],
+            "vocabulary": [word[common].view(np.int64)], "places": [_packed(np.argsort(common)[places])]})
+
+
+ASKED = "batch long, segment int, words array<long>, pairs array<int>"
+
+
+def _ask(segments: int) -> Callable:
+    """What each batch asks of each segment."""
+
+    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for batch, word, places in zip(frame.batch, frame.vocabulary, frame.places):
+                word = word.view(np.uint64)
+                pair = np.unique(pairs(word[_unpacked(places)]))
+                order, cuts = _by_segment(word, segments)
+                pair_order, pair_cuts = _by_segment(pair, segments)
+                yield pd.DataFrame({
+                    "batch": batch, "segment": range(segments), "words": np.split(word[order].view(np.int64), cuts),
+                    "pairs": np.split(_upper(pair[pair_order]).view(np.int32), pair_cuts)})
+
+    return ask
+
+
+ANSWERS = "batch long, segment int, n array<long>, levels binary, pair_levels binary"
+
+
+def _answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+    """Exact counts of the words that batches ask for, and levels of their n-grams."""
+    if asked.empty:
+        return pd.DataFrame({name.split()[0]: [] for name in ANSWERS.split(", ")})
+    word, pair = np.concatenate(asked.words.to_list()), np.concatenate(asked.pairs.to_list())
+    n, levels, pair_levels = np.zeros(len(word), np.int64), np.zeros(len(word), np.uint8), np.zeros(len(pair), np.uint8)
+    if len(held):
+        bits, known = np.frombuffer(held.bits[0], np.uint8), held.words[0]
+        levels, pair_levels = _levels(bits, _upper(word.view(np.uint64))), _levels(bits, pair.view(np.uint32))
+        if len(known):
+            at = np.minimum(np.searchsorted(known, word), len(known) - 1)
+            n = np.where(known[at] == word, held.n[0][at], 0)
+    cuts, pair_cuts = (np.cumsum([*map(len, column)])[:-1] for column in (asked.words, asked.pairs))
+    return pd.DataFrame({
+        "batch": asked.batch, "segment": asked.segment, "n": np.split(n, cuts),
+        "levels": [part.tobytes() for part in np.split(levels, cuts)],
+        "pair_levels": [part.tobytes() for part in np.split(pair_levels, pair_cuts)]})
+
+
+SCORES = "row long, id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def _score(segments: int, unseen: int) -> Callable:
+    """Scores of a batch of texts from the answers of all segments."""
+
+    def placed(keys: np.ndarray, answers: list[np.ndarray]) -> np.ndarray:
+        values = np.concatenate(answers)
+        out = np.empty_like(values)
+        out[_by_segment(keys, segments)[0]] = values
+        return out
+
+    def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        answers, texts = answers.sort_values("segment"), texts.iloc[0]
+        levels, pair_levels = ([np.frombuffer(part, np.uint8) for part in answers[column]]
+                               for column in ("levels", "pair_levels"))
+        word, places = texts.vocabulary.view(np.uint64), _unpacked(texts.places)
+        pair, pair_places = np.unique(pairs(word[places]), return_inverse=True)
+        single = _approximate(placed(word, levels))[places]
+        joint = _approximate(placed(pair, pair_levels))[pair_places]
+        count = placed(word, answers.n.to_list())[places]
+        chance = np.minimum(joint / np.maximum(np.roll(single, 1), 1), 1)
+        score = np.log10(PAIR_WEIGHT * chance + (1 - PAIR_WEIGHT) * (single + 1) / unseen)
+        starts = np.cumsum(texts.lengths) - texts.lengths
+        return pd.DataFrame({
+            "row": texts.rows, "id": pd.array(texts.ids, "Int64"), "n_tokens": texts.lengths,
+            "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(np.log10((count + 1) / unseen), starts),
+            "score": np.add.reduceat(score, starts)})
+
+    return score
 
 
 def score_texts(
@@ -246,40 +251,26 @@ def score_texts(
     counts with one added, ``score`` from the filter, words mixed with word pairs.  A null
     text is empty and has its end only.  Rows equal in id and text are scored once.
     ``id_col`` must hold integers."""
-    training = training.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = documents.select(
-        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    ).select(F.xxhash64("id", "text").alias("row"), "id", "text")
-    counts = write_table(
-        training.mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-        new_run_dir(spark, "language_model"))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= max(1, total * FREQUENT_SHARE)).toPandas()
-    frequent = frequent.assign(word=frequent.word.to_numpy().view(np.uint64)).sort_values("word")
-    if frequent.empty:
-        frequent = pd.DataFrame({"word": np.zeros(1, np.uint64), "n": [0]})
-    model = spark.sparkContext.broadcast(_collect_filter(training, total))
-
-    buckets = total // GROUP_TOKENS + 1
-    scored = write_table(texts.mapInPandas(
-        _score(model, (frequent.word.to_numpy(), frequent.n.to_numpy()), total, distinct, buckets), SCORES),
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    training = training.select(text)
+    texts = documents.select(F.col(id_col).cast("long").alias("id"), text).select(
+        F.monotonically_increasing_id().alias("batch"), F.xxhash64("id", "text").alias("row"), "id", "text")
+    size = F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))
+    segments = max(table.agg(size).first()[0] for table in (training, texts)) // SEGMENT_BYTES + 1
+
+    model = write_table(
+        training.mapInPandas(_ngrams(segments), NGRAMS).groupBy("segment").applyInPandas(
+            _build, "segment int, bits binary, words array<long>, n array<long>"),
         new_run_dir(spark, "language_model"))
-    asked = scored.where("bucket is not null").select("bucket", "rows", "words", "n")
-    by_bucket = counts.withColumn("bucket", F.expr(
-        f"cast((cast(word as decimal(20,0)) + if(word < 0, 18446744073709551616, 0)) % {buckets} as int)"))
-    rare = asked.groupBy("bucket").cogroup(by_bucket.groupBy("bucket")).applyInPandas(
-        _look_up, "row long, known long, log_counts double")
-
-    per_text = scored.where("bucket is null").groupBy("row").agg(
-        F.first("id").alias("id"), F.count("*").alias("copies"), F.first("n_tokens").alias("n_tokens"),
-        F.first("known").alias("known"), F.first("log_counts").alias("log_counts"),
-        F.first("score").alias("score"))
-    added = rare.groupBy("row").agg(F.sum("known").alias("more"), F.sum("log_counts").alias("more_logs"))
-    unseen = float(np.log10(total + distinct + 1))
-    return per_text.join(added, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens",
-        (F.col("known") + F.coalesce(F.col("more") / F.col("copies"), F.lit(0))).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.coalesce(F.col("more_logs") / F.col("copies"), F.lit(0.0))
-         - F.col("n_tokens") * unseen).alias("base_score"),
-        "score")
+    total, distinct = model.agg(
+        F.coalesce(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda a, n: a + n)), F.lit(0)),
+        F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+
+    encoded = write_table(texts.mapInPandas(_encoded, TEXTS), new_run_dir(spark, "language_model"))
+    asked = encoded.select("batch", "vocabulary", "places").mapInPandas(_ask(segments), ASKED)
+    answers = asked.groupBy("segment").cogroup(model.groupBy("segment")).applyInPandas(_answer, ANSWERS)
+    scored = encoded.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(
+        _score(segments, total + distinct + 1), SCORES)
+    return scored.dropDuplicates(["row"]).select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        "base_score", "score")

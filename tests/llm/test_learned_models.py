@@ -56,6 +56,27 @@ def test_scores_and_exact_base(spark):
         assert row.score < 0
 
 
+def test_rare_words_and_pairs_count_in_any_number_of_segments(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_BYTES", 20_000)
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 10**7}" for _ in range(40)) for _ in range(500)]
+    tokens = [[*text.split(), None] for text in texts]
+    single = Counter(token for text in tokens for token in text)
+    joint = Counter(pair for text in tokens for pair in zip([None, *text], text))
+
+    def level_count(n: int) -> float:
+        return n if n < 2 else 0.75 * 2 ** n.bit_length()
+
+    def expected(text: list) -> float:
+        unseen = sum(single.values()) + len(single) + 1
+        return sum(math.log10(0.1 * min(1, level_count(joint[a, b]) / level_count(single[a]))
+                              + 0.9 * (level_count(single[b]) + 1) / unseen) for a, b in zip([None, *text], text))
+
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for row in language_model.score_texts(spark, documents, documents).collect():
+        assert math.isclose(row.score, expected(tokens[row.doc_id]), rel_tol=0.03)
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = corpus_pipeline.run(spark, small_dir)
