@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm import (
-    credentials, decontamination, language_id, language_model, minhash, personal_data, piece_codec,
+    collocations, credentials, decontamination, language_id, language_model, minhash, personal_data, piece_codec,
     pieces, repeats, token_counts, vector_links,
 )
 
 TOKEN_LIMIT = 4096
+#: Phrases reported for each language.
+BEST_PHRASES = 2000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,3 +121,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item: one row for each pair."""
     return decontamination.find_benchmark_items(
         table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most surprisingly."""
+    phrases, totals = collocations.count_phrases(table(spark, data_dir, "documents"))
+    return collocations.best_phrases(collocations.score_phrases(phrases, totals), BEST_PHRASES).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
