@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm import (
     collocations, credentials, decontamination, language_id, language_model, minhash, personal_data, piece_codec,
-    pieces, repeats, token_counts, vector_links,
+    pieces, quality, repeats, token_counts, vector_links, whitening,
 )
 
 TOKEN_LIMIT = 4096
@@ -45,9 +45,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def left_out(parts: int) -> Column:
+def left_out(parts: int, part: int = 2) -> Column:
     """A fixed share of the documents, by id, that models don't learn from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +128,17 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     phrases, totals = collocations.count_phrases(table(spark, data_dir, "documents"))
     return collocations.best_phrases(collocations.score_phrases(phrases, totals), BEST_PHRASES).select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the sixteen leading components, one row for each component."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; one in three is left out of training."""
+    documents = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(~left_out(3, 1)).select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(documents.select("doc_id", "text"), labels)
+    return documents.select("doc_id", left_out(3, 1).alias("held_out"), quality.score(F.col("text"), model).alias(
+        "score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
