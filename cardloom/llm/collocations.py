@@ -8,15 +8,14 @@ gives the subtree cut off at five words: a node is a run of windows with equal f
 and the sum over its leaves is how often its phrase occurs.
 
 Equal windows of a batch of texts travel as one with their number, so a passage that is
-everywhere costs one row for each batch.  A window ends before a word that occurs too rarely
-to be in any wanted phrase.  A table of bits tells such words; its size is fixed, and a rare
-word that shares its bit with a frequent one only makes a window longer than needed.
+everywhere costs one row for each batch.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,8 +29,6 @@ LONGEST = 5
 UNKNOWN = "und"
 #: Places of texts in one subtree, and words that a task handles together.
 SUBTREE_PLACES, BATCH_WORDS = 1_500_000, 1_000_000
-#: Bits that tell frequent words; 4 MB whatever the corpus.
-WORD_BITS = 25
 #: Phrases that one task ranks at a time.
 RANKED_ROWS = 200_000
 
@@ -91,24 +88,11 @@ def _hashes(lang: str, distinct: list[bytes]) -> np.ndarray:
         np.array([zlib.crc32(lang.encode("utf-8", "replace"))], np.uint64))
 
 
-def _frequent_bits(frequent: DataFrame) -> np.ndarray:
-    """One bit for each value of the first bits of a word's checksum: set if a frequent word has it."""
-    place = F.shiftright(F.crc32(F.col("phrase")), 32 - WORD_BITS)
-    rows = frequent.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toPandas()
-    bits = np.zeros(1 << WORD_BITS - 6, np.int64)
-    bits[rows["at"].to_numpy(np.int64)] = rows.bits
-    return bits.view(np.uint8)
-
-
 class Windows:
     """Distinct windows of a batch, how often each occurs, and hashes of their first words."""
 
-    def __init__(self, lang: str, distinct: list[bytes], places: np.ndarray, frequent: np.ndarray):
-        checks = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) >> 32 - WORD_BITS
-        known = frequent[checks >> 3] >> (checks & 7).astype(np.uint8) & 1 == 1
-        known[0] = False
-        places = np.append(np.where(known[places], places, 0), np.zeros(LONGEST, np.int32)).astype(np.int32)
+    def __init__(self, lang: str, distinct: list[bytes], places: np.ndarray):
+        places = np.append(places, np.zeros(LONGEST, np.int32))
         starts = np.flatnonzero((places[:-1] > 0) & (places[1:] > 0))
         rows = np.empty((LONGEST, len(starts)), np.int32)
         inside = np.ones(len(starts), bool)
@@ -129,30 +113,27 @@ class Windows:
             yield total
 
 
-def _heavy_prefixes(texts: DataFrame, counts: DataFrame, frequent: np.ndarray) -> list[np.ndarray]:
+def _heavy_prefixes(texts: DataFrame, counts: DataFrame) -> list[np.ndarray]:
     """For each length, hashes of the prefixes that more places start with than a subtree holds.
 
     There is at most one for every ``SUBTREE_PLACES`` words of text and length."""
-    found = []
-    if counts.where(F.col("n") > SUBTREE_PLACES).where("phrase is not null").isEmpty():
-        return found
-    while len(found) < LONGEST - 1:
-        depth = len(found)
+    words = counts.where(F.col("n") > SUBTREE_PLACES).where("phrase is not null").select("lang", "phrase").toPandas()
+    found = [np.array([mix(_hashes(lang, [word.encode()]))[0] for lang, word in zip(words.lang, words.phrase)], np.uint64)]
+    while len(found[-1]) and len(found) < LONGEST - 1:
+        heavy = found[-1]
 
         def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in _batches(frames):
-                windows = Windows(*batch, frequent)
-                hashes = [*windows.prefixes()]
-                inside = np.isin(hashes[depth - 1], found[-1]) if depth else np.ones(len(windows.n), bool)
-                prefix, place = np.unique(hashes[depth][inside], return_inverse=True)
-                yield pd.DataFrame({"prefix": prefix.view(np.int64),
-                                    "n": np.bincount(place, windows.n[inside], len(prefix)).astype(np.int64)})
-
-        heavy = texts.mapInPandas(count, "prefix long, n long").groupBy("prefix").agg(
+                windows = Windows(*batch)
+                for shorter, prefixes in pairwise(windows.prefixes()):
+                    inside = np.isin(shorter, heavy)
+                    prefix, place = np.unique(prefixes[inside], return_inverse=True)
+                    yield pd.DataFrame({"prefix": prefix.view(np.int64),
+                                        "n": np.bincount(place, windows.n[inside], len(prefix)).astype(np.int64)})
+
+        longer = texts.mapInPandas(count, "prefix long, n long").groupBy("prefix").agg(
             F.sum("n").alias("n")).where(F.col("n") > SUBTREE_PLACES).select("prefix").toPandas()
-        if heavy.empty:
-            break
-        found.append(np.sort(heavy.prefix.to_numpy(np.int64).view(np.uint64)))
+        found.append(longer.prefix.to_numpy(np.int64).view(np.uint64))
     return found
 
 
@@ -160,37 +141,44 @@ PARTS = "lang string, depth int, part long, words binary, places binary, n binar
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Small numbers, compressed with their high bytes apart."""
-    return zlib.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Numbers below 2**32, compressed by their bytes from the lowest to the highest in use."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4)[:, :width]
+    return bytes([width]) + zlib.compress(planes.T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    planes = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 4), np.uint8)
+    numbers[:, :data[0]] = planes.T
+    return numbers.view("<u4").ravel()
 
 
-def _deal(frequent: np.ndarray, heavy: list[np.ndarray], parts: int) -> Callable:
+def _deal(heavy: list[np.ndarray], parts: int) -> Callable:
     """Windows of each batch, dealt out by prefixes short enough for a subtree."""
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _batches(frames):
-            windows, distinct = Windows(*batch, frequent), np.array(batch[1], object)
+            windows, distinct = Windows(*batch), np.array(batch[1], object)
             depth = np.ones(len(windows.n), np.int64)
             prefix = np.empty(len(windows.n), np.uint64)
             for k, hashes in enumerate(windows.prefixes(), 1):
                 here = depth == k
                 prefix[here] = hashes[here]
-                if k > len(heavy):
+                if k > len(heavy) or not len(heavy[k - 1]):
                     break
                 depth[here & np.isin(hashes, heavy[k - 1])] += 1
             part = (prefix % np.uint64(parts)).astype(np.int64) * (LONGEST + 1) + depth
-            order = np.argsort(part, kind="stable")
-            rows = []
+            order, own, rows = np.argsort(part, kind="stable"), np.zeros(len(distinct), np.int32), []
             for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 if len(places):
-                    used, own = np.unique(windows.rows[:, places], return_inverse=True)
+                    held = windows.rows[:, places].ravel()
+                    own[:] = 0
+                    own[held] = 1
+                    used = np.flatnonzero(own)
+                    own[used] = np.arange(len(used))
                     rows.append((batch[0], int(depth[places[0]]), int(part[places[0]]), b" ".join(distinct[used]),
-                                 _packed(own.ravel()), _packed(windows.n[places])))
+                                 _packed(own[held]), _packed(windows.n[places])))
             yield pd.DataFrame(rows, columns=[column.split()[0] for column in PARTS.split(", ")])
 
     return deal
@@ -244,9 +232,8 @@ def count_phrases(
     totals = counts.where("phrase is null").select("lang", F.col("n").alias("total"))
     single = counts.where("phrase is not null")
 
-    bits = _frequent_bits(single)
     parts = (totals.agg(F.sum("total")).first()[0] or 0) // SUBTREE_PLACES + 1
-    dealt = texts.mapInPandas(_deal(bits, _heavy_prefixes(texts, counts, bits), parts), PARTS)
+    dealt = texts.mapInPandas(_deal(_heavy_prefixes(texts, counts), parts), PARTS)
     phrases = dealt.groupBy("lang", "part").applyInPandas(_subtree(least), PHRASES).groupBy(
         "lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return write_table(single.select("lang", "phrase", F.lit(1).alias("size"), "n").union(phrases),
