@@ -6,9 +6,10 @@ a lookup probes these in turn until one is missing.  The filter is built in segm
 each by one task from all counts of its n-grams and as large as these need.  The number
 of segments grows with the texts, so every n-gram is held however large the corpus is.
 
-Exact word counts are kept beside each segment.  Texts are scored in batches: a batch
-sends its distinct n-grams to their segments in packed arrays, and their levels and
-counts come back to it.  No task and no worker ever holds the whole filter.
+Texts are handled in batches.  A batch sends its distinct n-grams to their segments once, in
+packed arrays, with how often its training texts have them.  The segment's task sums these,
+builds the filter and answers all batches: levels of the n-grams and exact counts of the
+words.  No task and no worker ever holds the whole filter.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.shingles import SHIFT, WordHashes, mix, words
@@ -29,7 +30,7 @@ FULL, PROBES, LEVELS = 0.15, 3, 40
 #: Weight of the word pairs; the rest goes to single words.
 PAIR_WEIGHT = 0.1
 #: Bytes of text for each segment, and tokens that a task handles together.
-SEGMENT_BYTES, BATCH_TOKENS = 8 << 20, 1_000_000
+SEGMENT_BYTES, BATCH_TOKENS = 12 << 20, 1_000_000
 #: Every text ends with a token of its own; no word holds a space.
 END = b" "
 
@@ -117,41 +118,12 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-NGRAMS = "segment int, words array<long>, n array<int>, pairs array<int>, pair_n array<int>"
-
-
-def _ngrams(segments: int) -> Callable:
-    """Counts of words and word pairs by segment."""
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, tokens in _token_batches(frames):
-            word, n = np.unique(tokens, return_counts=True)
-            pair, pair_n = np.unique(pairs(tokens), return_counts=True)
-            order, cuts = _by_segment(word, segments)
-            pair_order, pair_cuts = _by_segment(pair, segments)
-            yield pd.DataFrame({
-                "segment": range(segments),
-                "words": np.split(word[order].view(np.int64), cuts), "n": np.split(n[order].astype(np.int32), cuts),
-                "pairs": np.split(_upper(pair[pair_order]).view(np.int32), pair_cuts),
-                "pair_n": np.split(pair_n[pair_order].astype(np.int32), pair_cuts)})
-
-    return count
-
-
 def _summed(keys: pd.Series, counts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     keys, place = np.unique(np.concatenate(keys.to_list()), return_inverse=True)
     return keys, np.bincount(place, np.concatenate(counts.to_list()), len(keys)).astype(np.int64)
 
 
-def _build(group: pd.DataFrame) -> pd.DataFrame:
-    word, n = _summed(group.words, group.n)
-    pair, pair_n = _summed(group.pairs, group.pair_n)
-    keys = np.concatenate([_upper(word.view(np.uint64)), pair.view(np.uint32)])
-    bits = _filter(keys, np.concatenate([n, pair_n])) if len(keys) else np.zeros(64, np.uint8)
-    return pd.DataFrame({"segment": group.segment[:1], "bits": [bits.tobytes()], "words": [word], "n": [n]})
-
-
-TEXTS = "batch long, rows array<long>, ids array<long>, lengths array<int>, vocabulary array<long>, places binary"
+TEXTS = "batch long, ids array<long>, learned array<boolean>, lengths array<int>, vocabulary array<long>, places binary"
 
 
 def _encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,54 +132,59 @@ def _encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         word, places, n = np.unique(tokens, return_inverse=True, return_counts=True)
         common = np.argsort(-n, kind="stable")  # frequent words get small numbers
         yield pd.DataFrame({
-            "batch": [texts[0][0]], "rows": [[row for _, row, _ in texts]],
-            "ids": [[None if pd.isna(i) else int(i) for *_, i in texts]], "lengths": [lengths.astype(np.int32)],
+            "batch": [texts[0][0]], "ids": [[None if pd.isna(i) else int(i) for _, i, _ in texts]],
+            "learned": [[bool(learned) for *_, learned in texts]], "lengths": [lengths.astype(np.int32)],
             "vocabulary": [word[common].view(np.int64)], "places": [_packed(np.argsort(common)[places])]})
 
 
-ASKED = "batch long, segment int, words array<long>, pairs array<int>"
+ASKED = "batch long, segment long, words array<long>, n array<int>, pairs array<int>, pair_n array<int>"
 
 
 def _ask(segments: int) -> Callable:
-    """What each batch asks of each segment."""
+    """What each batch asks of each segment, and how often its training texts have it."""
+
+    def split(keys: np.ndarray, places: np.ndarray, learned: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        n = np.bincount(places, learned, len(keys)).astype(np.int32)
+        order, cuts = _by_segment(keys, segments)
+        return zip(np.split(keys[order], cuts), np.split(n[order], cuts))
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for batch, word, places in zip(frame.batch, frame.vocabulary, frame.places):
-                word = word.view(np.uint64)
-                pair = np.unique(pairs(word[_unpacked(places)]))
-                order, cuts = _by_segment(word, segments)
-                pair_order, pair_cuts = _by_segment(pair, segments)
-                yield pd.DataFrame({
-                    "batch": batch, "segment": range(segments), "words": np.split(word[order].view(np.int64), cuts),
-                    "pairs": np.split(_upper(pair[pair_order]).view(np.int32), pair_cuts)})
+            for text in frame.itertuples():
+                word, places = text.vocabulary.view(np.uint64), _unpacked(text.places)
+                learned = np.repeat(text.learned.astype(bool), text.lengths)
+                pair, pair_places = np.unique(pairs(word[places]), return_inverse=True)
+                yield pd.DataFrame([
+                    (text.batch, segment, words.view(np.int64), n, _upper(found).view(np.int32), pair_n)
+                    for segment, ((words, n), (found, pair_n)) in enumerate(
+                        zip(split(word, places, learned), split(pair, pair_places, learned)))
+                    if len(words) or len(found)], columns=["batch", "segment", "words", "n", "pairs", "pair_n"])
 
     return ask
 
 
-ANSWERS = "batch long, segment int, n array<long>, levels binary, pair_levels binary"
+ANSWERS = "batch long, segment long, n array<long>, levels binary, pair_levels binary, total long, distinct long"
+
 
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """Exact counts of the words that batches ask for, and levels of their n-grams.
 
-def _answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-    """Exact counts of the words that batches ask for, and levels of their n-grams."""
-    if asked.empty:
-        return pd.DataFrame({name.split()[0]: [] for name in ANSWERS.split(", ")})
-    word, pair = np.concatenate(asked.words.to_list()), np.concatenate(asked.pairs.to_list())
-    n, levels, pair_levels = np.zeros(len(word), np.int64), np.zeros(len(word), np.uint8), np.zeros(len(pair), np.uint8)
-    if len(held):
-        bits, known = np.frombuffer(held.bits[0], np.uint8), held.words[0]
-        levels, pair_levels = _levels(bits, _upper(word.view(np.uint64))), _levels(bits, pair.view(np.uint32))
-        if len(known):
-            at = np.minimum(np.searchsorted(known, word), len(known) - 1)
-            n = np.where(known[at] == word, held.n[0][at], 0)
-    cuts, pair_cuts = (np.cumsum([*map(len, column)])[:-1] for column in (asked.words, asked.pairs))
+    The first row also has the number of training words in the segment and of distinct ones."""
+    known, n = _summed(asked.words, asked.n)
+    pair, pair_n = _summed(asked.pairs, asked.pair_n)
+    keys = np.concatenate([_upper(known.view(np.uint64)), pair.view(np.uint32)])
+    counts = np.concatenate([n, pair_n])
+    bits = _filter(keys[counts > 0], counts[counts > 0]) if counts.any() else np.zeros(64, np.uint8)
+    first = np.arange(len(asked)) == 0
     return pd.DataFrame({
-        "batch": asked.batch, "segment": asked.segment, "n": np.split(n, cuts),
-        "levels": [part.tobytes() for part in np.split(levels, cuts)],
-        "pair_levels": [part.tobytes() for part in np.split(pair_levels, pair_cuts)]})
+        "batch": asked.batch, "segment": asked.segment,
+        "n": [n[np.searchsorted(known, words)] for words in asked.words],
+        "levels": [_levels(bits, _upper(words.view(np.uint64))).tobytes() for words in asked.words],
+        "pair_levels": [_levels(bits, pairs.view(np.uint32)).tobytes() for pairs in asked.pairs],
+        "total": first * n.sum(), "distinct": first * np.count_nonzero(n)})
 
 
-SCORES = "row long, id long, n_tokens long, n_known long, base_score double, score double"
+SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _score(segments: int, unseen: int) -> Callable:
@@ -232,7 +209,7 @@ def _score(segments: int, unseen: int) -> Callable:
         score = np.log10(PAIR_WEIGHT * chance + (1 - PAIR_WEIGHT) * (single + 1) / unseen)
         starts = np.cumsum(texts.lengths) - texts.lengths
         return pd.DataFrame({
-            "row": texts.rows, "id": pd.array(texts.ids, "Int64"), "n_tokens": texts.lengths,
+            "id": pd.array(texts.ids, "Int64"), "n_tokens": texts.lengths,
             "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(np.log10((count + 1) / unseen), starts),
             "score": np.add.reduceat(score, starts)})
@@ -241,36 +218,27 @@ def _score(segments: int, unseen: int) -> Callable:
 
 
 def score_texts(
-    spark: SparkSession, training: DataFrame, documents: DataFrame,
-    id_col: str = "doc_id", text_col: str = "text",
+    documents: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """Learn from ``training`` and score every text of ``documents``.
+    """Learn from the rows where ``learned`` is true and score the text of every row.
 
     Returns ``id_col, n_tokens, n_known, train_tokens, base_score, score``.  Scores are
     log10 probabilities of the whole text and its end: ``base_score`` from exact word
     counts with one added, ``score`` from the filter, words mixed with word pairs.  A null
-    text is empty and has its end only.  Rows equal in id and text are scored once.
+    text is empty and has its end only.  Repeated rows are scored, and learned from, each.
     ``id_col`` must hold integers."""
-    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    training = training.select(text)
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), text).select(
-        F.monotonically_increasing_id().alias("batch"), F.xxhash64("id", "text").alias("row"), "id", "text")
-    size = F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))
-    segments = max(table.agg(size).first()[0] for table in (training, texts)) // SEGMENT_BYTES + 1
-
-    model = write_table(
-        training.mapInPandas(_ngrams(segments), NGRAMS).groupBy("segment").applyInPandas(
-            _build, "segment int, bits binary, words array<long>, n array<long>"),
-        new_run_dir(spark, "language_model"))
-    total, distinct = model.agg(
-        F.coalesce(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda a, n: a + n)), F.lit(0)),
-        F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    spark = documents.sparkSession
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("batch"), F.col(id_col).cast("long").alias("id"),
+        F.coalesce(learned, F.lit(False)).alias("learned"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    segments = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // SEGMENT_BYTES + 1
 
     encoded = write_table(texts.mapInPandas(_encoded, TEXTS), new_run_dir(spark, "language_model"))
-    asked = encoded.select("batch", "vocabulary", "places").mapInPandas(_ask(segments), ASKED)
-    answers = asked.groupBy("segment").cogroup(model.groupBy("segment")).applyInPandas(_answer, ANSWERS)
-    scored = encoded.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(
-        _score(segments, total + distinct + 1), SCORES)
-    return scored.dropDuplicates(["row"]).select(
+    answers = write_table(encoded.mapInPandas(_ask(segments), ASKED).groupBy("segment").applyInPandas(
+        _answer, ANSWERS), new_run_dir(spark, "language_model"))
+    total, distinct = (n or 0 for n in answers.agg(F.sum("total"), F.sum("distinct")).first())
+    scored = encoded.drop("learned").groupBy("batch").cogroup(
+        answers.drop("total", "distinct").groupBy("batch")).applyInPandas(_score(segments, total + distinct + 1), SCORES)
+    return scored.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         "base_score", "score")

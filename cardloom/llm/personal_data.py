@@ -8,25 +8,30 @@ values without a fixed form that follow a reliable pattern are reported too: who
 of number groups, or single words.
 
 Texts are scanned in tasks; the graph lives in tables and grows with the number of
-entities and of uses of their patterns.  Copies of a text add nothing to it.
+entities: a pattern enters it only if entities make up half of its uses or more.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.llm.shingles import WordHashes, mix
 from cardloom.workspace import new_run_dir, write_table
 
 ROUNDS = 3
 #: Different trusted values that a pattern needs, and the score at which it is reliable.
 SUPPORT, RELIABLE = 3, 0.8
-#: Patterns whose uses one reading of the texts finds.
-PATTERNS_PER_READING = 100_000
+#: Share of its uses that must be entities for a pattern to be looked at further.
+SEEDED = 0.5
+#: Bits that mark the patterns to look for; 4 MB however many there are.
+MARKS = 1 << 25
 
 DIGITS = re.compile(r"[0-9]")
 EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,7 +42,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"\S+")
 NUMBER = re.compile(r"[(+]*[0-9](?:[0-9()./-]*[0-9)])?")
 AROUND = "\"'.,;:!?()[]{}<>"
-BEFORE = 200
+#: Characters before a value that mostly hold two words; more are read if they don't.
+BEFORE = 60
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "learned"
@@ -83,17 +89,24 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 def _context(text: str, start: int) -> str | None:
     """The pattern before a place: two words in lower case."""
-    before = text[max(0, start - BEFORE):start].lower().split()[-2:]
-    return " ".join(before) if len(before) == 2 else None
+    length = BEFORE
+    while len(before := text[max(0, start - length):start].split()) < 3 and length < start:
+        length *= 4
+    return " ".join(before[-2:]).lower() if len(before) > 1 else None
 
 
-def _value(text: str, found: list[re.Match], k: int) -> tuple[int, int]:
-    """Span of the value that begins with a word: all neighbouring number groups, or the word."""
-    last = k
-    while last + 1 < len(found) and NUMBER.fullmatch(found[last][0]) and NUMBER.fullmatch(
-            found[last + 1][0].rstrip(AROUND)):
-        last += 1
-    start, end = found[k].start(), found[last].end()
+def _run_ends(found: list[re.Match]) -> list[int]:
+    """For each word the last one of its value: the end of its run of number groups, or itself."""
+    ends = [*range(len(found))]
+    inner = [NUMBER.fullmatch(m[0]) is not None for m in found]
+    for i in range(len(found) - 2, -1, -1):
+        if inner[i] and (inner[i + 1] or NUMBER.fullmatch(found[i + 1][0].rstrip(AROUND))):
+            ends[i] = ends[i + 1]
+    return ends
+
+
+def _value(text: str, start: int, end: int) -> tuple[int, int]:
+    """The place of a value without the punctuation around it."""
     end = start + len(text[start:end].rstrip(AROUND))
     first = end - len(text[start:end].lstrip(AROUND))
     if text[first - 1:first] == "(" and first > start and ")" in text[first:end]:
@@ -101,22 +114,61 @@ def _value(text: str, found: list[re.Match], k: int) -> tuple[int, int]:
     return first, end
 
 
-def introduced(text: str, patterns: frozenset) -> Iterator[tuple[int, int, str]]:
-    """Values without a fixed form that follow one of the patterns, and the pattern."""
+class Patterns(WordHashes):
+    """A fixed number of bits that mark patterns.  Others may share a bit, so what is found
+    must still be joined with the patterns themselves."""
+
+    def __init__(self, bits: np.ndarray):
+        super().__init__()
+        self.bits = bits
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """The bit of each pair of neighbouring words."""
+        hashes = self.of(words)
+        return (mix(hashes[:-1]) ^ hashes[1:]) % np.uint64(MARKS)
+
+    def among(self, words: list[str]) -> np.ndarray:
+        """Where in a text marked patterns begin."""
+        if len(words) < 3:
+            return np.zeros(0, int)
+        places = self.places(words)[:-1]
+        return np.flatnonzero(self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1)
+
+
+def marks(patterns: DataFrame) -> np.ndarray:
+    """The bits of a table of patterns."""
+
+    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = Patterns(np.zeros(0, np.uint8))
+        for frame in frames:
+            yield pd.DataFrame({"place": [int(hashes.places(pattern.split(" "))[0]) for pattern in frame.pattern]})
+
+    rows = patterns.select("pattern").mapInPandas(places, "place long").groupBy(
+        F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
+    rows, bits = rows.toPandas(), np.zeros(MARKS // 64, np.int64)
+    bits[rows["at"].to_numpy(np.int64)] = rows.bits
+    return bits.view(np.uint8)
+
+
+def introduced(text: str, patterns: Patterns) -> Iterator[tuple[int, int, str]]:
+    """Values without a fixed form that follow a marked pattern, and the pattern.
+
+    A run of number groups is one value, reported from the first place that a pattern leads to."""
     words = text.lower().split()
-    if patterns.isdisjoint(map(" ".join, zip(words, words[1:]))):
+    places = patterns.among(words)
+    if not len(places):
         return
     known = sorted((start, end) for _, start, end in entities(text))
     found = list(WORD.finditer(text))
-    k = 0
-    for i in range(2, len(found)):
-        pattern = f"{found[i - 2][0]} {found[i - 1][0]}".lower()
-        if pattern in patterns:
-            start, end = _value(text, found, i)
+    ends, k, done = _run_ends(found), 0, -1
+    for i in (places + 2).tolist():
+        if i > done:
+            start, end = _value(text, found[i].start(), found[ends[i]].end())
+            done = ends[i]
             while k < len(known) and known[k][1] <= start:
                 k += 1
             if start < end and all(a >= end or b <= start for a, b in known[k:k + 4]):
-                yield start, end, pattern
+                yield start, end, f"{words[i - 2]} {words[i - 1]}"
 
 
 def scan(text: Column) -> Column:
@@ -133,8 +185,19 @@ def scan(text: Column) -> Column:
     return found(F.coalesce(text, F.lit("")))
 
 
-def _candidates(patterns: frozenset) -> Callable:
+def _count_uses(bits: np.ndarray) -> Callable:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        patterns = Patterns(bits)
+        for batch in batches:
+            uses = Counter(pattern for text in batch.text for *_, pattern in introduced(text, patterns))
+            yield pd.DataFrame([*uses.items()], columns=["pattern", "others"])
+
+    return count
+
+
+def _find_uses(bits: np.ndarray) -> Callable:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        patterns = Patterns(bits)
         for batch in batches:
             yield pd.DataFrame(
                 [(row, start, end, text[start:end].lower(), pattern) for row, text in zip(batch.row, batch.text)
@@ -144,17 +207,17 @@ def _candidates(patterns: frozenset) -> Callable:
     return find
 
 
-def candidates(seeds: DataFrame, texts: DataFrame) -> DataFrame:
-    """``row, start, end, value, pattern`` of all that follows a pattern with enough seeds."""
+def promising_patterns(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pattern`` of contexts with enough seeds that mostly introduce seeds.
+
+    One reading of the texts counts the other uses; only these numbers are kept."""
     seeded = seeds.where("pattern is not null").groupBy("pattern").agg(
-        F.count_distinct("value").alias("seeds")).where(F.col("seeds") >= SUPPORT).select("pattern").checkpoint()
-    readings = seeded.count() // PATTERNS_PER_READING + 1
-    found = None
-    for k in range(readings):
-        part = seeded.where(F.pmod(F.xxhash64("pattern"), F.lit(readings)) == k).toPandas()
-        new = texts.mapInPandas(_candidates(frozenset(part.pattern)), CANDIDATES)
-        found = new if found is None else found.union(new)
-    return write_table(found, new_run_dir(texts.sparkSession, "personal_data"))
+        F.count_distinct("value").alias("seeds"), F.count("*").alias("uses")).where(F.col("seeds") >= SUPPORT)
+    seeded = seeded.select("pattern", "uses").checkpoint()
+    others = texts.mapInPandas(_count_uses(marks(seeded)), "pattern string, others long").groupBy("pattern").agg(
+        F.sum("others").alias("others"))
+    share = F.col("uses") / (F.col("uses") + F.coalesce("others", F.lit(0)))
+    return seeded.join(others, "pattern", "left").where(share >= SEEDED).select("pattern").checkpoint()
 
 
 def reliable_patterns(mentions: DataFrame) -> DataFrame:
@@ -188,8 +251,12 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
         texts.select("id", F.xxhash64("id", "text").alias("row"), scan(F.col("text")).alias("found")),
         new_run_dir(spark, "personal_data"))
     seeds = scanned.select(F.explode("found").alias("m")).select("m.kind", "m.value", "m.pattern")
-    others = candidates(seeds, texts.select(F.xxhash64("id", "text").alias("row"), "text"))
-    patterns = reliable_patterns(seeds.union(others.select(F.lit(None).cast("string"), "value", "pattern")))
+    texts = texts.select(F.xxhash64("id", "text").alias("row"), "text")
+    promising = promising_patterns(seeds, texts)
+    others = write_table(texts.mapInPandas(_find_uses(marks(promising)), CANDIDATES).join(promising, "pattern").select(
+        "row", "start", "end", "value", "pattern"), new_run_dir(spark, "personal_data"))
+    patterns = reliable_patterns(seeds.join(promising, "pattern").select("kind", "value", "pattern").union(
+        others.select(F.lit(None).cast("string"), "value", "pattern")))
     learned = (
         others.join(patterns.select("pattern"), "pattern")
         .groupBy("row").agg(F.array_sort(F.collect_set(

@@ -2,42 +2,50 @@
 
 Encoding segments each distinct marked word once per task and joins the ids back
 in the order of the text's words (see ``pieces``), which gives exactly the ids that
-the library gives for the whole text.  Both directions are column expressions: no
-row leaves its partition, and a lost task repeats only its own rows.
+the library gives for the whole text.  All are column expressions: no row leaves its
+partition, and a lost task repeats only its own rows.
 
 A null text is encoded as the empty text and null ids decode to the empty text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardloom.llm import pieces
 
 
+def _encoder(processor: sentencepiece.SentencePieceProcessor, end: bool) -> Callable[[str], np.ndarray]:
+    """Ids of a text, joined from the packed ids of its marked words."""
+
+    def packed(ids: list[int]) -> bytes:
+        return np.array(ids, np.int32).tobytes()
+
+    split = pieces.splitter(processor)
+    table = pieces.WordTable(lambda word: packed(pieces.segment(processor, word)))
+    last = packed([processor.eos_id()] if end else [])
+
+    def ids(text: str) -> np.ndarray:
+        table.trim()
+        return np.frombuffer(b"".join([*map(table.__getitem__, split(text)), last]), np.int32)
+
+    return ids
+
+
 def encode(text: Column, model: bytes, end: bool = True) -> Column:
     """Ids of ``text`` as ``array<int>``, followed by the model's end id if ``end``."""
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        processor = pieces.load(model)
-        split = pieces.splitter(processor)
-        table = pieces.WordTable(lambda word: pieces.segment(processor, word))
-        last = [processor.eos_id()] if end else []
-
-        def of(text: str) -> np.ndarray:
-            table.trim()
-            words = map(table.__getitem__, split(text))
-            return np.fromiter(chain(chain.from_iterable(words), last), np.int32)
-
+        encoded = _encoder(pieces.load(model), end)
         for batch in batches:
-            yield batch.map(of)
+            yield batch.map(encoded)
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -52,3 +60,17 @@ def decode(ids: Column, model: bytes) -> Column:
             yield batch.map(lambda row: processor.decode(row.tolist()))
 
     return text(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column, model: bytes, end: bool = True) -> Column:
+    """``ids`` of a text and the text ``decoded`` from them, by one model in one process."""
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        processor = pieces.load(model)
+        encoded = _encoder(processor, end)
+        for batch in batches:
+            ids = [*map(encoded, batch)]
+            yield pd.DataFrame({"ids": ids, "decoded": [processor.decode(row.tolist()) for row in ids]})
+
+    return both(F.coalesce(text, F.lit("")))

@@ -17,8 +17,8 @@ import sentencepiece
 MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
-#: Words and characters that one task keeps; beyond either the table starts anew.
-TABLE_WORDS = 300_000
+#: Words that one task keeps, and their characters; beyond either the table starts anew.
+TABLE_WORDS, TABLE_CHARACTERS = 300_000, 4_000_000
 LONGEST_KEPT_WORD = 200
 
 MARKED_WORDS = re.compile(" *[^ ]+| +")
@@ -80,13 +80,16 @@ class WordTable(dict):
 
     def __init__(self, value_of: Callable[[str], object]):
         self.value_of = value_of
+        self.characters = 0
 
     def __missing__(self, word: str):
         value = self.value_of(word)
         if len(word) <= LONGEST_KEPT_WORD:
             self[word] = value
+            self.characters += len(word)
         return value
 
     def trim(self) -> None:
-        if len(self) > TABLE_WORDS:
+        if len(self) > TABLE_WORDS or self.characters > TABLE_CHARACTERS:
             self.clear()
+            self.characters = 0

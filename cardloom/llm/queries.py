@@ -24,14 +24,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the text."""
-    model = pieces.model_bytes()
     encoded = table(spark, data_dir, "documents").select(
-        "doc_id", piece_codec.encode(F.col("text"), model).alias("ids"))
+        "doc_id", piece_codec.round_trip(F.col("text"), pieces.model_bytes()).alias("found"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(piece_codec.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -85,7 +84,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; one in seven is left out of the counts."""
     documents = table(spark, data_dir, "documents")
-    scored = language_model.score_texts(spark, documents.where(~left_out(7)), documents)
+    scored = language_model.score_texts(documents, ~left_out(7))
     return scored.withColumn("held_out", left_out(7))
 
 

@@ -40,14 +40,13 @@ def test_scores_and_exact_base(spark):
     shuffled = " ".join(rng.sample(texts[0].split(), 40))
     rows = [*enumerate(texts), (len(texts), shuffled), (0, texts[0])]
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    training = documents.where("doc_id % 7 <> 2")
     counts = Counter()
     for i, text in rows:
         if i % 7 != 2:
             counts.update([*(text or "").lower().split(), None])
     total = sum(counts.values())
-    found = language_model.score_texts(spark, training, documents).collect()
-    assert sorted(r.doc_id for r in found) == sorted({i for i, _ in rows})
+    found = language_model.score_texts(documents, F.col("doc_id") % 7 != 2).collect()
+    assert sorted(r.doc_id for r in found) == sorted(i for i, _ in rows)
     for row in found:
         tokens = [*(dict(rows)[row.doc_id] or "").lower().split(), None]
         base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens)
@@ -73,7 +72,7 @@ def test_rare_words_and_pairs_count_in_any_number_of_segments(spark, monkeypatch
                               + 0.9 * (level_count(single[b]) + 1) / unseen) for a, b in zip([None, *text], text))
 
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    for row in language_model.score_texts(spark, documents, documents).collect():
+    for row in language_model.score_texts(documents, F.lit(True)).collect():
         assert math.isclose(row.score, expected(tokens[row.doc_id]), rel_tol=0.03)
 
 
