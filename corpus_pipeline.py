@@ -44,9 +44,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every text, and whether decoding them restores the text."""
-    model = pieces.model_bytes()
-    encoded = docs.withColumn("token_ids", piece_codec.encode(F.col("text"), model))
-    return encoded.withColumn("restored", piece_codec.decode(F.col("token_ids"), model) == F.col("text"))
+    found = piece_codec.round_trip(F.col("text"), pieces.model_bytes())
+    return docs.withColumn("_pieces", found).select(
+        *docs.columns, F.col("_pieces.ids").alias("token_ids"),
+        (F.col("_pieces.decoded") == F.col("text")).alias("restored"))
 
 
 STAGES = [
