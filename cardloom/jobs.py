@@ -455,21 +455,25 @@ def set_manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_set_ids(T.set_manifest(spark, data_dir).select("set_id"))
 
 
-def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep good payloads, wrap each in a data envelope and land them: documents
-    are appended as one folder per set id; the manifest is overwritten."""
+def bronze_land(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep good payloads, wrap each in a data envelope and land them in ``folder``: documents
+    are appended, one folder per set id, and the manifest is replaced.  Fetches that landed
+    there before are not landed again; the rows are all documents in the folder."""
     from cardloom.sources.landing import good_payloads
 
-    run = new_run_dir(spark, "bronze_land")
+    folder = folder or f"{new_run_dir(spark, 'bronze_land')}/bronze"
+    cards = f"{folder}/cards"
+
+    def landed() -> DataFrame:
+        return spark.read.option("basePath", cards).schema(
+            "fetch_id bigint, document string, set_id string").json(cards)
+
     docs = good_payloads(T.set_fetches(spark, data_dir)).select("fetch_id", "set_id", "document")
-    docs.write.mode("append").partitionBy("set_id").json(f"{run}/bronze/cards")
-    T.set_manifest(spark, data_dir).write.mode("overwrite").parquet(f"{run}/bronze/all_sets")
-    landed = (
-        spark.read.option("basePath", f"{run}/bronze/cards")
-        .schema("fetch_id bigint, document string, set_id string")
-        .json(f"{run}/bronze/cards")
-    )
-    return landed.select("fetch_id", "set_id", "document")
+    if exists(spark, cards):
+        docs = docs.join(landed().select("fetch_id"), "fetch_id", "left_anti")
+    docs.write.mode("append").partitionBy("set_id").json(cards)
+    T.set_manifest(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/all_sets")
+    return landed().select("fetch_id", "set_id", "document")
 
 
 def pending_sets(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -490,13 +494,14 @@ def _land(spark: SparkSession, data_dir: str, run: str, folder: str) -> tuple[Da
         f"{run}/landing_plan",
     )
     write_set_files(plan, folder)
-    write_table(T.set_manifest(spark, data_dir), f"{run}/set_manifest")
+    T.set_manifest(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/_set_manifest")
     return plan, files.unionByName(T.card_folder(spark, folder, next_batch))
 
 
 def bronze_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land every pending set of the manifest as ``<set_id>.json`` in ``folder`` and report
-    the state of all sets.  Sets that have a file there are not landed again."""
+    the state of all sets.  Sets that have a file there are not landed again.  The manifest
+    itself is stored beside them, as ``_set_manifest``."""
     run = new_run_dir(spark, "bronze_landing")
     plan, _ = _land(spark, data_dir, run, folder or f"{run}/cards")
     return plan

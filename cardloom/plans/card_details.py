@@ -73,14 +73,10 @@ def _attack_elements(elements: DataFrame) -> DataFrame:
     )
 
 
-def attacks_flatten(elements: DataFrame) -> DataFrame:
-    """One row per object attack with a non-null name; damage stays text.
-
-    attack_id is numbered in (card_id, attack_pos) order without a
-    single-partition window (see :func:`cardloom.operators.keys.global_row_number`).
-    """
+def attack_rows(elements: DataFrame) -> DataFrame:
+    """One row per object attack with a non-null name; damage stays text."""
     a = F.col("attack")
-    rows = _attack_elements(elements).filter(C.is_json_object(a)).select(
+    return _attack_elements(elements).filter(C.is_json_object(a)).select(
         "card_id",
         F.col("attack_pos").cast("int").alias("attack_pos"),
         C.json_text(C.json_key(a, "name")).alias("name"),
@@ -88,7 +84,12 @@ def attacks_flatten(elements: DataFrame) -> DataFrame:
         C.json_text(C.json_key(a, "text")).alias("description"),
         F.try_variant_get(a, "$.convertedEnergyCost", "int").alias("converted_energy_cost"),
     ).filter(F.col("name").isNotNull())
-    return global_row_number(rows, ["card_id", "attack_pos"], "attack_id").select(
+
+
+def attacks_flatten(elements: DataFrame) -> DataFrame:
+    """The attack rows with attack_id, numbered in (card_id, attack_pos) order without a
+    single-partition window (see :func:`cardloom.operators.keys.global_row_number`)."""
+    return global_row_number(attack_rows(elements), ["card_id", "attack_pos"], "attack_id").select(
         "attack_id", "card_id", "attack_pos", "name", "damage", "description",
         "converted_energy_cost",
     )
@@ -133,27 +134,31 @@ def card_weaknesses(elements: DataFrame) -> DataFrame:
     return entries.groupBy("card_id", "type_name").agg(F.min_by("value", "pos").alias("value"))
 
 
-def type_names(elements: DataFrame) -> DataFrame:
-    """Every distinct type string named by a card's types, the cost arrays of
-    its attacks, or the type of its weaknesses."""
+def named_types(elements: DataFrame, *keep: str) -> DataFrame:
+    """``type_name`` for every type string named by a card's types, the cost arrays of its
+    attacks, or the type of its weaknesses, with repeats and the columns ``keep``."""
     e = F.col("element")
-    from_types = elements.select(F.explode(_array(e, "$.types")).alias("t"))
+    from_types = elements.select(*keep, F.explode(_array(e, "$.types")).alias("t"))
     from_costs = (
-        elements.select(F.explode(_array(e, "$.attacks")).alias("a"))
-        .select(F.explode(_array(F.col("a"), "$.cost")).alias("t"))
+        elements.select(*keep, F.explode(_array(e, "$.attacks")).alias("a"))
+        .select(*keep, F.explode(_array(F.col("a"), "$.cost")).alias("t"))
     )
     from_weak = (
-        elements.select(F.explode(_array(e, "$.weaknesses")).alias("w"))
-        .select(F.try_variant_get(F.col("w"), "$.type", "variant").alias("t"))
+        elements.select(*keep, F.explode(_array(e, "$.weaknesses")).alias("w"))
+        .select(*keep, F.try_variant_get(F.col("w"), "$.type", "variant").alias("t"))
     )
     return (
         from_types.unionByName(from_costs).unionByName(from_weak)
-        .select(_string(F.col("t")).alias("type_name"))
+        .select(*keep, _string(F.col("t")).alias("type_name"))
         .filter(F.col("type_name").isNotNull())
-        .distinct()
     )
 
 
+def type_names(elements: DataFrame) -> DataFrame:
+    """Every distinct type string that the cards name."""
+    return named_types(elements).distinct()
+
+
 def type_dictionary(elements: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """silver_types: (type_id, type_name); known names keep their ids."""
     return append_members(current, type_names(elements), "type_name", "type_id").select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.json_text import json_document
@@ -79,6 +79,41 @@ def landing_plan(manifest: DataFrame, fetches: DataFrame, card_files: DataFrame)
     )
 
 
+def classify_fetches(fetches: DataFrame, listed: DataFrame, landed: DataFrame) -> DataFrame:
+    """``fetch_id, set_id, fetched_at, outcome, document`` of every fetch, taken in time order.
+
+    A set lands once, with its first readable good payload; fetches after it, or of a set in
+    ``landed``, find it ``already_landed``.  ``document`` is the payload in a ``data`` envelope,
+    its text unchanged, for the fetches that landed.  ``listed`` has distinct set ids."""
+    order = F.struct("fetched_at", "fetch_id")
+    checked = fetches.select(
+        "fetch_id", "set_id", "fetched_at", order.alias("at"), (F.col("status") == 200).alias("ok"),
+        F.when(F.col("status") == 200, json_document()).isNotNull().alias("readable"))
+    before = listed.join(landed.select("set_id", F.lit(True).alias("before")), "set_id", "left")
+    first = checked.where("ok and readable").groupBy("set_id").agg(F.min("at").alias("landed_at"))
+    known = checked.join(before.select("set_id", F.lit(True).alias("listed"), "before"), "set_id", "left").join(
+        first, "set_id", "left")
+    outcome = (
+        F.when(F.col("listed").isNull(), "unlisted")
+        .when(F.col("before") | (F.col("landed_at") < F.col("at")), "already_landed")
+        .when(~F.col("ok"), "failed").when(~F.col("readable"), "unreadable").otherwise("landed"))
+    classed = known.select("fetch_id", "set_id", "fetched_at", outcome.alias("outcome"))
+    bodies = fetches.select("fetch_id", F.concat(F.lit('{"data":'), "body", F.lit("}")).alias("document"))
+    wanted = classed.where("outcome = 'landed'").select("fetch_id").join(bodies, "fetch_id")
+    return classed.join(wanted, "fetch_id", "left")
+
+
+def landings_by_day(classed: DataFrame, waiting: int) -> DataFrame:
+    """Fetches of each day by outcome, and how many sets are left at its end.
+
+    ``waiting`` sets were to be landed before the first day.  The window has one row for a day."""
+    outcomes = ["unlisted", "already_landed", "failed", "unreadable", "landed"]
+    days = classed.groupBy(F.col("fetched_at").cast("date").alias("run_date")).agg(
+        F.count("*").alias("fetches"), *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("pending", F.lit(waiting) - F.sum("landed").over(so_far))
+
+
 def write_set_files(plan: DataFrame, folder: str) -> None:
     """Write each newly landed document of the plan as ``<set_id>.json`` in ``folder``.
 

@@ -11,7 +11,7 @@ pushdown reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.workspace import configure
@@ -33,18 +33,50 @@ def card_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_files").select(*CARD_FILES)
 
 
+def stored_name() -> Column:
+    """The name of the file that a row was read from, as it is on disk.
+
+    Spark gives it percent-encoded, except for ``+``."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def card_folder(spark: SparkSession, folder: str, batch_no: int = 1) -> DataFrame:
     """A folder of ``*.json`` card files, as rows of ``card_files`` in one landing run."""
     configure(spark)
     files = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=True)
     return files.select(
         F.lit(batch_no).cast("int").alias("batch_no"),
-        F.col("_metadata.file_name").alias("file_name"),
+        stored_name().alias("file_name"),
         F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
 
 
+#: Columns of a CSV feed that are looked at; more are ignored.
+CSV_COLUMNS = 32
+
+
+def price_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of ``*.csv`` price feeds, as rows of ``price_feed`` that landed at one moment.
+
+    Each file's own header says where its columns are.  A file is read by one task, so its rows
+    keep their order, and a column it lacks is NULL."""
+    configure(spark)
+    names = [f"c{k}" for k in range(CSV_COLUMNS)]
+    rows = spark.read.schema(", ".join(f"{name} string" for name in names)).options(
+        quote='"', escape='"', multiLine="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        pathGlobFilter="*.csv").csv(folder).select(
+        stored_name().alias("feed_file"), F.monotonically_increasing_id().alias("at"), F.array(*names).alias("fields"))
+    headers = rows.groupBy("feed_file").agg(F.min("at").alias("top"), F.min_by("fields", "at").alias("header"))
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name)
+
+    return rows.join(headers, "feed_file").where("at > top").select(
+        "feed_file", (F.col("at") - F.col("top")).alias("line_no"), field("card_id"), field("set_id"),
+        field("market_price_usd"), F.lit(0).cast("timestamp").alias("landed_at"))
+
+
 def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_feed").select(*PRICE_FEED)
 
