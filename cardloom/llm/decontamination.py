@@ -127,7 +127,12 @@ def find_benchmark_items(
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         "id is not null and text is not null")
-    places = texts.select("id", F.posexplode(shingles(words(F.col("text")), length)).alias("place", "shingle"))
+    # An item of fewer words is one shingle of its own length, so texts need those too.
+    lengths = sorted({length, *(r.size for r in items.where(F.col("size") < length).select("size").distinct().collect())})
+    places = texts.select("id", words(F.col("text")).alias("words")).select("id", F.explode(F.array(*(
+        shingles(F.col("words"), n) for n in lengths))).alias("shingles")).select(
+        "id", F.posexplode("shingles").alias("place", "shingle")) if len(lengths) > 1 else texts.select(
+        "id", F.posexplode(shingles(words(F.col("text")), length)).alias("place", "shingle"))
     starts = places.join(parts, "shingle").select(
         "id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "size")
     per_text = starts.groupBy("id").agg(F.collect_set(F.struct("start", "size")).alias("windows"))

@@ -38,7 +38,7 @@ LETTER_RUNS = re.compile(r"[^\W\d_]+")
 def words(text: str) -> list[str]:
     """Lower-case runs of letters; none if the text has no letter."""
     found = LETTER_RUNS.findall(text.lower())
-    return found if any(map(str.isalpha, found)) else []
+    return found if any(char.isalpha() for word in found for char in word) else []
 
 
 def subwords(word: str) -> list[int]:

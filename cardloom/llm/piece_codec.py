@@ -14,28 +14,31 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardloom.llm import pieces
 
 
-def _encoder(processor: sentencepiece.SentencePieceProcessor, end: bool) -> Callable[[str], np.ndarray]:
-    """Ids of a text, joined from the packed ids of its marked words."""
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
 
-    def packed(ids: list[int]) -> bytes:
-        return np.array(ids, np.int32).tobytes()
 
-    split = pieces.splitter(processor)
-    table = pieces.WordTable(lambda word: packed(pieces.segment(processor, word)))
-    last = packed([processor.eos_id()] if end else [])
+class Codec:
+    """Encodes and decodes the texts of one task; ids of distinct marked words are kept."""
 
-    def ids(text: str) -> np.ndarray:
-        table.trim()
-        return np.frombuffer(b"".join([*map(table.__getitem__, split(text)), last]), np.int32)
+    def __init__(self, model: bytes, end: bool = True):
+        self.processor = pieces.load(model)
+        self.split = pieces.splitter(self.processor)
+        self.words = pieces.WordTable(lambda word: _packed(pieces.segment(self.processor, word)))
+        self.last = _packed([self.processor.eos_id()] if end else [])
 
-    return ids
+    def encode(self, text: str) -> np.ndarray:
+        self.words.trim()
+        return np.frombuffer(b"".join([*map(self.words.__getitem__, self.split(text)), self.last]), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self.processor.decode(ids.tolist())
 
 
 def encode(text: Column, model: bytes, end: bool = True) -> Column:
@@ -43,9 +46,9 @@ def encode(text: Column, model: bytes, end: bool = True) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoded = _encoder(pieces.load(model), end)
+        codec = Codec(model, end)
         for batch in batches:
-            yield batch.map(encoded)
+            yield batch.map(codec.encode)
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -55,22 +58,24 @@ def decode(ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        processor = pieces.load(model)
+        codec = Codec(model)
         for batch in batches:
-            yield batch.map(lambda row: processor.decode(row.tolist()))
+            yield batch.map(codec.decode)
 
     return text(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def round_trip(text: Column, model: bytes, end: bool = True) -> Column:
-    """``ids`` of a text and the text ``decoded`` from them, by one model in one process."""
+def round_trip(text: Column, model: bytes, columns: str, of: Callable[[str, np.ndarray, str], tuple],
+               end: bool = True) -> Column:
+    """Encode ``text`` and decode it again, and keep what ``of`` makes of text, ids and decoded text.
+
+    ``columns`` declares the fields that ``of`` returns.  Only these leave the task's Python
+    process, so long texts needn't be held there and in the JVM at once."""
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        processor = pieces.load(model)
-        encoded = _encoder(processor, end)
+    @F.pandas_udf(columns)
+    def kept(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec, names = Codec(model, end), [column.split()[0] for column in columns.split(", ")]
         for batch in batches:
-            ids = [*map(encoded, batch)]
-            yield pd.DataFrame({"ids": ids, "decoded": [processor.decode(row.tolist()) for row in ids]})
+            yield pd.DataFrame([of(text, ids := codec.encode(text), codec.decode(ids)) for text in batch], columns=names)
 
-    return both(F.coalesce(text, F.lit("")))
+    return kept(F.coalesce(text, F.lit("")))

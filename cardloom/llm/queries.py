@@ -5,6 +5,9 @@ returns one row per document or vector unless it says otherwise."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +27,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the text."""
-    encoded = table(spark, data_dir, "documents").select(
-        "doc_id", piece_codec.round_trip(F.col("text"), pieces.model_bytes()).alias("found"))
-    return encoded.select(
-        "doc_id",
-        F.size("found.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("found.decoded", 256).alias("decoded_sha256"),
-    )
+
+    def digests(_: str, ids: np.ndarray, decoded: str) -> tuple[int, str, str]:
+        return (len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
+                sha256(decoded.encode("utf-8", "replace")).hexdigest())
+
+    found = piece_codec.round_trip(F.col("text"), pieces.model_bytes(),
+                                   "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+    return table(spark, data_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

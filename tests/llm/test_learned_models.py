@@ -22,13 +22,14 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 def test_language_of_texts_without_letters(spark):
     rows = [(i, "the cat and the dog" if i % 2 else "le chat et le chien", "en" if i % 2 else "fr")
-            for i in range(60)] + [(60, None, "en"), (61, "", None), (62, "12 34", "fr"), (63, "le chien", None)]
+            for i in range(60)] + [(60, None, "en"), (61, "", None), (62, "12 34", "fr"), (63, "le chien", None),
+            (64, "10 m² x²", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language_id.fit(df)
     found = {r.doc_id: (r.p.language, r.p.accepted) for r in df.select(
         "doc_id", language_id.predict(F.col("text"), model).alias("p")).collect()}
     assert found[60] == found[61] == found[62] == ("und", False)
-    assert (found[0][0], found[1][0], found[63][0]) == ("fr", "en", "fr")
+    assert (found[0][0], found[1][0], found[63][0]) == ("fr", "en", "fr") and found[64][0] != "und"
     assert language_id.fit(df.where("lang is null")) is None
     assert df.select(language_id.predict(F.col("text"), None)["language"]).distinct().first()[0] == "und"
 

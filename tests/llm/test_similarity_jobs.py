@@ -104,13 +104,13 @@ def test_benchmark_items_are_found_in_documents(spark):
     docs = {
         1: f"{text(50)} {items[0].upper()}! {text(50)}", 2: f"{text(9)} {' '.join(near)}", 3: text(200),
         4: " ".join(items[2].split()[:12]) + " " + text(40), 5: None, 6: "", 7: items[5], 8: "two, words.",
-        9: f"{text(2000)} {items[0]} {items[6]}",
+        9: f"{text(2000)} {items[0]} {items[6]}", 10: f"{text(40)} Two words {text(40)}",
     }
     df = spark.createDataFrame([*docs.items(), (None, items[0]), (7, items[5])], "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     rows = decontamination.find_benchmark_items(df, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in rows) == [(1, 0), (2, 1), (7, 5), (8, 20), (9, 0), (9, 6)]
-    assert {r.first_word for r in rows if r.doc_id == 1} == {50}
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(1, 0), (2, 1), (7, 5), (8, 20), (9, 0), (9, 6), (10, 20)]
+    assert {r.doc_id: r.first_word for r in rows if r.doc_id in (1, 10)} == {1: 50, 10: 40}
     assert all(r.similarity == 1 for r in rows if r.doc_id != 2)
     assert decontamination.find_benchmark_items(df.limit(0), benchmark).isEmpty()
     assert decontamination.find_benchmark_items(df, benchmark.limit(0)).isEmpty()
