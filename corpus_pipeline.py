@@ -44,10 +44,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every text, and whether decoding them restores the text."""
-    found = piece_codec.round_trip(F.col("text"), pieces.model_bytes())
-    return docs.withColumn("_pieces", found).select(
-        *docs.columns, F.col("_pieces.ids").alias("token_ids"),
-        (F.col("_pieces.decoded") == F.col("text")).alias("restored"))
+    found = piece_codec.round_trip(
+        F.col("text"), pieces.model_bytes(), "token_ids array<int>, restored boolean",
+        lambda text, ids, decoded: (ids, decoded == text))
+    return docs.withColumn("_pieces", found).select(*docs.columns, "_pieces.*")
 
 
 STAGES = [
