@@ -74,10 +74,6 @@ def json_key(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
-def is_json_null(v: Column) -> Column:
-    return F.is_variant_null(v)
-
-
 def json_text(v: Column) -> Column:
     """Text of a JSON value: strings as they are, other values as compact JSON;
     SQL NULL for an absent key or a JSON null."""
@@ -171,10 +167,6 @@ def hp_parse(v: Column) -> Column:
 # ---------------------------------------------------------------- prices
 
 
-def price_is_decimal_text(text: Column | str) -> Column:
-    return F.coalesce(_c(text).rlike(_DECIMAL_TEXT), F.lit(False))
-
-
 def price_cast(text: Column | str) -> Column:
     """Price text to decimal(10,2), rounding half away from zero.
 
@@ -213,11 +205,6 @@ def damage_number(damage: Column | str) -> Column:
     return F.when(digits != "", digits).try_cast("int")
 
 
-def round_half_away(x: Column, scale: int = 2) -> Column:
-    """Round a decimal half away from zero (Spark's ``round`` on decimals is HALF_UP)."""
-    return F.round(x, scale)
-
-
 # Reference SQL over the landed card files (registered as a view under its name).
 
 # Set id and display name of every listed card file name.

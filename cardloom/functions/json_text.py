@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The column ``body`` as VARIANT if it is exactly one JSON document, else NULL.  Text that
-# is one element of an array and also one member of an object has nothing behind it.
-JSON_DOCUMENT_SQL = """CASE WHEN json_array_length(concat('[', body, ']')) = 1
-            THEN try_variant_get(try_parse_json(concat('{"d":', body, '}')), '$.d', 'variant') END"""
+#: Text that stands behind a document while it is parsed, and in no document itself.
+END = "end of document 5f0e6c1b"
+
+# The column ``body`` as VARIANT if it is exactly one JSON document, else NULL.  The text is
+# parsed once, as the first element of an array: only one whole document lets the end follow it.
+JSON_DOCUMENT_SQL = f"""element_at(transform(
+    array(try_parse_json(concat('[', body, ',"{END}"]'))),
+    v -> CASE WHEN try_variant_get(v, '$[1]', 'string') = '{END}' THEN try_variant_get(v, '$[0]', 'variant') END), 1)"""
 
 
 def json_document() -> Column:

@@ -46,41 +46,6 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, child_name: s
     )
 
 
-def not_null_violations(df: DataFrame, table_name: str, key: str,
-                        columns: Sequence[str]) -> DataFrame:
-    parts = [
-        df.filter(F.col(c).isNull()).select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(f"not_null:{c}").alias("check_name"),
-            F.col(key).cast("string").alias("key_value"),
-        )
-        for c in columns
-    ]
-    return _union(parts, df)
-
-
-def length_violations(df: DataFrame, table_name: str, key: str,
-                      limits: dict[str, int]) -> DataFrame:
-    parts = [
-        df.filter(F.char_length(F.col(c)) > n).select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(f"max_length:{c}").alias("check_name"),
-            F.col(key).cast("string").alias("key_value"),
-        )
-        for c, n in limits.items()
-    ]
-    return _union(parts, df)
-
-
-def check_violations(df: DataFrame, table_name: str, key: str, name: str, ok) -> DataFrame:
-    """Rows where the check condition is false (NULL passes, as in SQL CHECK)."""
-    return df.filter(~F.coalesce(ok, F.lit(True))).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(name).alias("check_name"),
-        F.col(key).cast("string").alias("key_value"),
-    )
-
-
 def _union(parts: list[DataFrame], like: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -117,16 +117,6 @@ def price_update(cards: DataFrame, winners: DataFrame) -> DataFrame:
     ).drop("_new")
 
 
-def apply_feed(cards: DataFrame, price_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cards with prices and winning line, per-file gate)."""
-    lines = feed_lines(price_feed)
-    gate = file_gate(lines)
-    # Aggregate first: the winners table has one row per named card id, and the
-    # left join from the cards then drops ids unknown to the catalogue.
-    winners = last_prices(accepted_lines(lines, gate))
-    return price_update(cards, winners), gate
-
-
 def match_counts(counts: DataFrame, cards: DataFrame, gate: DataFrame) -> DataFrame:
     """Per feed file: lines naming a known card (several per card counted) and
     the distinct cards they name, from the (file, card) counts of

@@ -11,14 +11,11 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions import cards as C
 from cardloom.operators.keys import append_members
-from cardloom.plans import card_files as CF
 
 LAST_FIELDS = ["name", "hp", "rarity"]
 FIRST_FIELDS = ["supertype", "artist_name", "set_id", "flavor_text"]
@@ -32,25 +29,6 @@ SILVER_CARD_SCHEMA = (
 )
 
 
-@dataclass
-class ParsedBatch:
-    """Card files of one load, parsed and validated once."""
-
-    parsed: DataFrame      # one row per listed file, with kind and card list
-    projected: DataFrame   # one row per element of every card list
-    outcomes: DataFrame    # one row per listed file: loaded / skipped / rejected
-    records: DataFrame     # accepted records, with their order key
-
-
-def parse_batch(card_files: DataFrame) -> ParsedBatch:
-    listed = CF.listed_files(card_files)
-    parsed = CF.parse_documents(listed)
-    projected = CF.project_cards(CF.card_elements(parsed))
-    outcomes = CF.file_outcomes(parsed, projected)
-    records = CF.accepted_records(projected, outcomes)
-    return ParsedBatch(parsed, projected, outcomes, records)
-
-
 def card_state_rows(records: DataFrame) -> DataFrame:
     """Shape accepted records as mergeable card-state rows (one per record).
 
