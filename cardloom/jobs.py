@@ -494,14 +494,14 @@ def _land(spark: SparkSession, data_dir: str, run: str, folder: str) -> tuple[Da
         f"{run}/landing_plan",
     )
     write_set_files(plan, folder)
-    T.set_manifest(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/_set_manifest")
+    T.set_manifest(spark, data_dir).write.mode("overwrite").parquet(f"{folder.rstrip('/')}_manifest")
     return plan, files.unionByName(T.card_folder(spark, folder, next_batch))
 
 
 def bronze_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land every pending set of the manifest as ``<set_id>.json`` in ``folder`` and report
     the state of all sets.  Sets that have a file there are not landed again.  The manifest
-    itself is stored beside them, as ``_set_manifest``."""
+    itself replaces the one in ``<folder>_manifest``."""
     run = new_run_dir(spark, "bronze_landing")
     plan, _ = _land(spark, data_dir, run, folder or f"{run}/cards")
     return plan
