@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -75,9 +75,39 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes],
         yield batch(lang)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed by their bytes from the lowest to the highest in use."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4)[:, :width]
+    return bytes([width]) + zlib.compress(planes.T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 4), np.uint8)
+    numbers[:, :data[0]] = planes.T
+    return numbers.view("<u4").ravel()
+
+
+NUMBERED = "lang string, words binary, places binary"
+
+
+def _number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches to store, so that later readings needn't divide the texts again."""
+    for lang, distinct, places in _batches(frames):
+        yield pd.DataFrame({"lang": [lang], "words": [b" ".join(distinct)], "places": [_packed(places)]})
+
+
+def _numbered(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """Stored batches, as :func:`_batches` gave them."""
+    for frame in frames:
+        for lang, distinct, places in zip(frame.lang, frame.words, frame.places):
+            yield lang, distinct.split(b" "), _unpacked(places).astype(np.int32)
+
+
 def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each word occurs, and under a null word how many there are."""
-    for lang, distinct, places in _batches(frames):
+    for lang, distinct, places in _numbered(frames):
         n = np.bincount(places, minlength=len(distinct))[1:]
         yield pd.DataFrame({"lang": lang, "phrase": [None, *(w.decode() for w in distinct[1:])],
                             "n": np.concatenate([[n.sum()], n])})
@@ -88,50 +118,61 @@ def _hashes(lang: str, distinct: list[bytes]) -> np.ndarray:
         np.array([zlib.crc32(lang.encode("utf-8", "replace"))], np.uint64))
 
 
-class Windows:
-    """Distinct windows of a batch, how often each occurs, and hashes of their first words."""
-
-    def __init__(self, lang: str, distinct: list[bytes], places: np.ndarray):
-        places = np.append(places, np.zeros(LONGEST, np.int32))
-        starts = np.flatnonzero((places[:-1] > 0) & (places[1:] > 0))
-        rows = np.empty((LONGEST, len(starts)), np.int32)
-        inside = np.ones(len(starts), bool)
-        for k in range(LONGEST):
-            rows[k] = places[np.minimum(starts + k, len(places) - 1)] * inside
-            inside &= rows[k] > 0
-        rows = rows[:, np.lexsort(rows[::-1])]
-        first = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[:len(starts)])
-        self.rows = rows[:, first]
-        self.n = np.diff(np.append(first, len(starts)))
-        self.hashes = _hashes(lang, distinct)
-
-    def prefixes(self) -> Iterator[np.ndarray]:
-        """Hashes of the first word, the first two and so on."""
-        total = np.zeros(self.rows.shape[1], np.uint64)
-        for row in self.rows:
-            total = mix(total ^ self.hashes[row])
-            yield total
-
-
-def _heavy_prefixes(texts: DataFrame, counts: DataFrame) -> list[np.ndarray]:
+def _windows(places: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """A column of word numbers for each place that starts a phrase with a word of ``among``.
+
+    Behind a cut all numbers are 0."""
+    starts = np.flatnonzero(among[places[:-1]] & (places[:-1] > 0) & (places[1:] > 0))
+    rows = np.empty((LONGEST, len(starts)), np.int32)
+    inside = np.ones(len(starts), bool)
+    for k in range(LONGEST):
+        rows[k] = places[np.minimum(starts + k, len(places) - 1)] * inside
+        inside &= rows[k] > 0
+    return rows
+
+
+def _prefixes(rows: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of the first word of each window, of the first two and so on."""
+    total = np.zeros(rows.shape[1], np.uint64)
+    for row in rows:
+        total = mix(total ^ hashes[row])
+        yield total
+
+
+def _order(rows: np.ndarray, distinct: int) -> np.ndarray:
+    """The order of windows by their words, from the first on.
+
+    Words are joined to one number for as long as it fits; then its rank takes its place."""
+    key, top = rows[0].astype(np.int64), distinct
+    for row in rows[1:]:
+        if top * distinct >= 2**63:
+            order = np.argsort(key)
+            ranks = np.cumsum(np.append(False, np.diff(key[order]) > 0)[:len(key)])
+            key[order] = ranks
+            top = len(key) + 1
+        key = key * distinct + row
+        top *= distinct
+    return np.argsort(key)
+
+
+def _heavy_prefixes(batches: DataFrame, counts: DataFrame) -> list[np.ndarray]:
     """For each length, hashes of the prefixes that more places start with than a subtree holds.
 
     There is at most one for every ``SUBTREE_PLACES`` words of text and length."""
     words = counts.where(F.col("n") > SUBTREE_PLACES).where("phrase is not null").select("lang", "phrase").toPandas()
     found = [np.array([mix(_hashes(lang, [word.encode()]))[0] for lang, word in zip(words.lang, words.phrase)], np.uint64)]
     while len(found[-1]) and len(found) < LONGEST - 1:
-        heavy = found[-1]
+        first, heavy, size = found[0], found[-1], len(found)
 
         def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in _batches(frames):
-                windows = Windows(*batch)
-                for shorter, prefixes in pairwise(windows.prefixes()):
-                    inside = np.isin(shorter, heavy)
-                    prefix, place = np.unique(prefixes[inside], return_inverse=True)
-                    yield pd.DataFrame({"prefix": prefix.view(np.int64),
-                                        "n": np.bincount(place, windows.n[inside], len(prefix)).astype(np.int64)})
-
-        longer = texts.mapInPandas(count, "prefix long, n long").groupBy("prefix").agg(
+            for lang, distinct, places in _numbered(frames):
+                hashes = _hashes(lang, distinct)
+                rows = _windows(places, np.isin(mix(hashes), first))
+                *_, shorter, longer = islice(_prefixes(rows, hashes), size + 1)
+                prefix, n = np.unique(longer[np.isin(shorter, heavy)], return_counts=True)
+                yield pd.DataFrame({"prefix": prefix.view(np.int64), "n": n})
+
+        longer = batches.mapInPandas(count, "prefix long, n long").groupBy("prefix").agg(
             F.sum("n").alias("n")).where(F.col("n") > SUBTREE_PLACES).select("prefix").toPandas()
         found.append(longer.prefix.to_numpy(np.int64).view(np.uint64))
     return found
@@ -140,29 +181,20 @@ def _heavy_prefixes(texts: DataFrame, counts: DataFrame) -> list[np.ndarray]:
 PARTS = "lang string, depth int, part long, words binary, places binary, n binary"
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32, compressed by their bytes from the lowest to the highest in use."""
-    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
-    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4)[:, :width]
-    return bytes([width]) + zlib.compress(planes.T.tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    numbers = np.zeros((planes.shape[1], 4), np.uint8)
-    numbers[:, :data[0]] = planes.T
-    return numbers.view("<u4").ravel()
-
-
 def _deal(heavy: list[np.ndarray], parts: int) -> Callable:
     """Windows of each batch, dealt out by prefixes short enough for a subtree."""
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _batches(frames):
-            windows, distinct = Windows(*batch), np.array(batch[1], object)
-            depth = np.ones(len(windows.n), np.int64)
-            prefix = np.empty(len(windows.n), np.uint64)
-            for k, hashes in enumerate(windows.prefixes(), 1):
+        for lang, distinct, places in _numbered(frames):
+            windows = _windows(places, np.ones(len(distinct), bool))
+            windows = windows[:, _order(windows, len(distinct))]
+            new = np.append(True, (windows[:, 1:] != windows[:, :-1]).any(axis=0))[:windows.shape[1]]
+            first = np.flatnonzero(new)
+            n = np.diff(np.append(first, len(new)))
+            windows = windows[:, first]
+            depth = np.ones(len(n), np.int64)
+            prefix = np.empty(len(n), np.uint64)
+            for k, hashes in enumerate(_prefixes(windows, _hashes(lang, distinct)), 1):
                 here = depth == k
                 prefix[here] = hashes[here]
                 if k > len(heavy) or not len(heavy[k - 1]):
@@ -170,15 +202,16 @@ def _deal(heavy: list[np.ndarray], parts: int) -> Callable:
                 depth[here & np.isin(hashes, heavy[k - 1])] += 1
             part = (prefix % np.uint64(parts)).astype(np.int64) * (LONGEST + 1) + depth
             order, own, rows = np.argsort(part, kind="stable"), np.zeros(len(distinct), np.int32), []
+            distinct = np.array(distinct, object)
             for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 if len(places):
-                    held = windows.rows[:, places].ravel()
+                    held = windows[:, places].ravel()
                     own[:] = 0
                     own[held] = 1
                     used = np.flatnonzero(own)
                     own[used] = np.arange(len(used))
-                    rows.append((batch[0], int(depth[places[0]]), int(part[places[0]]), b" ".join(distinct[used]),
-                                 _packed(own[held]), _packed(windows.n[places])))
+                    rows.append((lang, int(depth[places[0]]), int(part[places[0]]), b" ".join(distinct[used]),
+                                 _packed(own[held]), _packed(n[places])))
             yield pd.DataFrame(rows, columns=[column.split()[0] for column in PARTS.split(", ")])
 
     return deal
@@ -197,7 +230,7 @@ def _subtree(least: int) -> Callable:
             own = np.fromiter(map(numbers.__getitem__, names.split(b" ")), np.int32)
             rows.append(own[_unpacked(places)].reshape(LONGEST, -1))
         rows, n = np.concatenate(rows, axis=1), np.concatenate([*map(_unpacked, group.n)]).astype(np.int64)
-        order = np.lexsort(rows[::-1])
+        order = _order(rows, len(numbers))
         rows, n = rows[:, order], n[order]
         distinct, found = [*numbers], []
         new = np.zeros(len(n), bool)
@@ -225,15 +258,16 @@ def count_phrases(
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(language_col), F.lit(UNKNOWN)).alias("lang"),
                              F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    batches = write_table(texts.mapInPandas(_number, NUMBERED), new_run_dir(spark, "collocations"))
     counts = write_table(
-        texts.mapInPandas(_count_words, "lang string, phrase string, n long").groupBy("lang", "phrase")
+        batches.mapInPandas(_count_words, "lang string, phrase string, n long").groupBy("lang", "phrase")
         .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull()),
         new_run_dir(spark, "collocations"))
     totals = counts.where("phrase is null").select("lang", F.col("n").alias("total"))
     single = counts.where("phrase is not null")
 
     parts = (totals.agg(F.sum("total")).first()[0] or 0) // SUBTREE_PLACES + 1
-    dealt = texts.mapInPandas(_deal(_heavy_prefixes(texts, counts), parts), PARTS)
+    dealt = batches.mapInPandas(_deal(_heavy_prefixes(batches, counts), parts), PARTS)
     phrases = dealt.groupBy("lang", "part").applyInPandas(_subtree(least), PHRASES).groupBy(
         "lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return write_table(single.select("lang", "phrase", F.lit(1).alias("size"), "n").union(phrases),

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cardloom.llm import collocations
@@ -65,3 +66,12 @@ def test_no_phrases_without_texts(spark):
     documents = spark.createDataFrame([], "text string, lang string")
     phrases, totals = collocations.count_phrases(documents)
     assert collocations.best_phrases(collocations.score_phrases(phrases, totals), 5).isEmpty()
+
+
+@pytest.mark.parametrize("distinct", [3, 70_000, 2**31 - 1])
+def test_windows_are_ordered_by_their_words(distinct):
+    rng = np.random.default_rng(1)
+    rows = np.where(rng.random((5, 2000)) < 0.7, rng.integers(0, 3, (5, 2000)), rng.integers(0, distinct, (5, 2000)))
+    rows = rows.astype(np.int32)
+    assert (rows[:, collocations._order(rows, distinct)] == rows[:, np.lexsort(rows[::-1])]).all()
+    assert len(collocations._order(rows[:, :0], distinct)) == 0
