@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.plans import audits as A
+from cardloom.plans import card_details as D
 from cardloom.plans import card_files as CF
+from cardloom.plans import evolution, knockouts, schema_profile
 from cardloom.plans import loads as L
 from cardloom.plans import price_history as H
 from cardloom.plans import prices as P
@@ -117,6 +119,32 @@ def member_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.where("variants > 1").drop("variants")
 
 
+def evolution_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card names by evolution family, with the steps from each name back to a first form."""
+    run = new_run_dir(spark, "evolution_families")
+    silver = L.silver_load(T.card_files(spark, data_dir), f"{run}/silver")
+    extras = D.card_extras(silver.first_elements).select("card_id", "evolves_from")
+    return evolution.evolution_families(silver.cards.join(extras, "card_id", "left"), run)
+
+
+def card_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and value types of all landed card documents, run by run, rejected files too."""
+    parsed = CF.parse_documents(CF.listed_files(T.card_files(spark, data_dir)))
+    return schema_profile.schema_profile(CF.card_elements(parsed), new_run_dir(spark, "card_schema_profile"))
+
+
+def knockout_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each card, how many cards can knock it out with one attack, and the cheapest of them."""
+    run = new_run_dir(spark, "knockout_counters")
+    silver = L.silver_load(T.card_files(spark, data_dir), f"{run}/silver")
+    cards = L.price_load(silver.cards, T.price_feed(spark, data_dir), f"{run}/prices").cards
+    elements = write_table(silver.last_elements, f"{run}/card_elements")
+    damage = D.damage_stats(D.attack_rows(elements), cards).select("card_id", F.col("max_attack_damage").alias("damage"))
+    attackers = write_table(cards.select("card_id", "market_price").join(damage, "card_id"), f"{run}/attackers")
+    return knockouts.knockout_counters(
+        attackers, D.card_type_names(elements), cards.select("card_id", "hp"), D.card_weaknesses(elements))
+
+
 def landing_replay(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the fetch log into ``folder`` and report each day's landings and backlog.
 
