@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from cardloom.plans import audits as A
 from cardloom.plans import card_details as D
 from cardloom.plans import card_files as CF
-from cardloom.plans import evolution, knockouts, schema_profile
+from cardloom.plans import evolution, knockouts, publishing, schema_profile
 from cardloom.plans import loads as L
 from cardloom.plans import price_history as H
 from cardloom.plans import prices as P
 from cardloom.plans import replay as R
+from cardloom.plans import set_details as SD
 from cardloom.plans import silver as S
 from cardloom.sources import landing
 from cardloom.sources import tables as T
@@ -133,6 +134,23 @@ def card_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_profile.schema_profile(CF.card_elements(parsed), new_run_dir(spark, "card_schema_profile"))
 
 
+def catalog_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every card with its set's name, types, attacks, weaknesses and current price.
+
+    Also writes them to ``folder`` as one document for each set, ``<set_id>.json``.  A document
+    that is there already stays, so each issue of the catalogue needs a new folder."""
+    run = new_run_dir(spark, "catalog_publish")
+    silver = L.silver_load(T.card_files(spark, data_dir), f"{run}/silver")
+    sets = SD.set_enrich(silver.sets, T.set_manifest(spark, data_dir)).select("set_id", F.col("name").alias("set_name"))
+    cards = L.price_load(silver.cards, T.price_feed(spark, data_dir), f"{run}/prices").cards
+    elements = write_table(silver.last_elements, f"{run}/card_elements")
+    nested = write_table(publishing.nested_cards(
+        cards.join(D.card_extras(silver.first_elements), "card_id", "left").join(sets, "set_id"), elements), f"{run}/cards")
+    documents = publishing.set_documents(nested, silver.sets.select("set_id"))
+    landing.write_set_files(documents.withColumn("state", F.lit("landed_now")), folder or f"{run}/documents")
+    return nested.select("card_id", "set_id", "set_name", "types", "attacks", "weaknesses", "market_price")
+
+
 def knockout_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each card, how many cards can knock it out with one attack, and the cheapest of them."""
     run = new_run_dir(spark, "knockout_counters")
