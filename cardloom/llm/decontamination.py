@@ -1,7 +1,7 @@
 """Find benchmark items in documents.
 
-A document is looked at in windows as long as an item.  Windows and items get 64-bit
-SimHash fingerprints of their words.  Fingerprints are cut into blocks, and each block has
+A document is looked at in windows as long as an item, and each is compared with the items
+of that length.  Windows and items get 64-bit SimHash fingerprints of their words.  Fingerprints are cut into blocks, and each block has
 a number of bits that may differ in it.  Two fingerprints that differ more in every block
 are further apart than the radius, so a join of the windows' blocks with all allowed
 variants of the items' blocks finds every pair within it.  The weighted similarity of the
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from cardloom.workspace import new_run_dir, write_table
 
 #: Bits of each block and how many of them may differ.  Windows similar enough differ in
-#: 5 of their 64 bits on average and hardly ever in more than the radius.
-BLOCKS = ((13, 3), (13, 2), (13, 2), (13, 2), (12, 2))
+#: 5 to 9 of their 64 bits on average and hardly ever in more than the radius.
+BLOCKS = ((13, 4), (13, 3), (13, 3), (13, 3), (12, 3))
 RADIUS = sum(differing + 1 for _, differing in BLOCKS) - 1
 #: Rows of item shingles up to which they are sent to all workers.
 BROADCAST_ROWS = 200_000
@@ -139,19 +139,20 @@ def find_benchmark_items(
     windows = write_table(
         texts.join(per_text, "id").withColumn("words", words(F.col("text")))
         .select("id", F.explode(F.transform("windows", lambda w: F.struct(
-            w["start"].alias("start"), F.slice("words", w["start"] + 1, w["size"]).alias("words")))).alias("w"))
-        .select("id", "w.start", F.xxhash64("w.words").alias("window"), "w.words"),
+            w["start"].alias("start"), w["size"].alias("size"),
+            F.slice("words", w["start"] + 1, w["size"]).alias("words")))).alias("w"))
+        .select("id", "w.start", "w.size", F.xxhash64("w.size", "w.words").alias("window"), "w.words"),
         new_run_dir(spark, "decontamination"))
 
-    distinct = write_table(windows.groupBy("window").agg(F.first("words").alias("words")).select(
-        "window", fingerprint(F.col("words")).alias("print"),
+    distinct = write_table(windows.groupBy("window", "size").agg(F.first("words").alias("words")).select(
+        "window", "size", fingerprint(F.col("words")).alias("print"),
         shingles(F.col("words"), length).alias("shingles")), new_run_dir(spark, "decontamination"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    candidates = distinct.select("window", "print", F.explode(F.array(*_blocks(F.col("print")))).alias("block")).join(
-        items.select("item", "item_print", F.explode(_variants(F.col("item_print"))).alias("block")),
-        "block").where(near).select("window", "item").distinct()
+    candidates = distinct.select("window", "size", "print", F.explode(F.array(*_blocks(F.col("print")))).alias("block")).join(
+        items.select("item", "size", "item_print", F.explode(_variants(F.col("item_print"))).alias("block")),
+        ["size", "block"]).where(near).select("window", "item").distinct()
     matches = (
-        candidates.join(distinct, "window").join(items, "item")
+        candidates.join(distinct.drop("size"), "window").join(items.drop("size"), "item")
         .withColumn("similarity", _similarity("shingles", "item_shingles"))
         .where(F.col("similarity") >= similarity).select("window", "item", "similarity")
     )

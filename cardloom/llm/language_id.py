@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Mean number of labelled texts drawn for training; this bounds what the training task holds.
-SAMPLE_ROWS = 3000
+#: Mean number of labelled texts drawn for training, and the least of each language that has as
+#: many; together these bound what the training task holds.
+SAMPLE_ROWS, LEAST_ROWS = 3000, 50
 SUBWORDS, DIMENSIONS = 1 << 14, 16
 NGRAMS = (2, 3, 4)
 EPOCHS, BATCH, LEARNING_RATE = 6, 32, 0.1
@@ -163,11 +164,17 @@ def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
         sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Train on about ``sample_rows`` texts drawn from all labelled ones, in one task.
 
+    Languages have the share of the sample that they have of the rows, but about
+    ``LEAST_ROWS`` texts at least, or all of theirs, so that rare ones are learned too.
     Rows without a language or without letters teach nothing; None if no others exist."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).where(
         "text is not null and language is not null")
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = rows.sample(share, 3).select(
+    counts = {row.language: row["count"] for row in rows.groupBy("language").count().collect()}
+    share = sample_rows / max(sum(counts.values()), 1)
+    shares = {language: min(1.0, max(share, LEAST_ROWS / n)) for language, n in counts.items()}
+    if not shares:
+        return None
+    sample = rows.sampleBy("language", shares, 3).select(
         "language", F.xxhash64("text").alias("row"), _frequencies(F.col("text")).alias("f")
     ).select("language", "row", "f.*").where(F.size("ids") > 0)
     trained = sample.repartition(1).mapInPandas(

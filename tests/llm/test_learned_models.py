@@ -88,3 +88,33 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
 def test_pipeline_with_odd_rows(spark, odd_dir):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
     assert 0 < corpus_pipeline.run(spark, odd_dir).count() <= documents.count()
+
+
+def test_every_stage_takes_effect(spark, data_root, tmp_path):
+    """Made-up rows among real documents: copies, a benchmark item and an address."""
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("lang = 'en'")
+    benchmark = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet")
+    leak = benchmark.select("text").first().text
+    prose = [row.text for row in documents.where("length(text) between 300 and 2000").orderBy("doc_id").limit(3).collect()]
+    planted = [
+        (None, prose[0] + " first tail", "a"), (None, prose[0] + " first tail", "b"),  # copies without an id
+        (7, f"{prose[1]} {leak}", "leak"), (7, f"{prose[2]} Write to jane.roe@example.org soon.", "mail"),
+        (8, None, "null"), (9, "", "empty"),
+    ]
+    spark.createDataFrame(planted, "doc_id long, text string, token_ids string").withColumn(
+        "lang", F.lit(None).cast("string")).unionByName(documents.limit(200).select(
+            (F.col("doc_id") + 100).alias("doc_id"), "text", "lang").where(~F.col("text").isin(prose)),
+            allowMissingColumns=True).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).where("token_ids is not null").collect()
+    kept = {row.token_ids: row for row in rows}
+    assert len(kept) == 2 and "mail" in kept and kept.keys() & {"a", "b"}
+    assert "[email]" in kept["mail"].text and "jane.roe" not in kept["mail"].text
+    assert len(kept["mail"].token_ids_) > 10 and kept["mail"].restored is not None
+
+
+def test_rare_languages_are_learned(spark):
+    """Made-up words: one language has a thousandth of the rows."""
+    rows = [("xx", f"abba cadda baca {i}") for i in range(9990)] + [("yy", f"zuzy wyzu vuwy {i}") for i in range(10)]
+    model = language_id.fit(spark.createDataFrame(rows, "lang string, text string"), sample_rows=500)
+    assert model.languages == ["xx", "yy"]

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -116,6 +117,33 @@ def test_benchmark_items_are_found_in_documents(spark):
     assert decontamination.find_benchmark_items(df, benchmark.limit(0)).isEmpty()
 
 
+def weighted_similarity(a: list[str], b: list[str]) -> float:
+    a, b = (Counter(tuple(x[i:i + 5]) for i in range(max(1, len(x) - 4))) for x in (a, b))
+    return (a & b).total() / (a | b).total()
+
+
+def test_changed_items_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(400)]
+    items = [rng.choices(vocabulary, k=rng.randint(25, 60)) for _ in range(60)]
+    docs = []
+    for k in range(600):
+        words, changed = list(items[k % 60]), rng.randint(0, 8)
+        if k % 2:  # a changed end leaves most shingles whole
+            words[:changed] = rng.choices(vocabulary, k=changed)
+        else:
+            words[9] = rng.choice(vocabulary)
+        docs.append(rng.choices(vocabulary, k=20) + words + rng.choices(vocabulary, k=20))
+    expected = {
+        (d, i) for d, doc in enumerate(docs) for i in [d % 60]
+        if max(weighted_similarity(doc[s:s + len(items[i])], items[i]) for s in range(len(doc))) >= 0.8}
+    df = spark.createDataFrame([(d, " ".join(doc)) for d, doc in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(df, benchmark).collect()}
+    assert found <= expected and len(expected) > 200
+    assert len(found) >= 0.998 * len(expected)
+
+
 def test_blocks_find_all_fingerprints_within_the_radius(spark):
     rng = random.Random(8)
     pairs = []
