@@ -17,8 +17,20 @@ from cardloom.llm import decontamination, language_id, minhash, personal_data, p
 from cardloom.workspace import new_run_dir, write_table
 
 
+#: Texts that a Python process is sent at once; Spark's default of 10,000 takes much more memory.
+BATCH_TEXTS = 500
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound the texts sent at once, unless the session has a setting of its own."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_TEXTS)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language can't be told with any confidence."""
+    send_small_batches(spark)
     model = language_id.fit(docs)
     return docs.where(language_id.predict(F.col("text"), model)["accepted"])
 
@@ -43,6 +55,7 @@ def with_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near copies: the one with the lowest id."""
+    send_small_batches(spark)
     keyed, key = with_key(spark, docs)
     dropped = minhash.near_duplicates(keyed, key).where("not kept").select(key)
     return keyed.join(dropped, key, "left_anti").select(docs.columns)
@@ -60,6 +73,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Put the kind of personal data in place of the data itself.
 
     A column ``n_chars`` gets the new length of the text."""
+    send_small_batches(spark)
     text = personal_data.mask_documents(docs)
     if "n_chars" not in docs.columns:
         return text
@@ -71,6 +85,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     They are named ``token_ids`` and ``restored``, with an underscore more where the
     documents have such columns."""
+    send_small_batches(spark)
     found = piece_codec.round_trip(
         F.col("text"), pieces.model_bytes(), "token_ids array<int>, restored boolean",
         lambda text, ids, decoded: (ids, decoded == text))
