@@ -149,7 +149,8 @@ def find_benchmark_items(
         shingles(F.col("words"), length).alias("shingles")), new_run_dir(spark, "decontamination"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     candidates = distinct.select("window", "size", "print", F.explode(F.array(*_blocks(F.col("print")))).alias("block")).join(
-        items.select("item", "size", "item_print", F.explode(_variants(F.col("item_print"))).alias("block")),
+        items.select("item", "size", "item_print", F.explode(_variants(F.col("item_print"))).alias("block"))
+        .hint("merge"),  # thousands of variants an item are too many to send to all workers
         ["size", "block"]).where(near).select("window", "item").distinct()
     matches = (
         candidates.join(distinct.drop("size"), "window").join(items.drop("size"), "item")
