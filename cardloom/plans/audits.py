@@ -20,41 +20,38 @@ from cardloom.plans import silver as S
 
 
 def last_records(records: DataFrame) -> DataFrame:
-    """``card_id, version, element`` and the flat fields of the record that counts after each
-    landing run that has records of the card; ``version`` holds the card and the run."""
-    last = records.groupBy("card_id", "batch_no").agg(F.max("ord").alias("ord"))
-    return records.join(last.select("card_id", "ord"), ["card_id", "ord"]).select(
-        F.struct("card_id", "batch_no").alias("version"), "element", *S.LAST_FIELDS)
+    """``version, element`` and the flat fields of the record that counts after each landing run
+    that has records of the card; ``version`` holds the card, the run and the card's next run."""
+    last = records.groupBy("card_id", "batch_no").agg(F.max("ord").alias("ord")).withColumn(
+        "next_batch", F.lead("batch_no").over(Window.partitionBy("card_id").orderBy("batch_no")))
+    return records.join(last.select("card_id", "ord", "next_batch"), ["card_id", "ord"]).select(
+        F.struct("card_id", "batch_no", "next_batch").alias("version"), "element", *S.LAST_FIELDS)
 
 
-def version_changes(rows: DataFrame, versions: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+def version_changes(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     """``batch_no, inserted, updated, deleted`` over the rows that each card version has.
 
-    ``rows`` has ``card_id`` (a version), ``key`` and ``values``; ``versions`` has every
-    ``version`` once, those without rows too.  A version is compared with the card's previous one."""
-    in_time = Window.partitionBy("version.card_id").orderBy("version.batch_no")
-    following = versions.select("version", F.lead("version").over(in_time).alias("next"))
+    ``rows`` has ``card_id`` (a version), ``key`` and ``values``.  A version is compared with the
+    card's previous one: each row counts as new in its own run and as old in the card's next."""
     held = rows.select(F.col("card_id").alias("version"), *key, F.struct(*values, F.lit(1).alias("held")).alias("row"))
-    new = held.select("version", *key, F.col("row").alias("new"), F.lit(None).cast(held.schema["row"].dataType).alias("old"))
-    old = held.join(following.where("next is not null"), "version").select(
-        F.col("next").alias("version"), *key, F.lit(None).cast(held.schema["row"].dataType).alias("new"), F.col("row").alias("old"))
-    pairs = new.unionByName(old).groupBy("version", *key).agg(
-        F.first("new", True).alias("new"), F.first("old", True).alias("old"))
-    return pairs.groupBy("version.batch_no").agg(
+    none, row = F.lit(None).cast(held.schema["row"].dataType), F.col("row")
+    sides = F.array(F.struct(F.col("version.batch_no").alias("batch_no"), row.alias("new"), none.alias("old")),
+                    F.struct(F.col("version.next_batch").alias("batch_no"), none.alias("new"), row.alias("old")))
+    pairs = held.select("version.card_id", *key, F.explode(sides).alias("side")).where("side.batch_no is not null").groupBy(
+        "card_id", "side.batch_no", *key).agg(F.first("side.new", True).alias("new"), F.first("side.old", True).alias("old"))
+    return pairs.groupBy("batch_no").agg(
         F.count_if(F.col("old").isNull()).alias("inserted"),
         F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("updated"),
         F.count_if(F.col("new").isNull()).alias("deleted"))
 
 
-def member_changes(named: DataFrame, versions: DataFrame) -> DataFrame:
+def member_changes(named: DataFrame) -> DataFrame:
     """``batch_no, inserted, updated, deleted`` of the members that card versions name.
 
     ``named`` has ``card_id`` (a version) and ``member``.  A member exists while any card names it."""
-    in_time = Window.partitionBy("version.card_id").orderBy("version.batch_no")
-    following = versions.select("version", F.lead("version").over(in_time).alias("next"))
-    uses = named.select(F.col("card_id").alias("version"), "member").distinct().join(following, "version")
-    steps = uses.select("member", F.col("version.batch_no").alias("batch_no"), F.lit(1).alias("step")).union(
-        uses.where("next is not null").select("member", "next.batch_no", F.lit(-1)))
+    uses = named.select("card_id", "member").distinct()
+    steps = uses.select("member", F.col("card_id.batch_no").alias("batch_no"), F.lit(1).alias("step")).union(
+        uses.where("card_id.next_batch is not null").select("member", "card_id.next_batch", F.lit(-1)))
     so_far = Window.partitionBy("member").orderBy("batch_no")
     present = steps.groupBy("member", "batch_no").agg(F.sum("step").alias("step")).withColumn(
         "after", F.sum("step").over(so_far.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
@@ -75,7 +72,6 @@ def silver_changes(records: DataFrame, artists: DataFrame, sets: DataFrame) -> d
     """For each silver table, the rows that every landing run inserted, updated and deleted.
 
     ``records`` are the accepted card records, stored by :func:`last_records`."""
-    versions = records.select("version")
     elements = records.select(F.col("version").alias("card_id"), "element")
     attacks = D.attack_rows(elements)
     children = {
@@ -86,8 +82,8 @@ def silver_changes(records: DataFrame, artists: DataFrame, sets: DataFrame) -> d
         "silver_cards": (records.withColumn("card_id", F.col("version")), [], S.LAST_FIELDS),
     }
     return {"silver_artists": first_seen(artists), "silver_sets": first_seen(sets),
-            "silver_types": member_changes(D.named_types(elements, "card_id").withColumnRenamed("type_name", "member"), versions),
-            **{name: version_changes(rows, versions, key, values) for name, (rows, key, values) in children.items()}}
+            "silver_types": member_changes(D.named_types(elements, "card_id").withColumnRenamed("type_name", "member")),
+            **{name: version_changes(rows, key, values) for name, (rows, key, values) in children.items()}}
 
 
 def run_diffs(changes: DataFrame, runs: DataFrame) -> DataFrame:

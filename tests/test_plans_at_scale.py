@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from cardloom.plans import audits as A
 from cardloom.plans import card_files as CF
 
 
@@ -16,3 +17,12 @@ def test_documents_are_parsed_once(spark):
     cards = CF.project_cards(CF.card_elements(CF.parse_documents(CF.listed_files(files)))).filter("is_object")
     assert optimized(cards).count("parseJson") == 1
     assert [(r.file_name, r.pos, r.card_id) for r in cards.collect()] == [("ax1.json", 0, "ax1-1")]
+
+
+def test_card_versions_are_compared_without_a_join(spark):
+    types = spark.createDataFrame(
+        [(("a", 1, 2), "Leaf"), (("a", 1, 2), "Tide"), (("a", 2, None), "Leaf"), (("b", 2, 4), "Leaf")],
+        "card_id struct<card_id: string, batch_no: int, next_batch: int>, type_name string")
+    changes = A.version_changes(types, ["type_name"], [])
+    assert "Join" not in optimized(changes)
+    assert {tuple(r) for r in changes.collect()} == {(1, 2, 0, 0), (2, 1, 0, 1), (4, 0, 0, 1)}
