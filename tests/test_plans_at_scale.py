@@ -4,6 +4,7 @@ import datetime as dt
 
 from cardloom.plans import audits as A
 from cardloom.plans import card_files as CF
+from cardloom.plans import prices as P
 
 
 def optimized(df):
@@ -26,3 +27,10 @@ def test_card_versions_are_compared_without_a_join(spark):
     changes = A.version_changes(types, ["type_name"], [])
     assert "Join" not in optimized(changes)
     assert {tuple(r) for r in changes.collect()} == {(1, 2, 0, 0), (2, 1, 0, 1), (4, 0, 0, 1)}
+
+
+def test_distinct_lines_stay_divided_among_tasks(spark):
+    lines = spark.range(2000).selectExpr("concat('feed-', id % 2, '.csv') AS feed_file", "id % 1000 AS line_no")
+    distinct = P.distinct_lines(lines)
+    assert distinct.count() == 1000
+    assert distinct.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
