@@ -72,11 +72,11 @@ def price_outliers(lines: DataFrame, cards: DataFrame) -> DataFrame:
     """Lines whose price is further from the card's median than half of it.
 
     ``lines`` are those of accepted files, each once.  ``in_force`` marks the line that gives
-    the card its current price."""
-    known = lines.join(cards.select("card_id"), "card_id", "left_semi")
-    current = P.last_prices(known).select("card_id", "winning_file", "winning_line")
-    per_card = median_prices(known).join(current, "card_id")
+    the card its current price.  Lines are summed up before they meet the cards, so that those of
+    one card need not be together in a task."""
+    current = P.last_prices(lines).select("card_id", "winning_file", "winning_line")
+    per_card = median_prices(lines).join(current, "card_id").join(cards.select("card_id"), "card_id", "left_semi")
     far = F.abs(F.col("price") - F.col("median_price")) * 2 > F.abs("median_price")
-    return known.join(per_card, "card_id").where(far).select(
+    return lines.join(per_card, "card_id").where(far).select(
         "feed_file", "line_no", "card_id", F.col("price").alias("market_price"), "median_price",
         ((F.col("feed_file") == F.col("winning_file")) & (F.col("line_no") == F.col("winning_line"))).alias("in_force"))

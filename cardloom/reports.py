@@ -56,8 +56,10 @@ def set_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines with a price far from the card's median, and which of them are in force."""
-    silver, lines = _cards_and_lines(spark, data_dir, new_run_dir(spark, "price_outliers"))
-    return H.price_outliers(P.distinct_lines(lines), silver.cards)
+    run = new_run_dir(spark, "price_outliers")
+    silver, lines = _cards_and_lines(spark, data_dir, run)
+    lines = P.distinct_lines(lines).select("feed_file", "line_no", "card_id", "price", "landed_at")
+    return H.price_outliers(write_table(lines, f"{run}/lines"), silver.cards)
 
 
 def catalog_price_replay(spark: SparkSession, data_dir: str) -> DataFrame:

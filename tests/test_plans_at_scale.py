@@ -1,9 +1,11 @@
 """Steps that must stay cheap for large catalogues: what is read once, joined or gathered."""
 
 import datetime as dt
+from decimal import Decimal
 
 from cardloom.plans import audits as A
 from cardloom.plans import card_files as CF
+from cardloom.plans import price_history as H
 from cardloom.plans import prices as P
 
 
@@ -29,8 +31,20 @@ def test_card_versions_are_compared_without_a_join(spark):
     assert {tuple(r) for r in changes.collect()} == {(1, 2, 0, 0), (2, 1, 0, 1), (4, 0, 0, 1)}
 
 
+LINES = "feed_file string, line_no long, card_id string, price decimal(10,2), landed_at timestamp"
+
+
 def test_distinct_lines_stay_divided_among_tasks(spark):
     lines = spark.range(2000).selectExpr("concat('feed-', id % 2, '.csv') AS feed_file", "id % 1000 AS line_no")
     distinct = P.distinct_lines(lines)
     assert distinct.count() == 1000
     assert distinct.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_lines_are_summed_up_before_they_meet_the_cards(spark):
+    at = dt.datetime(2026, 1, 1)
+    prices = [("a", 1), ("a", 1), ("a", 2), ("unknown", 1), ("unknown", 9)]
+    lines = spark.createDataFrame([("f.csv", n, card, Decimal(price), at) for n, (card, price) in enumerate(prices)], LINES)
+    outliers = H.price_outliers(lines, spark.createDataFrame([("a",)], "card_id string"))
+    assert optimized(outliers).count("LeftSemi") == 1
+    assert [(r.line_no, r.card_id, r.in_force) for r in outliers.collect()] == [(2, "a", True)]
