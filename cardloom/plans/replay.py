@@ -30,9 +30,11 @@ def card_versions(records: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def timed_lines(lines: DataFrame, gate: DataFrame) -> DataFrame:
-    """Lines of accepted files; a file that landed several times counts from its last landing."""
+    """Lines of accepted files; a file that landed several times counts from its last landing.
+
+    The landings have one row for each file, so the lines stay where they are."""
     landings = lines.groupBy("feed_file").agg(F.max("landed_at").alias("landed_at"))
-    return P.accepted_lines(lines.drop("landed_at"), gate).join(landings, "feed_file")
+    return P.accepted_lines(lines.drop("landed_at"), gate).join(F.broadcast(landings), "feed_file")
 
 
 def split_by_load(lines: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +43,7 @@ def split_by_load(lines: DataFrame, versions: DataFrame) -> tuple[DataFrame, Dat
 
     Lines are reduced to one row for each card and file before they meet the cards."""
     first = versions.groupBy("card_id").agg(F.min("loaded_at").alias("first_load"))
-    per_file = lines.dropDuplicates(P.LINE_KEY).groupBy("card_id", "feed_file", "landed_at").agg(
+    per_file = P.distinct_lines(lines).groupBy("card_id", "feed_file", "landed_at").agg(
         F.max_by("price", "line_no").alias("price"), F.count("*").alias("lines")).join(first, "card_id")
     early = per_file.where(F.col("landed_at") < F.col("first_load")).groupBy("feed_file").agg(
         F.sum("lines").alias("early_lines"))
