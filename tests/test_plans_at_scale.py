@@ -7,6 +7,7 @@ from cardloom.plans import audits as A
 from cardloom.plans import card_files as CF
 from cardloom.plans import price_history as H
 from cardloom.plans import prices as P
+from cardloom.sources import tables as T
 
 
 def optimized(df):
@@ -48,3 +49,13 @@ def test_lines_are_summed_up_before_they_meet_the_cards(spark):
     outliers = H.price_outliers(lines, spark.createDataFrame([("a",)], "card_id string"))
     assert optimized(outliers).count("LeftSemi") == 1
     assert [(r.line_no, r.card_id, r.in_force) for r in outliers.collect()] == [(2, "a", True)]
+
+
+def test_price_folder_reads_only_columns_that_feeds_have(spark, tmp_path):
+    # Made-up feeds; the second has a quoted line break, so its lines don't tell its columns.
+    (tmp_path / "1.csv").write_text("card_id,set_id,market_price_usd\na,s,1.00\n")
+    assert T.csv_columns(spark, str(tmp_path)) == 3
+    (tmp_path / "2.csv").write_text('"one\ntwo",market_price_usd,card_id\nx,2.00,b\n')
+    assert T.csv_columns(spark, str(tmp_path)) == T.CSV_COLUMNS
+    found = T.price_folder(spark, str(tmp_path)).select("feed_file", "line_no", "card_id", "market_price_usd").collect()
+    assert sorted(map(tuple, found)) == [("1.csv", 1, "a", "1.00"), ("2.csv", 1, "b", "2.00")]
