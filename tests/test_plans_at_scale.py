@@ -51,6 +51,13 @@ def test_lines_are_summed_up_before_they_meet_the_cards(spark):
     assert [(r.line_no, r.card_id, r.in_force) for r in outliers.collect()] == [(2, "a", True)]
 
 
+def test_card_fields_are_read_in_one_pass(spark):
+    files = spark.createDataFrame([(1, "a.json", "a", "[]")], "batch_no int, file_name string, set_id string, body string")
+    elements = CF.card_elements(CF.parse_documents(files))
+    read = optimized(CF.project_cards(elements).select("card_id", "name", "supertype", "rarity", "artist_name", "flavor_text"))
+    assert read.count("variant_get(element") == 1
+
+
 def test_price_folder_reads_only_columns_that_feeds_have(spark, tmp_path):
     # Made-up feeds; the second has a quoted line break, so its lines don't tell its columns.
     (tmp_path / "1.csv").write_text("card_id,set_id,market_price_usd\na,s,1.00\n")
