@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.shingles import FACTOR, SHIFT, mix
-from cardloom.workspace import new_run_dir, write_table
+from cardloom.workspace import new_run_dir, send_small_batches, write_table
 
 #: Long texts are read in parts of this many strings; a place in a part takes PLACE_BITS.
 PART, PLACE_BITS = 1 << 20, np.uint64(21)
@@ -247,6 +247,7 @@ def remove_repeats(
     A null text is read as empty.  Different texts under one id are separate documents in
     a fixed order; equal rows are one document.  Rows without an id are kept whole."""
     spark = documents.sparkSession
+    send_small_batches(spark)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = documents.select(
         F.col(id_col).alias("doc"), text.alias("text"),

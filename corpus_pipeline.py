@@ -14,18 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm import decontamination, language_id, minhash, personal_data, piece_codec, pieces
-from cardloom.workspace import new_run_dir, write_table
-
-
-#: Texts that a Python process is sent at once; Spark's default of 10,000 takes much more memory.
-BATCH_TEXTS = 500
-
-
-def send_small_batches(spark: SparkSession) -> None:
-    """Bound the texts sent at once, unless the session has a setting of its own."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, BATCH_TEXTS)
+from cardloom.workspace import new_run_dir, send_small_batches, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
