@@ -77,7 +77,7 @@ def silver_changes(records: DataFrame, artists: DataFrame, sets: DataFrame) -> d
     children = {
         "silver_card_types": (D.card_type_names(elements), ["type_name"], []),
         "silver_attacks": (attacks, ["attack_pos"], ["name", "damage", "description", "converted_energy_cost"]),
-        "silver_attack_costs": (D.attack_costs(elements, attacks), ["attack_pos", "type_name"], ["count"]),
+        "silver_attack_costs": (D.attack_costs(elements), ["attack_pos", "type_name"], ["count"]),
         "silver_card_weaknesses": (D.card_weaknesses(elements), ["type_name"], ["value"]),
         "silver_cards": (records.withColumn("card_id", F.col("version")), [], S.LAST_FIELDS),
     }

@@ -22,9 +22,9 @@ def nested_cards(cards: DataFrame, elements: DataFrame) -> DataFrame:
     """``cards`` with the lists of their types, attacks and weaknesses, which may be empty.
 
     Attacks are in the order of the card; types, costs and weaknesses in that of their text.
-    ``elements`` has the JSON ``element`` of each card's last record."""
+    ``elements`` has the ``element`` of each card's last record."""
     attacks = D.attack_rows(elements)
-    costs = D.attack_costs(elements, attacks).groupBy("card_id", "attack_pos").agg(
+    costs = D.attack_costs(elements).groupBy("card_id", "attack_pos").agg(
         F.sort_array(F.collect_list(F.struct("type_name", "count"))).alias("counts"))
     cost = F.flatten(F.transform("counts", lambda c: F.array_repeat(c["type_name"], c["count"])))
     attack = F.struct("name", _or_empty("cost", "array<string>"), "converted_energy_cost", "damage",

@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 from cardloom.plans import audits as A
+from cardloom.plans import card_details as D
 from cardloom.plans import card_files as CF
+from cardloom.plans import loads as L
 from cardloom.plans import price_history as H
 from cardloom.plans import prices as P
 from cardloom.sources import tables as T
@@ -66,3 +68,21 @@ def test_price_folder_reads_only_columns_that_feeds_have(spark, tmp_path):
     assert T.csv_columns(spark, str(tmp_path)) == T.CSV_COLUMNS
     found = T.price_folder(spark, str(tmp_path)).select("feed_file", "line_no", "card_id", "market_price_usd").collect()
     assert sorted(map(tuple, found)) == [("1.csv", 1, "a", "1.00"), ("2.csv", 1, "b", "2.00")]
+
+
+def test_card_details_are_stored_as_typed_columns(spark, tmp_path):
+    # Made-up card with entries of wrong kinds.
+    card = """{"id": "a-1", "name": "A", "evolvesFrom": 5.0, "images": {"small": "s"}, "types": ["Leaf", 1, "Leaf"],
+        "attacks": [7, {"name": "Hit", "damage": 30, "convertedEnergyCost": "2", "cost": ["Tide", null, "Tide"]}, {"cost": ["Mind"]}],
+        "weaknesses": [{"type": 3}, {"type": "Gale", "value": "x2"}, {"type": "Gale", "value": "x3"}]}"""
+    files = spark.createDataFrame([(1, "a.json", f"[{card}]", dt.datetime(2026, 1, 1))],
+                                  "batch_no int, file_name string, body string, modified_at timestamp")
+    _, records = L.parse_card_files(files, str(tmp_path))
+    found = {
+        "extras": D.card_extras(records), "types": D.card_type_names(records), "attacks": D.attack_rows(records),
+        "costs": D.attack_costs(records), "weaknesses": D.card_weaknesses(records), "named": D.type_names(records)}
+    assert not [name for name, rows in found.items() if "variant" in optimized(rows)]
+    assert {name: sorted(tuple(r) for r in rows.collect()) for name, rows in found.items()} == {
+        "extras": [("a-1", "5", "s", None)], "types": [("a-1", "Leaf")], "attacks": [("a-1", 1, "Hit", "30", None, 2)],
+        "costs": [("a-1", 1, "Tide", 2)], "weaknesses": [("a-1", "Gale", "x2")],
+        "named": [("Gale",), ("Leaf",), ("Mind",), ("Tide",)]}
