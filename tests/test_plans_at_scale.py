@@ -86,3 +86,14 @@ def test_card_details_are_stored_as_typed_columns(spark, tmp_path):
         "extras": [("a-1", "5", "s", None)], "types": [("a-1", "Leaf")], "attacks": [("a-1", 1, "Hit", "30", None, 2)],
         "costs": [("a-1", 1, "Tide", 2)], "weaknesses": [("a-1", "Gale", "x2")],
         "named": [("Gale",), ("Leaf",), ("Mind",), ("Tide",)]}
+
+
+def test_last_prices_are_found_without_sorting_lines(spark):
+    days = [dt.datetime(2026, 1, d) for d in (1, 2)]
+    lines = spark.createDataFrame(
+        [("b.csv", 2**62, "a", Decimal(1), days[0]), ("a.csv", 1, "a", None, days[1]), ("b.csv", 7, "b", Decimal(2), days[0]),
+         ("b.csv", 8, "b", Decimal(3), days[0]), ("a.csv", 9, "b", Decimal(4), days[0])], LINES)
+    last = P.last_prices(lines)
+    assert "SortAggregate" not in last._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, last.collect())) == [
+        ("a", None, "a.csv", 1, (days[1], "a.csv", 1)), ("b", Decimal(3), "b.csv", 8, (days[0], "b.csv", 8))]
