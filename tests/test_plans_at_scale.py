@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from cardloom import jobs
 from cardloom.plans import audits as A
 from cardloom.plans import card_details as D
 from cardloom.plans import card_files as CF
@@ -97,3 +98,14 @@ def test_last_prices_are_found_without_sorting_lines(spark):
     assert "SortAggregate" not in last._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, last.collect())) == [
         ("a", None, "a.csv", 1, (days[1], "a.csv", 1)), ("b", Decimal(3), "b.csv", 8, (days[0], "b.csv", 8))]
+
+
+def test_files_of_all_landing_runs_are_parsed_in_one_go(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(
+        [(run, f"s{run}.json", f'[{{"id": "c{run}", "name": "C"}}]', dt.datetime(2026, 1, run)) for run in (1, 2)],
+        "batch_no int, file_name string, body string, modified_at timestamp").write.parquet(f"{tmp_path}/card_files.parquet")
+    calls, parse = [], L.parse_card_files
+    monkeypatch.setattr(L, "parse_card_files", lambda *given: calls.append(given) or parse(*given))
+    members = {tuple(r) for r in jobs.gold_reload_per_batch(spark, str(tmp_path)).collect()}
+    assert len(calls) == 1
+    assert members == {("sets", "s1", 1), ("sets", "s2", 2), ("rarity", "Unknown", 1)}
